@@ -92,8 +92,8 @@ def hop_state(search: HopSearch, rounds: int | None = None,
         color = color_after(F.col("dist"), rounds)
     cols = [F.col("id"), F.col("dist").cast("bigint").alias("dist"), color.alias("color")]
     if with_followers:
-        cols.append(F.coalesce(F.col("followers"), F.array().cast("array<bigint>"))
-                    .alias("followers"))
+        empty = F.array().cast(users.schema["followers"].dataType)
+        cols.append(F.coalesce(F.col("followers"), empty).alias("followers"))
     return joined.select(*cols)
 
 

@@ -63,16 +63,16 @@ def tab_edges(lines: DataFrame) -> DataFrame:
     """Edges in the tab dialect: ``path, line_no, src, dst`` (text)."""
     fields = _tab_fields(F.col("line"))
     return (lines.select("path", "line_no", fields.alias("f"))
-            .where((F.size("f") == 2) & (F.col("f")[0] != ""))
-            .select("path", "line_no", F.col("f")[0].alias("src"),
-                    F.nullif(F.col("f")[1], F.lit("")).alias("dst")))
+            .where((F.size("f") == 2) & (F.get("f", 0) != ""))
+            .select("path", "line_no", F.get("f", 0).alias("src"),
+                    F.nullif(F.get("f", 1), F.lit("")).alias("dst")))
 
 
 def tab_malformed(lines: DataFrame) -> DataFrame:
     """Lines the tab dialect rejects, with their field count (a blank line has 1)."""
     fields = _tab_fields(F.col("line"))
     return (lines.select("path", "line_no", "line", F.size(fields).cast("int").alias("n_fields"),
-                         fields[0].alias("first"))
+                         F.get(fields, 0).alias("first"))
             .where((F.col("n_fields") != 2) | (F.col("first") == ""))
             .drop("first"))
 
@@ -85,7 +85,7 @@ def whitespace_edges(lines: DataFrame) -> DataFrame:
     """Edges in the whitespace dialect: the first two tokens of each line."""
     return (lines.select("path", "line_no", whitespace_tokens(F.col("line")).alias("t"))
             .where(F.size("t") >= 2)
-            .select("path", "line_no", F.col("t")[0].alias("src"), F.col("t")[1].alias("dst")))
+            .select("path", "line_no", F.get("t", 0).alias("src"), F.get("t", 1).alias("dst")))
 
 
 def whitespace_malformed(lines: DataFrame) -> DataFrame:
@@ -97,8 +97,8 @@ def four_space_edges(lines: DataFrame) -> DataFrame:
     """Edges in the four-space dialect."""
     fields = F.split(F.col("line"), "    ", -1)
     return (lines.select("path", "line_no", fields.alias("f"))
-            .where((F.size("f") == 2) & (F.col("f")[0] != "") & (F.col("f")[1] != ""))
-            .select("path", "line_no", F.col("f")[0].alias("src"), F.col("f")[1].alias("dst")))
+            .where((F.size("f") == 2) & (F.get("f", 0) != "") & (F.get("f", 1) != ""))
+            .select("path", "line_no", F.get("f", 0).alias("src"), F.get("f", 1).alias("dst")))
 
 
 def read_edges(lines: DataFrame, dialect: str = "tab") -> DataFrame:
@@ -131,7 +131,7 @@ def edge_file_outcomes(lines: DataFrame) -> DataFrame:
     Columns ``path, line_no, src, dst, line, outcome``; each input line appears once.
     """
     fields = _tab_fields(F.col("line"))
-    f0, f1 = fields[0], fields[1]
+    f0, f1 = F.get(fields, 0), F.get(fields, 1)
     is_edge = (F.size(fields) == 2) & (f0 != "")
     src = ascii_decimal_id(f0)
     dst = ascii_decimal_id(f1)
@@ -186,11 +186,11 @@ def edge_file_inventory(lines: DataFrame) -> DataFrame:
     count is a two-level aggregate, so a huge file is never gathered whole.
     """
     fields = _tab_fields(F.col("line"))
-    is_edge = (F.size(fields) == 2) & (fields[0] != "")
+    is_edge = (F.size(fields) == 2) & (F.get(fields, 0) != "")
     per_text = (lines.groupBy("path", "line")
                 .agg(F.count(F.lit(1)).alias("n"),
                      F.sum(is_edge.cast("long")).alias("edges"),
-                     F.sum((is_edge & (fields[1] == "")).cast("long")).alias("declared")))
+                     F.sum((is_edge & (F.get(fields, 1) == "")).cast("long")).alias("declared")))
     return (per_text.groupBy("path")
             .agg(F.sum("n").alias("lines"),
                  F.sum("edges").alias("edges"),

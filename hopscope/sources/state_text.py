@@ -25,7 +25,7 @@ from hopscope.sources.sinks import write_lines
 HIDDEN_COMPONENT = r"(^|/)[_.]"
 # The folder that names the round, just above the file.
 ROUND_FOLDER = r"(^|/)(input-bfs|output-bfs-([0-9]+)|state-([0-9]+))/[^/]*$"
-DIST_PATTERN = r"^-?[0-9]+$"
+DIST_PATTERN = r"^-?[0-9]+\z"
 
 
 def visible(lines: DataFrame) -> DataFrame:
