@@ -371,6 +371,9 @@ MALFORMED_STATE_SQL = PARSED_STATE_SQL.replace(
     "SELECT search_id, path, line_no,\n       CASE WHEN regexp_extract", "SELECT search_id, path, line_no, line, good,\n       CASE WHEN regexp_extract"
 ).replace("FROM ok WHERE good", "FROM ok WHERE NOT good")
 
+MALFORMED_STATE_LINES_SQL = ("SELECT search_id, path, line_no, line FROM ("
+                             + MALFORMED_STATE_SQL + ")")
+
 ENCODE_STATE_SQL = (
     "WITH p AS (" + PARSED_STATE_SQL + ") SELECT search_id, path, line_no, "
     "id || chr(9) || coalesce(dist::VARCHAR, '2147483647') || '|' || "

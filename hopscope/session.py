@@ -39,8 +39,10 @@ def build_session(master: str | None = None, app_name: str = "hopscope",
 def checkpoint_dir(spark: SparkSession) -> str:
     """Return the session's reliable checkpoint folder, activating it if needed.
 
-    Raises ``RuntimeError`` when the session names none: iterative searches
-    must not silently fall back to local disk on a cluster.
+    The folder comes from ``spark.checkpoint.dir``. Only a single-machine
+    session (master ``local[...]``) that names none gets a fresh scratch
+    folder; on a cluster a missing setting raises ``RuntimeError``, because
+    iterative searches must not checkpoint to one machine's disk.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -49,9 +51,13 @@ def checkpoint_dir(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get(
         "spark.checkpoint.dir", None)
     if not configured:
-        raise RuntimeError(
-            "set spark.checkpoint.dir to a folder on shared storage; iterative "
-            "searches checkpoint every round")
+        if not sc.master.startswith("local"):
+            raise RuntimeError(
+                "set spark.checkpoint.dir to a folder on shared storage; iterative "
+                "searches checkpoint every round")
+        import tempfile
+
+        configured = tempfile.mkdtemp(prefix="hopscope-checkpoints-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir()
 
