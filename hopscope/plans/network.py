@@ -139,6 +139,71 @@ def mutual_follows(spark: SparkSession, data_dir: str) -> DataFrame:
             .select(F.col("src").alias("a"), F.col("dst").alias("b")))
 
 
+# Middle vertices with more followers than this are hubs: two-hop paths through
+# them are counted from follower-set summaries instead of being listed.
+HUB_FOLLOWERS = 1000
+
+
+def two_hop_counts(follows: DataFrame, hub_followers: int = HUB_FOLLOWERS) -> DataFrame:
+    """Exact one-hop and two-hop audience sizes of every user.
+
+    ``within_2(u) = |N1(u) ∪ N2(u) minus u|``. Paths ``u -> w -> v`` through an
+    ordinary middle vertex ``w`` are listed (at most ``hub_followers`` per
+    edge ``u -> w``) and deduplicated. Paths through a hub ``w`` are never
+    listed, because a hub would pair every user it follows with all of its
+    followers. Instead each user carries ``H(u)``, the hubs among its
+    followers, and each vertex ``M(v)``, the hubs it follows; ``v`` is in the
+    hub part ``B(u)`` of ``u``'s audience exactly when ``H(u)`` and ``M(v)``
+    overlap. ``|B(u)|`` depends only on ``H(u)``, so it is computed once per
+    distinct hub set, from the counts of vertices per distinct ``M``.
+    """
+    e = distinct_edges(follows, self_loops=False)
+    out_deg = e.groupBy(F.col("src").alias("w")).agg(F.count(F.lit(1)).alias("deg"))
+    hubs = out_deg.where(F.col("deg") > hub_followers).select("w")
+
+    first = e.select(F.col("src").alias("u"), F.col("dst").alias("w"))
+    second_light = (e.join(hubs, e["src"] == hubs["w"], "left_anti")
+                    .select(F.col("src").alias("w"), F.col("dst").alias("v")))
+    light_paths = (first.join(second_light, "w").where(F.col("u") != F.col("v"))
+                   .select("u", "v"))
+    listed = e.select(F.col("src").alias("u"), F.col("dst").alias("v")).unionByName(light_paths).distinct()
+
+    hub_sets = (first.join(hubs, "w", "left_semi").groupBy("u")
+                .agg(F.sort_array(F.collect_set("w")).alias("H")))
+    follows_hubs = (e.join(hubs, e["src"] == hubs["w"], "left_semi")
+                    .groupBy(F.col("dst").alias("v"))
+                    .agg(F.sort_array(F.collect_set("src")).alias("M")))
+
+    in_b = F.coalesce(F.arrays_overlap("H", "M"), F.lit(False))
+    outside = (listed.join(hub_sets, "u", "left").join(follows_hubs, "v", "left")
+               .where(~in_b).groupBy("u").agg(F.count(F.lit(1)).alias("outside")))
+
+    classes = follows_hubs.groupBy("M").agg(F.count(F.lit(1)).alias("cnt"))
+    distinct_h = hub_sets.select("H").distinct()
+    h_members = distinct_h.select("H", F.explode("H").alias("w"))
+    m_members = classes.select("M", "cnt", F.explode("M").alias("w"))
+    b_size = (h_members.join(m_members, "w").select("H", "M", "cnt").distinct()
+              .groupBy("H").agg(F.sum("cnt").alias("b")))
+    self_in_b = (hub_sets.join(follows_hubs.withColumnRenamed("v", "u"), "u")
+                 .where(F.arrays_overlap("H", "M")).select("u", F.lit(1).alias("self_b")))
+    hub_part = (hub_sets.join(b_size, "H", "left").join(self_in_b, "u", "left")
+                .select("u", (F.coalesce("b", F.lit(0)) - F.coalesce("self_b", F.lit(0)))
+                        .alias("hub_part")))
+
+    within_1 = first.groupBy("u").agg(F.count(F.lit(1)).alias("within_1"))
+    users = follows.select(F.col("src").alias("u")).distinct()
+    return (users.join(within_1, "u", "left").join(outside, "u", "left").join(hub_part, "u", "left")
+            .select(F.col("u").alias("id"),
+                    F.coalesce("within_1", F.lit(0)).cast("bigint").alias("within_1"),
+                    (F.coalesce("outside", F.lit(0)) + F.coalesce("hub_part", F.lit(0)))
+                    .cast("bigint").alias("within_2")))
+
+
+def two_hop_audience(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every user, the size of its one-hop and two-hop audience."""
+    return two_hop_counts(_follows(spark, data_dir))
+
+
 def celebrity_distances(follows: DataFrame, sources=CELEBRITIES,
                         max_dist: int | None = None) -> DataFrame:
     """``source, id, dist`` for every celebrity source that is a user, searched together."""
@@ -281,3 +346,12 @@ walk(id, dist) USING KEY (id) AS (
   LEFT JOIN recurring.walk seen ON seen.id = e.dst WHERE seen.id IS NULL GROUP BY e.dst)
 SELECT * FROM walk
 """
+
+TWO_HOP_SQL = """
+WITH e AS (SELECT DISTINCT src, dst FROM follows WHERE dst IS NOT NULL AND src <> dst),
+two AS (SELECT src AS u, dst AS v FROM e
+        UNION SELECT a.src, b.dst FROM e a JOIN e b ON a.dst = b.src WHERE b.dst <> a.src)
+SELECT u.id, (SELECT count(*) FROM e WHERE e.src = u.id)::BIGINT AS within_1,
+       (SELECT count(*) FROM two WHERE two.u = u.id)::BIGINT AS within_2
+FROM (SELECT DISTINCT src AS id FROM follows) u
+"""

@@ -23,3 +23,9 @@ from tests.oracle import assert_same_rows
 ])
 def test_network_matches_sql(spark, small_dir, name, sql):
     assert_same_rows(getattr(nw, name)(spark, small_dir), small_dir, sql)
+
+
+@pytest.mark.parametrize("hub_followers", [nw.HUB_FOLLOWERS, 20, 3])
+def test_two_hop_audience_any_hub_threshold(spark, small_dir, hub_followers):
+    follows = spark.read.parquet(f"{small_dir}/follows.parquet")
+    assert_same_rows(nw.two_hop_counts(follows, hub_followers), small_dir, nw.TWO_HOP_SQL)
