@@ -2,9 +2,9 @@
 
 The search never carries follower lists through its rounds. Each round joins
 the current frontier, a narrow ``(keys, id, dist)`` table, to the edge table,
-removes repeated candidates with a map-side partial aggregate, drops those
-already visited with an anti-join, and checkpoints the result as the next
-frontier. The visited set is the union of all checkpointed frontiers, so the
+and meets the candidates with the visited set in one grouped aggregate (a
+map-side partial aggregate folds repeated candidates first); the vertices no
+visited row joined form the next frontier, which is written as a table. The visited set is the union of all checkpointed frontiers, so the
 final answer is that union and every vertex appears in it exactly once.
 
 Scale notes
@@ -13,13 +13,15 @@ Scale notes
   round's action, is at most ``broadcast_rows``; otherwise Spark shuffles both
   sides and AQE splits the partition of a hub user (a key holding a large share
   of all edges) into several tasks.
-* Candidates are deduplicated before the anti-join; the partial aggregate runs
-  before the shuffle, so a hub followed by many frontier vertices costs one row
-  per map task, not one per edge.
-* Every round's frontier is checkpointed to the session's reliable checkpoint
-  folder, so the lineage stays one round deep and a lost executor costs at most
-  one round of recomputation. The pieces of the visited set are compacted into
-  one checkpoint every ``compact_every`` rounds to keep plans small.
+* Candidates are deduplicated by the partial aggregate before the shuffle, so a
+  vertex followed by many frontier vertices costs one row per map task, not one
+  per edge.
+* Every round's frontier is written as a table in the session's checkpoint
+  folder (shared storage on a cluster) and read back, so the lineage stays one
+  round deep and a lost executor costs at most one round of recomputation. Its
+  row count comes from an observation inside the write job. The pieces of the
+  visited set are compacted into one table every ``compact_every`` rounds to
+  keep plans small.
 * Several independent searches (one per value of ``keys``) advance together in
   the same jobs; edges may be shared by all of them (a global graph) or carry
   some of the keys themselves (one graph per search).
@@ -35,7 +37,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from hopscope.session import checkpoint_dir
+from hopscope.session import checkpoint_dir, scratch_path
 
 log = logging.getLogger(__name__)
 
@@ -59,16 +61,18 @@ class SearchResult:
     rounds: int = 0
 
 
-def _checkpointed(df: DataFrame, name: str) -> tuple[DataFrame, int]:
-    """Checkpoint ``df`` reliably and return it with its row count.
+def _materialized(df: DataFrame, name: str, *extra) -> tuple[DataFrame, dict]:
+    """Write ``df`` as a table in the checkpoint folder and read it back.
 
-    The count is gathered by an observation inside the checkpoint's own job,
-    so each round runs one job, not two.
+    The written table cuts the lineage and survives the loss of any executor.
+    Its row count (and any ``extra`` aggregates) is gathered by an observation
+    inside the write job itself, so a round costs one job.
     """
+    spark = df.sparkSession
+    path = scratch_path(spark, name)
     obs = Observation(name)
-    observed = df.observe(obs, F.count(F.lit(1)).alias("n"))
-    materialized = observed.checkpoint(eager=True)
-    return materialized, int(obs.get["n"])
+    df.observe(obs, F.count(F.lit(1)).alias("n"), *extra).write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path), obs.get
 
 
 def hop_distances(edges: DataFrame, seeds: DataFrame, *, keys: list[str] | tuple = (),
@@ -110,24 +114,21 @@ def hop_distances(edges: DataFrame, seeds: DataFrame, *, keys: list[str] | tuple
 
 def _search(graph, seeds, keys, edge_keys, vkeys, carry, max_dist, limit_col,
             broadcast_rows, compact_every) -> SearchResult:
-
     start = seeds.where(F.col("id").isNotNull() & F.col("dist").isNotNull())
     if limit_col:
         start = start.where(F.col(limit_col).isNull() | (F.col("dist") <= F.col(limit_col)))
     if max_dist is not None:
         start = start.where(F.col("dist") <= max_dist)
-    start = start.groupBy(*vkeys).agg(F.min("dist").alias("dist"),
-                                      *[F.first(c).alias(c) for c in carry])
-    start, n_start = _checkpointed(start, "search-seeds")
-    if n_start == 0:
-        empty = start.select(*vkeys, "dist").limit(0)
-        return SearchResult(empty, [], 0, 0)
-    bounds = start.agg(F.min("dist").alias("lo"), F.max("dist").alias("hi")).first()
+    start, bounds = _materialized(
+        start.groupBy(*vkeys).agg(F.min("dist").alias("dist"), *[F.first(c).alias(c) for c in carry]),
+        "search-seeds", F.min("dist").alias("lo"), F.max("dist").alias("hi"))
+    if int(bounds["n"]) == 0:
+        return SearchResult(start.select(*vkeys, "dist"), [], 0, 0)
     level, hi = int(bounds["lo"]), int(bounds["hi"])
     staggered = hi > level
 
-    frontier, n_frontier = _checkpointed(
-        start.where(F.col("dist") == level).select(*vkeys, "dist", *carry), "search-frontier")
+    frontier = start.where(F.col("dist") == level).select(*vkeys, "dist", *carry)
+    n_frontier = int(bounds["n"]) if not staggered else frontier.count()
     pieces = [frontier.select(*vkeys, "dist")]
     sizes = [n_frontier]
     first_level = level
@@ -140,25 +141,34 @@ def _search(graph, seeds, keys, edge_keys, vkeys, carry, max_dist, limit_col,
             active = frontier
             if limit_col:
                 active = active.where(F.col(limit_col).isNull() | (F.col("dist") < F.col(limit_col)))
+            active = active.alias("f")
             if n_frontier <= broadcast_rows:
                 active = F.broadcast(active)
-            candidates = (active.join(graph, on=[*(active[k] == graph[k] for k in edge_keys),
-                                                 active["id"] == graph["src"]])
-                          .select(*[active[k] for k in keys], graph["dst"].alias("id"),
-                                  *[active[c] for c in carry]))
+            cond = [F.col(f"f.{k}") == F.col(f"g.{k}") for k in edge_keys]
+            cond.append(F.col("f.id") == F.col("g.src"))
+            candidates = (active.join(graph.alias("g"), on=cond)
+                          .select(*[F.col(f"f.{k}").alias(k) for k in keys],
+                                  F.col("g.dst").alias("id"),
+                                  *[F.col(f"f.{c}").alias(c) for c in carry]))
         if staggered and nxt <= hi:
             late = start.where(F.col("dist") == nxt).select(*vkeys, *carry)
             candidates = late if candidates is None else candidates.unionByName(late)
         if candidates is None:
             break
-        if carry:
-            candidates = candidates.groupBy(*vkeys).agg(*[F.first(c).alias(c) for c in carry])
-        else:
-            candidates = candidates.distinct()
-        visited = reduce(DataFrame.unionByName, [p.select(*vkeys) for p in pieces])
-        fresh = (candidates.join(visited, on=vkeys, how="left_anti")
+        # One shuffle per round: candidates (seen = 0) and everything visited
+        # (seen = 1) meet in a single grouped aggregate; a vertex is new when
+        # no visited row joined it. The partial aggregate folds repeated
+        # candidates before the shuffle.
+        nulls = [F.lit(None).cast(start.schema[c].dataType).alias(c) for c in carry]
+        visited = reduce(DataFrame.unionByName,
+                         [p.select(*vkeys, F.lit(1).alias("seen"), *nulls) for p in pieces])
+        tagged = candidates.select(*vkeys, F.lit(0).alias("seen"), *carry).unionByName(visited)
+        fresh = (tagged.groupBy(*vkeys)
+                 .agg(F.max("seen").alias("seen"), *[F.max(c).alias(c) for c in carry])
+                 .where(F.col("seen") == 0)
                  .select(*vkeys, F.lit(nxt).cast("bigint").alias("dist"), *carry))
-        frontier, n_frontier = _checkpointed(fresh, "search-frontier")
+        frontier, metrics = _materialized(fresh, "search-frontier")
+        n_frontier = int(metrics["n"])
         log.info("search level %d: %d new vertices", nxt, n_frontier)
         level = nxt
         rounds += 1
@@ -166,7 +176,7 @@ def _search(graph, seeds, keys, edge_keys, vkeys, carry, max_dist, limit_col,
         if n_frontier > 0:
             pieces.append(frontier.select(*vkeys, "dist"))
             if len(pieces) > compact_every:
-                merged, _ = _checkpointed(reduce(DataFrame.unionByName, pieces), "search-visited")
+                merged, _ = _materialized(reduce(DataFrame.unionByName, pieces), "search-visited")
                 pieces = [merged]
         elif staggered and level < hi:
             # No vertex at this level: jump to the next level that holds seeds.
