@@ -308,25 +308,44 @@ def _read_folders(spark: SparkSession, folders: list[str]) -> DataFrame:
                       F.col("value").alias("line"))
 
 
-def resume_state(spark: SparkSession, lines: DataFrame, out_dir: str) -> DataFrame:
-    """The state each search resumes from: its latest written round, else its saved one.
+def states_by_round(parsed: DataFrame) -> DataFrame:
+    """One row per search, round and id (rows of one round merged as in :func:`vertex_state`)."""
+    return (parsed.groupBy("search_id", "round", "id")
+            .agg(F.min("dist").alias("dist"), F.max(color_rank(F.col("color"))).alias("rank"),
+                 F.sort_array(F.flatten(F.collect_list("followers"))).alias("followers"))
+            .select("search_id", "round", "id", "dist", rank_color(F.col("rank")).alias("color"),
+                    "followers"))
 
-    Round folders in ``out_dir`` are complete by construction (see
-    :func:`_write_round`); files under ``_``-prefixed folders are never read.
+
+def resume_state(spark: SparkSession, lines: DataFrame, out_dir: str) -> tuple[DataFrame, DataFrame]:
+    """``(to_run, finished)``: the state each search resumes from, and searches already done.
+
+    A search resumes from its latest written round, else from its saved one.
+    It is finished when its latest written round equals the round before it
+    (same row count and digest), so a rerun of a completed job writes nothing.
+    Round folders are complete by construction (see :func:`_write_round`), and
+    files under ``_``-prefixed folders are never read.
     """
-    saved = vertex_state(latest_round(parse_state_lines(lines)))
-    if not _exists(spark, f"{out_dir.rstrip('/')}") or not _has_rounds(spark, out_dir):
-        return saved
-    written = vertex_state(latest_round(parse_state_lines(read_round_folders(spark, out_dir))))
-    later = written.join(saved.groupBy("search_id").agg(F.max("round").alias("saved_round")),
-                         "search_id", "left")
-    newer = later.where(F.col("saved_round").isNull() | (F.col("round") > F.col("saved_round"))) \
-        .drop("saved_round")
-    return saved.join(newer.select("search_id").distinct(), "search_id", "left_anti").unionByName(newer)
+    saved = latest_round(parse_state_lines(lines))
+    if not _has_rounds(spark, out_dir):
+        return vertex_state(saved), vertex_state(saved).limit(0)
+    written = parse_state_lines(read_round_folders(spark, out_dir))
+    rounds = states_by_round(saved.unionByName(written))
+    last = rounds.groupBy("search_id").agg(F.max("round").alias("_last"))
+    tagged = rounds.join(last, "search_id")
+    current = tagged.where(F.col("round") == F.col("_last")).drop("_last")
+    previous = tagged.where(F.col("round") == F.col("_last") - 1).drop("_last")
+    fp_now = st.fingerprint(encode_state(current, keys=KEYS), KEYS)
+    fp_before = st.fingerprint(encode_state(previous, keys=KEYS), KEYS)
+    done = (fp_now.join(fp_before, ["search_id", "n", "fingerprint"])
+            .join(written.select("search_id").distinct(), "search_id", "left_semi")
+            .select("search_id"))
+    return (current.join(done, "search_id", "left_anti"),
+            current.join(done, "search_id", "left_semi"))
 
 
 def _has_rounds(spark: SparkSession, out_dir: str) -> bool:
-    fs, hpath = _fs(spark, out_dir)
+    fs, _ = _fs(spark, out_dir)
     jvm = spark.sparkContext._jvm
     pattern = jvm.org.apache.hadoop.fs.Path(f"{out_dir.rstrip('/')}/run-*/output-bfs-*")
     found = fs.globStatus(pattern)
@@ -337,9 +356,13 @@ def run_fixpoint_job(spark: SparkSession, lines: DataFrame, out_dir: str) -> Dat
     """Continue every saved search to its fixed point, writing each round's folder.
 
     A rerun after a stop resumes each search from its latest written round, so
-    no round is repeated or lost. Returns the final state.
+    no round is repeated or lost, and a finished search is left alone. Returns
+    the final state of every search.
     """
-    return run_rounds(resume_state(spark, lines, out_dir), out_dir)
+    to_run, finished = resume_state(spark, lines, out_dir)
+    if to_run.isEmpty():
+        return finished
+    return run_rounds(to_run, out_dir).unionByName(finished.select(*to_run.columns))
 
 
 # DuckDB statements over a ``checkpoint_lines`` view, used to check the jobs.
