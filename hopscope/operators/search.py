@@ -1,27 +1,30 @@
 """Level-synchronous breadth-first search as a loop of Spark joins.
 
-The search never carries follower lists through its rounds. Each round joins
-the current frontier, a narrow ``(keys, id, dist)`` table, to the edge table,
-and meets the candidates with the visited set in one grouped aggregate (a
-map-side partial aggregate folds repeated candidates first); the vertices no
-visited row joined form the next frontier, which is written as a table. The visited set is the union of all checkpointed frontiers, so the
-final answer is that union and every vertex appears in it exactly once.
+The search never carries follower lists through its rounds. Everything it
+has visited lives in one narrow ``(keys, id, dist)`` table under the session's
+checkpoint folder, bucketed by ``keys + id``. Each round reads the frontier
+(the rows at the current distance) from that table, joins it to the edges,
+removes repeated candidates, anti-joins them against the table and appends the
+survivors as the next level. The table then holds the answer: every reached
+vertex exactly once, with its least hop count.
 
 Scale notes
 -----------
 * The frontier is broadcast only when its row count, known from the previous
-  round's action, is at most ``broadcast_rows``; otherwise Spark shuffles both
+  round's write, is at most ``broadcast_rows``; otherwise Spark shuffles both
   sides and AQE splits the partition of a hub user (a key holding a large share
   of all edges) into several tasks.
-* Candidates are deduplicated by the partial aggregate before the shuffle, so a
+* Candidates are deduplicated by a partial aggregate before the shuffle, so a
   vertex followed by many frontier vertices costs one row per map task, not one
   per edge.
-* Every round's frontier is written as a table in the session's checkpoint
-  folder (shared storage on a cluster) and read back, so the lineage stays one
-  round deep and a lost executor costs at most one round of recomputation. Its
-  row count comes from an observation inside the write job. The pieces of the
-  visited set are compacted into one table every ``compact_every`` rounds to
-  keep plans small.
+* The visited table is bucketed exactly as a shuffle partitions the
+  candidates, so the anti-join reads it in place: per round only the
+  candidates move, never the (growing) visited set. The join hashes each
+  bucket instead of sorting it, since a bucket gains a file every round.
+* Each round is one append to the table, which cuts the lineage: a lost
+  executor costs at most one round of recomputation, and plans stay the same
+  size however many rounds run. The row count comes from an observation inside
+  the write job itself.
 * Several independent searches (one per value of ``keys``) advance together in
   the same jobs; edges may be shared by all of them (a global graph) or carry
   some of the keys themselves (one graph per search).
@@ -31,7 +34,6 @@ from __future__ import annotations
 
 import logging
 from dataclasses import dataclass, field
-from functools import reduce
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation
@@ -78,8 +80,7 @@ def _materialized(df: DataFrame, name: str, *extra) -> tuple[DataFrame, dict]:
 def hop_distances(edges: DataFrame, seeds: DataFrame, *, keys: list[str] | tuple = (),
                   edge_keys: list[str] | tuple = (), max_dist: int | None = None,
                   limit_col: str | None = None,
-                  broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
-                  compact_every: int = 16) -> SearchResult:
+                  broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> SearchResult:
     """Least hop counts from the seeds of every search.
 
     ``edges`` has columns ``edge_keys + [src, dst]``; rows with NULL ``dst``
@@ -107,13 +108,49 @@ def hop_distances(edges: DataFrame, seeds: DataFrame, *, keys: list[str] | tuple
              .persist(StorageLevel.MEMORY_AND_DISK))
     try:
         return _search(graph, seeds, keys, edge_keys, vkeys, carry, max_dist, limit_col,
-                       broadcast_rows, compact_every)
+                       broadcast_rows)
     finally:
         graph.unpersist()
 
 
+class _VisitedTable:
+    """Everything a search has visited, in a table bucketed by search key and id.
+
+    The table lives under the checkpoint folder. Because it is bucketed the
+    same way Spark hash-partitions a shuffle, the anti-join against it reads
+    it in place and only the round's candidates are shuffled; rows are only
+    ever appended, one write per round.
+    """
+
+    def __init__(self, spark, vkeys: list[str], name: str):
+        self.spark = spark
+        self.vkeys = vkeys
+        self.path = scratch_path(spark, name)
+        self.name = "hopscope_" + self.path.rstrip("/").rsplit("/", 1)[1].replace("-", "_")
+        self.buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        self.created = False
+
+    def append(self, df: DataFrame) -> int:
+        obs = Observation(self.name)
+        writer = (df.observe(obs, F.count(F.lit(1)).alias("n")).write.format("parquet")
+                  .bucketBy(self.buckets, *self.vkeys).option("path", self.path))
+        writer.mode("append" if self.created else "errorifexists").saveAsTable(self.name)
+        self.created = True
+        return int(obs.get["n"])
+
+    def table(self) -> DataFrame:
+        return self.spark.table(self.name)
+
+    def close(self) -> DataFrame:
+        """Forget the catalog entry and return the rows as a plain Parquet read."""
+        schema = self.table().schema
+        self.spark.sql(f"DROP TABLE IF EXISTS {self.name}")
+        return self.spark.read.schema(schema).parquet(self.path)
+
+
 def _search(graph, seeds, keys, edge_keys, vkeys, carry, max_dist, limit_col,
-            broadcast_rows, compact_every) -> SearchResult:
+            broadcast_rows) -> SearchResult:
+    spark = seeds.sparkSession
     start = seeds.where(F.col("id").isNotNull() & F.col("dist").isNotNull())
     if limit_col:
         start = start.where(F.col(limit_col).isNull() | (F.col("dist") <= F.col(limit_col)))
@@ -126,10 +163,10 @@ def _search(graph, seeds, keys, edge_keys, vkeys, carry, max_dist, limit_col,
         return SearchResult(start.select(*vkeys, "dist"), [], 0, 0)
     level, hi = int(bounds["lo"]), int(bounds["hi"])
     staggered = hi > level
+    row = [*vkeys, "dist", *carry]
 
-    frontier = start.where(F.col("dist") == level).select(*vkeys, "dist", *carry)
-    n_frontier = int(bounds["n"]) if not staggered else frontier.count()
-    pieces = [frontier.select(*vkeys, "dist")]
+    visited = _VisitedTable(spark, vkeys, "search-visited")
+    n_frontier = visited.append(start.where(F.col("dist") == level).select(*row))
     sizes = [n_frontier]
     first_level = level
     rounds = 0
@@ -138,7 +175,7 @@ def _search(graph, seeds, keys, edge_keys, vkeys, carry, max_dist, limit_col,
         nxt = level + 1
         candidates = None
         if n_frontier > 0 and (max_dist is None or nxt <= max_dist):
-            active = frontier
+            active = visited.table().where(F.col("dist") == level).select(*row)
             if limit_col:
                 active = active.where(F.col(limit_col).isNull() | (F.col("dist") < F.col(limit_col)))
             active = active.alias("f")
@@ -155,35 +192,23 @@ def _search(graph, seeds, keys, edge_keys, vkeys, carry, max_dist, limit_col,
             candidates = late if candidates is None else candidates.unionByName(late)
         if candidates is None:
             break
-        # One shuffle per round: candidates (seen = 0) and everything visited
-        # (seen = 1) meet in a single grouped aggregate; a vertex is new when
-        # no visited row joined it. The partial aggregate folds repeated
-        # candidates before the shuffle.
-        nulls = [F.lit(None).cast(start.schema[c].dataType).alias(c) for c in carry]
-        visited = reduce(DataFrame.unionByName,
-                         [p.select(*vkeys, F.lit(1).alias("seen"), *nulls) for p in pieces])
-        tagged = candidates.select(*vkeys, F.lit(0).alias("seen"), *carry).unionByName(visited)
-        fresh = (tagged.groupBy(*vkeys)
-                 .agg(F.max("seen").alias("seen"), *[F.max(c).alias(c) for c in carry])
-                 .where(F.col("seen") == 0)
+        if carry:
+            candidates = candidates.groupBy(*vkeys).agg(*[F.first(c).alias(c) for c in carry])
+        else:
+            candidates = candidates.distinct()
+        seen = visited.table().select(*vkeys).hint("shuffle_hash")
+        fresh = (candidates.join(seen, on=vkeys, how="left_anti")
                  .select(*vkeys, F.lit(nxt).cast("bigint").alias("dist"), *carry))
-        frontier, metrics = _materialized(fresh, "search-frontier")
-        n_frontier = int(metrics["n"])
+        n_frontier = visited.append(fresh)
         log.info("search level %d: %d new vertices", nxt, n_frontier)
         level = nxt
         rounds += 1
         sizes.append(n_frontier)
-        if n_frontier > 0:
-            pieces.append(frontier.select(*vkeys, "dist"))
-            if len(pieces) > compact_every:
-                merged, _ = _materialized(reduce(DataFrame.unionByName, pieces), "search-visited")
-                pieces = [merged]
-        elif staggered and level < hi:
+        if n_frontier == 0 and staggered and level < hi:
             # No vertex at this level: jump to the next level that holds seeds.
             rest = int(start.where(F.col("dist") > level).agg(F.min("dist")).first()[0])
             sizes.extend([0] * (rest - level - 1))
             level = rest - 1
 
-    distances = reduce(DataFrame.unionByName, pieces).select(
-        *vkeys, F.col("dist").cast("bigint").alias("dist"))
+    distances = visited.close().select(*vkeys, F.col("dist").cast("bigint").alias("dist"))
     return SearchResult(distances, sizes, first_level, rounds)
