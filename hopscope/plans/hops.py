@@ -193,6 +193,24 @@ def read_round_state(spark: SparkSession, path: str, round_no: int) -> DataFrame
             .select("id", "dist", "color"))
 
 
+def resume_from_round(follows: DataFrame, history_path: str, round_no: int) -> DataFrame:
+    """Finish the search from the state written for ``round_no`` by :func:`write_round_history`.
+
+    The round's GRAY vertices are the frontier and its BLACK vertices are
+    settled; the result equals the search run from the start.
+    """
+    from hopscope.plans.saved_searches import fixpoint_state
+
+    spark = follows.sparkSession
+    saved = read_round_state(spark, history_path, round_no)
+    adjacency = build_adjacency(follows.select("src", "dst"))
+    empty = F.array().cast(adjacency.schema["followers"].dataType)
+    state = (saved.join(adjacency, "id", "left")
+             .select(F.lit(0).cast("bigint").alias("search_id"), F.lit(round_no).alias("round"),
+                     "id", "dist", "color", F.coalesce("followers", empty).alias("followers")))
+    return fixpoint_state(state).drop("search_id")
+
+
 def result_lines(state: DataFrame) -> DataFrame:
     """Tuple text of a finished search: ``('ID', 'DIST|COLOR|F1,F2')``."""
     dist = F.coalesce(F.col("dist").cast("string"), F.lit(str(INFINITY_64)))

@@ -24,7 +24,7 @@ from hopscope.functions.colors import BLACK, GRAY, WHITE, color_rank, rank_color
 from hopscope.operators import state as st
 from hopscope.operators.search import hop_distances
 from hopscope.sources.state_text import (encode_state, malformed_state_lines, parse_state_lines,
-                                         state_line)
+                                         state_line, write_state)
 from hopscope.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -165,7 +165,8 @@ def fixpoint_state(state: DataFrame) -> DataFrame:
     return joined.select(
         "search_id", "id", dist.alias("dist"),
         F.when(dist.isNotNull(), F.lit(BLACK)).otherwise(F.lit(WHITE)).alias("color"),
-        F.coalesce(F.col("followers"), F.array().cast("array<string>")).alias("followers"))
+        F.coalesce(F.col("followers"), F.array().cast(state.schema["followers"].dataType))
+        .alias("followers"))
 
 
 def bfs_fixpoint_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -352,17 +353,21 @@ def _has_rounds(spark: SparkSession, out_dir: str) -> bool:
     return found is not None and len(found) > 0
 
 
-def run_fixpoint_job(spark: SparkSession, lines: DataFrame, out_dir: str) -> DataFrame:
+def run_fixpoint_job(spark: SparkSession, lines: DataFrame, out_dir: str,
+                     final_dir: str | None = None) -> DataFrame:
     """Continue every saved search to its fixed point, writing each round's folder.
 
     A rerun after a stop resumes each search from its latest written round, so
-    no round is repeated or lost, and a finished search is left alone. Returns
-    the final state of every search.
+    no round is repeated or lost, and a finished search is left alone. With
+    ``final_dir`` the final state of every search is also written there, one
+    sorted file per search (``search_id=S``). Returns the final state.
     """
     to_run, finished = resume_state(spark, lines, out_dir)
-    if to_run.isEmpty():
-        return finished
-    return run_rounds(to_run, out_dir).unionByName(finished.select(*to_run.columns))
+    final = finished if to_run.isEmpty() else run_rounds(to_run, out_dir).unionByName(
+        finished.select(*to_run.columns))
+    if final_dir:
+        write_state(final, final_dir, by="search_id")
+    return final
 
 
 # DuckDB statements over a ``checkpoint_lines`` view, used to check the jobs.
