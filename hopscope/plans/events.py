@@ -45,12 +45,14 @@ def with_validity(events: DataFrame) -> DataFrame:
 def clean_events(events: DataFrame) -> DataFrame:
     """Valid events, each ``event_id`` once, with the normalised action.
 
-    Copies of an event are identical, so any one of them may be kept; the
-    deduplication shuffles on ``event_id`` only, which no user can skew.
+    Copies of an event are identical rows, so removing repeated rows keeps
+    each event once. That is a hash aggregate whose partial step drops copies
+    before the shuffle, and the shuffle is keyed by whole events, which no user
+    can skew.
     """
     return (with_validity(events).where(F.col("valid"))
-            .dropDuplicates(["event_id"])
-            .select("event_id", "src", "dst", "action", "event_time", "ingested_at", "client"))
+            .select("event_id", "src", "dst", "action", "event_time", "ingested_at", "client")
+            .distinct())
 
 
 def invalid_events(events: DataFrame) -> DataFrame:
