@@ -154,11 +154,14 @@ def _open_graph(state: DataFrame) -> DataFrame:
     return st.edges_of_state(state, KEYS).join(black, ["search_id", "dst"], "left_anti")
 
 
-def fixpoint_state(state: DataFrame) -> DataFrame:
-    """Closed-form fixed point of vertex states (see the module docstring)."""
+def _closed_form_search(state: DataFrame) -> DataFrame:
+    """``search_id, id, dist``: least distances from every GRAY vertex through non-BLACK ones."""
     seeds = state.where((F.col("color") == GRAY) & F.col("dist").isNotNull()).select(
         "search_id", "id", "dist")
-    found = hop_distances(_open_graph(state), seeds, keys=KEYS, edge_keys=KEYS).distances
+    return hop_distances(_open_graph(state), seeds, keys=KEYS, edge_keys=KEYS).distances
+
+
+def _merge_found(state: DataFrame, found: DataFrame) -> DataFrame:
     joined = state.join(found.withColumnRenamed("dist", "found"), ["search_id", "id"], "full_outer")
     dist = F.when(F.col("color") == BLACK, F.col("dist")).otherwise(
         F.least(F.col("dist"), F.col("found")))
@@ -169,18 +172,42 @@ def fixpoint_state(state: DataFrame) -> DataFrame:
         .alias("followers"))
 
 
+def fixpoint_state(state: DataFrame) -> DataFrame:
+    """Closed-form fixed point of vertex states (see the module docstring)."""
+    return _merge_found(state, _closed_form_search(state))
+
+
 def bfs_fixpoint_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Final state of every saved search, continued until nothing changes."""
     return fixpoint_state(vertex_state(latest_round(parsed_state(spark, data_dir))))
 
 
 def restart_summary(state: DataFrame) -> DataFrame:
-    """What restarting each search does: rounds left, reach and the unreached."""
-    final = fixpoint_state(state)
-    gray = state.where(F.col("color") == GRAY).select("search_id", "id",
-                                                       F.lit(0).cast("bigint").alias("dist"))
-    levels = (hop_distances(_open_graph(state), gray, keys=KEYS, edge_keys=KEYS).distances
-              .groupBy("search_id").agg(F.max("dist").alias("depth")))
+    """What restarting each search does: rounds left, reach and the unreached.
+
+    The rounds left are one more than the deepest level a round-by-round run
+    reaches from the GRAY vertices through vertices that are not BLACK. When a
+    search's GRAY vertices share one distance, as in any consistent saved
+    state, those levels are the closed-form distances shifted by that distance,
+    so the one search serves both answers; only searches with GRAY vertices at
+    mixed distances need a second, unshifted search.
+    """
+    found = _closed_form_search(state)
+    final = _merge_found(state, found)
+    gray = state.where(F.col("color") == GRAY)
+    stats = gray.groupBy("search_id").agg(F.count(F.lit(1)).alias("n"), F.count("dist").alias("nd"),
+                                          F.min("dist").alias("lo"), F.max("dist").alias("hi"))
+    uniform = stats.where((F.col("n") == F.col("nd")) & (F.col("lo") == F.col("hi"))).select(
+        "search_id", "lo")
+    levels = (found.join(uniform, "search_id").groupBy("search_id")
+              .agg((F.max("dist") - F.first("lo")).alias("depth")))
+    mixed = stats.join(uniform, "search_id", "left_anti").select("search_id")
+    if not mixed.isEmpty():
+        seeds = gray.join(mixed, "search_id", "left_semi").select(
+            "search_id", "id", F.lit(0).cast("bigint").alias("dist"))
+        mixed_levels = (hop_distances(_open_graph(state), seeds, keys=KEYS, edge_keys=KEYS).distances
+                        .groupBy("search_id").agg(F.max("dist").alias("depth")))
+        levels = levels.unionByName(mixed_levels)
     head = state.groupBy("search_id").agg(
         F.max("round").alias("round"),
         F.count_distinct(F.when(F.col("dist") == 0, F.col("id"))).alias("n_zero"),
