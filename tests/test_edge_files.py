@@ -110,3 +110,26 @@ def test_text_search_job_writes_tuple_lines(spark, scratch_dir):
     with pytest.raises(Exception):
         ef.run_text_search(lines, "1", out)
     assert spark.read.parquet(os.path.join(scratch_dir, "bad")).count() == 1
+
+
+def test_text_lines_are_numbered_across_splits(spark, scratch_dir):
+    folder = os.path.join(scratch_dir, "export")
+    os.makedirs(folder)
+    want = {}
+    for f, n in (("a.tsv", 3000), ("b.tsv", 10), ("c.tsv", 1)):
+        # Made-up edge lines, long enough that each file spans several splits.
+        lines = [f"{i}\t{i * 7 % 1000}" + "x" * (i % 13) for i in range(1, n + 1)]
+        with open(os.path.join(folder, f), "w") as out:
+            out.write("\n".join(lines) + "\n")
+        for i, line in enumerate(lines, 1):
+            want[(f, i)] = line
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        rows = et.read_text_lines(spark, folder).collect()
+        parts = spark.read.text(folder).rdd.getNumPartitions()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    assert parts > 3
+    got = {(os.path.basename(r.path), r.line_no): r.line for r in rows}
+    assert got == want
