@@ -112,6 +112,40 @@ def read_edges(lines: DataFrame, dialect: str = "tab") -> DataFrame:
     raise ValueError(f"unknown dialect {dialect!r}; expected one of {DIALECTS}")
 
 
+def read_edge_files(spark: SparkSession, path: str, dialect: str = "tab",
+                    id_type: str = "string", on_malformed: str = "error") -> DataFrame:
+    """Edges ``src, dst`` of edge-list text files.
+
+    ``id_type="long"`` reads ids as 1 to 18 ASCII digits (other ids count as
+    malformed). ``on_malformed="error"`` fails the job on the first line the
+    dialect rejects, naming its file and line; ``"drop"`` leaves such lines out.
+    """
+    if on_malformed not in ("error", "drop"):
+        raise ValueError("on_malformed must be 'error' or 'drop'")
+    if id_type not in ("string", "long"):
+        raise ValueError("id_type must be 'string' or 'long'")
+    lines = read_text_lines(spark, path)
+    edges = read_edges(lines, dialect)
+    if id_type == "long":
+        edges = edges.select("path", "line_no", ascii_decimal_id(F.col("src")).alias("src"),
+                             F.col("dst").alias("dst_text"),
+                             ascii_decimal_id(F.col("dst")).alias("dst"))
+        bad_id = F.col("src").isNull() | (F.col("dst_text").isNotNull() & F.col("dst").isNull())
+    else:
+        edges = edges.withColumn("dst_text", F.col("dst"))
+        bad_id = F.lit(False)
+    if on_malformed == "drop":
+        return edges.where(~bad_id).select("src", "dst")
+    rejected = lines.join(edges.select("path", "line_no"), ["path", "line_no"], "left_anti")
+    first_bad = rejected.select("path", "line_no").unionByName(
+        edges.where(bad_id).select("path", "line_no"))
+    failing = first_bad.select(F.raise_error(F.concat(
+        F.lit("malformed edge line "), F.col("line_no").cast("string"), F.lit(" in "),
+        F.col("path"))).alias("src"), F.lit(None).alias("dst"))
+    return edges.select("src", "dst").unionByName(failing.select(
+        F.col("src").cast(edges.schema["src"].dataType), F.col("dst").cast(edges.schema["dst"].dataType)))
+
+
 def typed_edges(lines: DataFrame) -> DataFrame:
     """Tab-dialect edges whose ids are plain ASCII decimals, as BIGINT.
 

@@ -117,3 +117,26 @@ def write_state(state: DataFrame, path: str, *, by: str | None = None,
          .write.mode("errorifexists").partitionBy(by).text(path))
     else:
         write_lines(lines, path, single_file=True, sort_by=["_key"])
+
+
+def read_state_files(spark, path: str, drop_null_artifact: bool = True) -> DataFrame:
+    """Typed state rows of saved-state text files under ``path``.
+
+    ``search_id`` is taken from a ``run-<id>`` folder when the path has one.
+    With ``drop_null_artifact`` the text ``null`` in a follower list (written
+    for a reached vertex without followers) is left out, as the search reads
+    it; otherwise it is kept as an id.
+    """
+    raw = spark.read.option("recursiveFileLookup", "true").text(path)
+    file_path = F.col("_metadata.file_path")
+    lines = raw.select(
+        F.regexp_extract(file_path, r"/run-([0-9]+)/", 1).try_cast("bigint").alias("search_id"),
+        file_path.alias("path"), F.monotonically_increasing_id().alias("line_no"),
+        F.col("value").alias("line"))
+    parsed = parse_state_lines(lines)
+    if drop_null_artifact:
+        return parsed
+    kept = F.array_remove(F.split(F.get(F.split(F.get(F.split("line", "\t", 2), 1), r"\|", -1), 2),
+                                  ",", -1), "")
+    return parsed.join(lines.select("path", "line_no", kept.alias("_raw")), ["path", "line_no"]) \
+        .withColumn("followers", F.col("_raw")).drop("_raw")

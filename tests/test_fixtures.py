@@ -161,3 +161,34 @@ def test_state_writer_one_sorted_file(spark, scratch_dir):
     assert text == ["10\t1|NEGRO|a", "a\t0|GRIS|", "b\t2147483647|BLANCO|a,c"]
     with pytest.raises(Exception):
         state_text.write_state(state, f"{scratch_dir}/out")
+
+
+def test_edge_and_state_files(spark, scratch_dir):
+    import os
+
+    from hopscope.sources import edge_text
+
+    folder = os.path.join(scratch_dir, "edges")
+    os.makedirs(folder)
+    with open(os.path.join(folder, "part-0"), "w") as out:
+        out.write("".join(f"{a}\t{b}\n" for a, b in SAMPLE))
+    edges = edge_text.read_edge_files(spark, folder, id_type="long")
+    assert sorted((r.src, r.dst) for r in edges.collect()) == sorted((int(a), int(b)) for a, b in SAMPLE)
+    with open(os.path.join(folder, "part-1"), "w") as out:
+        out.write("7 8\n")
+    with pytest.raises(Exception, match="malformed edge line 1"):
+        edge_text.read_edge_files(spark, folder).collect()
+    assert edge_text.read_edge_files(spark, folder, on_malformed="drop").count() == len(SAMPLE)
+    assert edge_text.read_edge_files(spark, folder, dialect="whitespace").count() == len(SAMPLE) + 1
+
+    run = os.path.join(scratch_dir, "bfs", "run-42", "output-bfs-2")
+    os.makedirs(run)
+    with open(os.path.join(run, "part-r-00000"), "w") as out:
+        out.write("1\t0|NEGRO|2\n2\t1|GRIS|null\n3\t2147483647|BLANCO|\n")
+    rows = {r.id: (r.search_id, r.round, r.dist, r.color, list(r.followers))
+            for r in state_text.read_state_files(spark, os.path.join(scratch_dir, "bfs")).collect()}
+    assert rows == {"1": (42, 2, 0, "BLACK", ["2"]), "2": (42, 2, 1, "GRAY", []),
+                    "3": (42, 2, None, "WHITE", [])}
+    kept = {r.id: list(r.followers) for r in state_text.read_state_files(
+        spark, os.path.join(scratch_dir, "bfs"), drop_null_artifact=False).collect()}
+    assert kept["2"] == ["null"]
