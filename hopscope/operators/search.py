@@ -43,7 +43,26 @@ from hopscope.session import checkpoint_dir, scratch_path
 
 log = logging.getLogger(__name__)
 
-DEFAULT_BROADCAST_ROWS = 2_000_000
+# Estimated bytes per frontier column when sizing a broadcast: 8 for numbers,
+# more for text ids, plus a per-row overhead.
+_NUMBER_BYTES = 8
+_TEXT_BYTES = 32
+_ROW_OVERHEAD = 16
+
+
+def frontier_broadcast_rows(spark, schema) -> int:
+    """Most frontier rows to broadcast: the session's broadcast threshold over the row width.
+
+    A threshold of -1 (broadcasts disabled) gives 0, so frontiers are always shuffled.
+    """
+    raw = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip()
+    if raw.startswith("-"):
+        return 0
+    utils = spark.sparkContext._jvm.org.apache.spark.network.util.JavaUtils
+    limit = int(raw) if raw.isdigit() else int(utils.byteStringAsBytes(raw))
+    width = _ROW_OVERHEAD + sum(_TEXT_BYTES if f.dataType.typeName() == "string" else _NUMBER_BYTES
+                                for f in schema.fields)
+    return limit // width
 
 
 @dataclass
@@ -80,7 +99,7 @@ def _materialized(df: DataFrame, name: str, *extra) -> tuple[DataFrame, dict]:
 def hop_distances(edges: DataFrame, seeds: DataFrame, *, keys: list[str] | tuple = (),
                   edge_keys: list[str] | tuple = (), max_dist: int | None = None,
                   limit_col: str | None = None,
-                  broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> SearchResult:
+                  broadcast_rows: int | None = None) -> SearchResult:
     """Least hop counts from the seeds of every search.
 
     ``edges`` has columns ``edge_keys + [src, dst]``; rows with NULL ``dst``
@@ -92,7 +111,9 @@ def hop_distances(edges: DataFrame, seeds: DataFrame, *, keys: list[str] | tuple
     A vertex's distance is the least over seeds ``g`` of ``dist(g)`` plus the
     number of edges on a path from ``g``. Expansion stops at ``max_dist`` and,
     per search, at the search's ``limit_col`` value: no vertex gets a distance
-    beyond it. The session must have a checkpoint folder.
+    beyond it. A frontier is broadcast when it has at most ``broadcast_rows``
+    rows, by default as many as fit the session's broadcast threshold. The
+    session must have a checkpoint folder.
     """
     keys = list(keys)
     edge_keys = list(edge_keys)
@@ -164,6 +185,8 @@ def _search(graph, seeds, keys, edge_keys, vkeys, carry, max_dist, limit_col,
     level, hi = int(bounds["lo"]), int(bounds["hi"])
     staggered = hi > level
     row = [*vkeys, "dist", *carry]
+    if broadcast_rows is None:
+        broadcast_rows = frontier_broadcast_rows(spark, start.select(*row).schema)
 
     visited = _VisitedTable(spark, vkeys, "search-visited")
     n_frontier = visited.append(start.where(F.col("dist") == level).select(*row))
