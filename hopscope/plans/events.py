@@ -177,12 +177,33 @@ def top_gainers_daily(spark: SparkSession, data_dir: str, k: int = 10) -> DataFr
                     F.col("net").cast("bigint").alias("net")))
 
 
+def previous_actions(events: DataFrame) -> DataFrame:
+    """Events with ``prev``: the action of the same pair's previous event, NULL if none.
+
+    Events are ordered by event time, ties by event id. The order is resolved
+    in two levels so that a pair with a huge number of events is never one
+    window group: within each pair and UTC day a window gives the previous
+    event of the same day, and a small table with one row per pair and day
+    gives, for a day's first event, the pair's last action on an earlier day.
+    """
+    day = F.to_date("event_time")
+    dated = events.withColumn("_day", day)
+    within = Window.partitionBy("src", "dst", "_day").orderBy("event_time", "event_id")
+    per_day = (dated.groupBy("src", "dst", "_day")
+               .agg(F.max(F.struct("event_time", "event_id", "action")).alias("_last")))
+    across = Window.partitionBy("src", "dst").orderBy("_day")
+    carried = per_day.select("src", "dst", "_day",
+                             F.lag(F.col("_last.action")).over(across).alias("_before_day"))
+    return (dated.withColumn("_prev_same_day", F.lag("action").over(within))
+            .join(carried, ["src", "dst", "_day"])
+            .withColumn("prev", F.coalesce("_prev_same_day", "_before_day"))
+            .drop("_day", "_prev_same_day", "_before_day"))
+
+
 def orphan_unfollows_of(follows: DataFrame, events: DataFrame) -> DataFrame:
     """Unfollow events whose pair was absent just before them."""
-    order = Window.partitionBy("src", "dst").orderBy("event_time", "event_id")
     snap = snapshot_pairs(follows).select("src", "dst", F.lit(True).alias("in_snapshot"))
-    prior = events.withColumn("prev", F.lag("action").over(order))
-    with_snap = prior.join(snap, ["src", "dst"], "left")
+    with_snap = previous_actions(events).join(snap, ["src", "dst"], "left")
     present = F.when(F.col("prev").isNull(), F.coalesce(F.col("in_snapshot"), F.lit(False))).otherwise(
         F.col("prev") == FOLLOW)
     return (with_snap.where((F.col("action") == UNFOLLOW) & ~present)

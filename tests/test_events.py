@@ -27,3 +27,20 @@ def test_upsert_is_idempotent(spark, tiny_dir, scratch_dir):
     once = ev.upsert_follow_events(follows, events, f"{scratch_dir}/v1")
     twice = ev.upsert_follow_events(once, events, f"{scratch_dir}/v2")
     assert sorted(once.collect()) == sorted(twice.collect())
+
+
+def test_previous_action_spans_days(spark):
+    import datetime as dt
+
+    # Made-up events of one pair over three days, and one of another pair.
+    t = dt.datetime(2026, 9, 1, 23, 0)
+    rows = [(1, 1, 2, "follow", t), (2, 1, 2, "unfollow", t + dt.timedelta(minutes=30)),
+            (3, 1, 2, "unfollow", t + dt.timedelta(hours=2)), (4, 1, 2, "follow", t + dt.timedelta(days=2)),
+            (5, 1, 2, "unfollow", t + dt.timedelta(days=2)), (6, 3, 4, "unfollow", t)]
+    events = spark.createDataFrame(rows, "event_id bigint, src bigint, dst bigint, action string, "
+                                         "event_time timestamp_ntz")
+    prev = {r.event_id: r.prev for r in ev.previous_actions(events).collect()}
+    assert prev == {1: None, 2: "follow", 3: "unfollow", 4: "unfollow", 5: "follow", 6: None}
+    follows = spark.createDataFrame([(3, 4, None)], "src bigint, dst bigint, since timestamp_ntz")
+    orphans = sorted(r.event_id for r in ev.orphan_unfollows_of(follows, events).collect())
+    assert orphans == [3]
