@@ -99,7 +99,8 @@ def _materialized(df: DataFrame, name: str, *extra) -> tuple[DataFrame, dict]:
 def hop_distances(edges: DataFrame, seeds: DataFrame, *, keys: list[str] | tuple = (),
                   edge_keys: list[str] | tuple = (), max_dist: int | None = None,
                   limit_col: str | None = None,
-                  broadcast_rows: int | None = None) -> SearchResult:
+                  broadcast_rows: int | None = None,
+                  bound: DataFrame | None = None) -> SearchResult:
     """Least hop counts from the seeds of every search.
 
     ``edges`` has columns ``edge_keys + [src, dst]``; rows with NULL ``dst``
@@ -114,6 +115,12 @@ def hop_distances(edges: DataFrame, seeds: DataFrame, *, keys: list[str] | tuple
     beyond it. A frontier is broadcast when it has at most ``broadcast_rows``
     rows, by default as many as fit the session's broadcast threshold. The
     session must have a checkpoint folder.
+
+    ``bound`` (columns ``keys + [id, dist]``) limits the search to
+    improvements: a vertex is settled, and expanded, only at a distance
+    strictly below its bound. With earlier distances as the bound and the
+    heads of new edges as seeds, this updates distances after edges are added
+    while touching only the vertices that get closer.
     """
     keys = list(keys)
     edge_keys = list(edge_keys)
@@ -129,7 +136,7 @@ def hop_distances(edges: DataFrame, seeds: DataFrame, *, keys: list[str] | tuple
              .persist(StorageLevel.MEMORY_AND_DISK))
     try:
         return _search(graph, seeds, keys, edge_keys, vkeys, carry, max_dist, limit_col,
-                       broadcast_rows)
+                       broadcast_rows, bound)
     finally:
         graph.unpersist()
 
@@ -170,9 +177,20 @@ class _VisitedTable:
 
 
 def _search(graph, seeds, keys, edge_keys, vkeys, carry, max_dist, limit_col,
-            broadcast_rows) -> SearchResult:
+            broadcast_rows, bound) -> SearchResult:
     spark = seeds.sparkSession
-    start = seeds.where(F.col("id").isNotNull() & F.col("dist").isNotNull())
+    limits = None
+    if bound is not None:
+        limits = bound.select(*vkeys, F.col("dist").alias("_bound"))
+
+    def improving(df: DataFrame, dist) -> DataFrame:
+        if limits is None:
+            return df
+        return (df.join(limits, vkeys, "left")
+                .where(F.col("_bound").isNull() | (dist < F.col("_bound"))).drop("_bound"))
+
+    start = improving(seeds.where(F.col("id").isNotNull() & F.col("dist").isNotNull()),
+                      F.col("dist"))
     if limit_col:
         start = start.where(F.col(limit_col).isNull() | (F.col("dist") <= F.col(limit_col)))
     if max_dist is not None:
@@ -219,6 +237,7 @@ def _search(graph, seeds, keys, edge_keys, vkeys, carry, max_dist, limit_col,
             candidates = candidates.groupBy(*vkeys).agg(*[F.first(c).alias(c) for c in carry])
         else:
             candidates = candidates.distinct()
+        candidates = improving(candidates, F.lit(nxt))
         seen = visited.table().select(*vkeys).hint("shuffle_hash")
         fresh = (candidates.join(seen, on=vkeys, how="left_anti")
                  .select(*vkeys, F.lit(nxt).cast("bigint").alias("dist"), *carry))

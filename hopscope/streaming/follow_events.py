@@ -7,7 +7,9 @@ Three jobs read the feed in arrival order:
 * :func:`start_hourly_counts` emits per-user hourly follow counts, each
   window once, when no on-time event can still change it;
 * :func:`start_reach_updates` keeps hop distances from one user current as
-  events are applied, recomputing only when a batch can change a distance.
+  events are applied: a batch that only adds pairs updates just the vertices
+  that get closer, and a full search runs only when a removal may lengthen a
+  shortest path.
 
 Every job writes each micro-batch to its own folder named by batch id and
 skips a batch whose folder already exists, so a restart from the streaming
@@ -140,20 +142,32 @@ def distances_over(pairs: DataFrame, source) -> DataFrame:
     return hop_distances(pairs.select("src", "dst"), seeds).distances
 
 
-def _may_change(changed: DataFrame, dist: DataFrame, source) -> bool:
-    """Can flipping these pairs change a distance from ``source``?
+def update_distances(after: DataFrame, changed: DataFrame, dist: DataFrame, source) -> DataFrame:
+    """Distances from ``source`` after the pairs in ``changed`` flipped.
 
-    An added pair matters if it shortens a path; a removed pair matters if it
-    may lie on a shortest path; any change of the source's own pairs matters,
-    since it decides whether the source is still a user.
+    ``changed`` holds ``src, dst, now`` (``now`` true for an added pair);
+    ``dist`` the distances before, over the graph that is ``after`` without the
+    flips. A removed pair that may lie on a shortest path, or any change of the
+    source's own pairs (which decides whether the source is still a user),
+    needs a new search over ``after``. Otherwise distances can only shrink:
+    the heads of added pairs that shorten a path seed a search bounded by the
+    old distances, which settles only vertices that get closer, and those
+    replace their old rows. With no such pair the old distances stand.
     """
     d_src = dist.select(F.col("id").alias("src"), F.col("dist").alias("ds"))
     d_dst = dist.select(F.col("id").alias("dst"), F.col("dist").alias("dd"))
     scored = changed.join(d_src, "src", "left").join(d_dst, "dst", "left")
-    shortens = F.col("now") & F.col("ds").isNotNull() & (
-        F.col("dd").isNull() | (F.col("ds") + 1 < F.col("dd")))
     on_path = ~F.col("now") & F.col("ds").isNotNull() & (F.col("dd") == F.col("ds") + 1)
-    return not scored.where(shortens | on_path | (F.col("src") == F.lit(source))).isEmpty()
+    if not scored.where(on_path | (F.col("src") == F.lit(source))).isEmpty():
+        return distances_over(after, source)
+    shortens = (F.col("now") & F.col("ds").isNotNull() & (F.col("src") != F.col("dst"))
+                & (F.col("dd").isNull() | (F.col("ds") + 1 < F.col("dd"))))
+    seeds = (scored.where(shortens)
+             .select(F.col("dst").alias("id"), (F.col("ds") + 1).alias("dist")))
+    if seeds.isEmpty():
+        return dist
+    closer = hop_distances(after.select("src", "dst"), seeds, bound=dist).distances
+    return dist.join(closer.select("id"), "id", "left_anti").unionByName(closer)
 
 
 def start_reach_updates(spark: SparkSession, follows_path: str, events_path: str, state_dir: str,
@@ -213,10 +227,7 @@ def start_reach_updates(spark: SparkSession, follows_path: str, events_path: str
             prev_dist = spark.read.parquet(prev_dist_path)
             added = after.join(before, ["src", "dst"], "left_anti").withColumn("now", F.lit(True))
             removed = before.join(after, ["src", "dst"], "left_anti").withColumn("now", F.lit(False))
-            if _may_change(added.unionByName(removed), prev_dist, source):
-                dist = distances_over(after, source)
-            else:
-                dist = prev_dist
+            dist = update_distances(after, added.unionByName(removed), prev_dist, source)
         _write_once(dist, dist_out)
 
     writer = (read_event_stream(spark, events_path).writeStream.foreachBatch(update)

@@ -59,3 +59,30 @@ def test_hourly_stream_matches_batch(spark, tiny_dir, scratch_dir):
     # Windows still open when the feed ends are not final yet and are not emitted.
     assert got and got <= want
     assert len(want) - len(got) <= 3
+
+
+def test_update_distances_after_additions_and_removals(spark):
+    from hopscope.streaming.follow_events import distances_over, update_distances
+
+    # A made-up graph: a chain 1-2-3-4-5 with a side branch 2-6-7.
+    before = [(1, 2), (2, 3), (3, 4), (4, 5), (2, 6), (6, 7)]
+    cases = [
+        ([(1, 4)], []),            # a shortcut: 4 and 5 get closer
+        ([(7, 5), (9, 1)], []),    # no shortcut, and a pair into the source
+        ([(6, 5)], []),            # 5 gets closer through the branch
+        ([], [(6, 7)]),            # removal on a shortest path: 7 is cut off
+        ([], [(3, 2)]),            # removing a pair that was never there
+        ([(5, 8)], [(2, 6)]),      # mixed batch
+    ]
+    schema = "src bigint, dst bigint"
+    old_pairs = spark.createDataFrame(before, schema)
+    old = distances_over(old_pairs, 1)
+    for added, removed in cases:
+        after_rows = sorted(set(before + added) - set(removed))
+        after = spark.createDataFrame(after_rows, schema)
+        changed = spark.createDataFrame([(a, b, True) for a, b in added]
+                                        + [(a, b, False) for a, b in removed],
+                                        "src bigint, dst bigint, now boolean")
+        got = {r.id: r.dist for r in update_distances(after, changed, old, 1).collect()}
+        want = {r.id: r.dist for r in distances_over(after, 1).collect()}
+        assert got == want, (added, removed)
