@@ -85,9 +85,9 @@ class SearchResult:
 def _materialized(df: DataFrame, name: str, *extra) -> tuple[DataFrame, dict]:
     """Write ``df`` as a table in the checkpoint folder and read it back.
 
-    The written table cuts the lineage and survives the loss of any executor.
-    Its row count (and any ``extra`` aggregates) is gathered by an observation
-    inside the write job itself, so a round costs one job.
+    Used for a search's seeds: the written table cuts their lineage and
+    survives the loss of any executor, and their row count (with any ``extra``
+    aggregates) is gathered by an observation inside the write job itself.
     """
     spark = df.sparkSession
     path = scratch_path(spark, name)
