@@ -19,8 +19,10 @@ Scale notes
   per edge.
 * The visited table is bucketed exactly as a shuffle partitions the
   candidates, so the anti-join reads it in place: per round only the
-  candidates move, never the (growing) visited set. The join hashes each
-  bucket instead of sorting it, since a bucket gains a file every round.
+  candidates move, never the (growing) visited set. A search whose visited
+  set is bounded small (two vertices per edge, per search) gets fewer
+  buckets. The join hashes each bucket instead of sorting it, since a bucket
+  gains a file every round.
 * Each round is one append to the table, which cuts the lineage: a lost
   executor costs at most one round of recomputation, and plans stay the same
   size however many rounds run. The row count comes from an observation inside
@@ -43,6 +45,9 @@ from hopscope.session import checkpoint_dir, scratch_path
 
 log = logging.getLogger(__name__)
 
+# Visited rows per bucket of the visited table, about 64 MB of narrow rows.
+ROWS_PER_BUCKET = 4_000_000
+
 # Estimated bytes per frontier column when sizing a broadcast: 8 for numbers,
 # more for text ids, plus a per-row overhead.
 _NUMBER_BYTES = 8
@@ -150,12 +155,16 @@ class _VisitedTable:
     ever appended, one write per round.
     """
 
-    def __init__(self, spark, vkeys: list[str], name: str):
+    def __init__(self, spark, vkeys: list[str], name: str, max_rows: int):
         self.spark = spark
         self.vkeys = vkeys
         self.path = scratch_path(spark, name)
         self.name = "hopscope_" + self.path.rstrip("/").rsplit("/", 1)[1].replace("-", "_")
-        self.buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        # As many buckets as the shuffle has partitions once the table can grow
+        # large, so the anti-join reads it in place; fewer for a small search,
+        # where every round would otherwise write a file per bucket.
+        self.buckets = max(1, min(partitions, -(-max_rows // ROWS_PER_BUCKET)))
         self.created = False
 
     def append(self, df: DataFrame) -> int:
@@ -206,7 +215,11 @@ def _search(graph, seeds, keys, edge_keys, vkeys, carry, max_dist, limit_col,
     if broadcast_rows is None:
         broadcast_rows = frontier_broadcast_rows(spark, start.select(*row).schema)
 
-    visited = _VisitedTable(spark, vkeys, "search-visited")
+    # Every search visits at most every vertex: two per edge plus its seeds.
+    n_seeds = int(bounds["n"])
+    n_edges = graph.count()
+    max_rows = (n_seeds if keys else 1) * 2 * n_edges + n_seeds
+    visited = _VisitedTable(spark, vkeys, "search-visited", max_rows)
     n_frontier = visited.append(start.where(F.col("dist") == level).select(*row))
     sizes = [n_frontier]
     first_level = level
