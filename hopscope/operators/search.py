@@ -20,8 +20,8 @@ Scale notes
 * The visited table is bucketed exactly as a shuffle partitions the
   candidates, so the anti-join reads it in place: per round only the
   candidates move, never the (growing) visited set. A search whose visited
-  set is bounded small (two vertices per edge, per search) gets fewer
-  buckets. The join hashes each bucket instead of sorting it, since a bucket
+  set is bounded small (two vertices per edge, per search) gets only as
+  many buckets as the cluster has cores. The join hashes each bucket instead of sorting it, since a bucket
   gains a file every round.
 * Each round is one append to the table, which cuts the lineage: a lost
   executor costs at most one round of recomputation, and plans stay the same
@@ -155,16 +155,21 @@ class _VisitedTable:
     ever appended, one write per round.
     """
 
-    def __init__(self, spark, vkeys: list[str], name: str, max_rows: int):
+    def __init__(self, spark, vkeys: list[str], name: str, max_rows):
         self.spark = spark
         self.vkeys = vkeys
         self.path = scratch_path(spark, name)
         self.name = "hopscope_" + self.path.rstrip("/").rsplit("/", 1)[1].replace("-", "_")
         partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        cores = spark.sparkContext.defaultParallelism
         # As many buckets as the shuffle has partitions once the table can grow
-        # large, so the anti-join reads it in place; fewer for a small search,
-        # where every round would otherwise write a file per bucket.
-        self.buckets = max(1, min(partitions, -(-max_rows // ROWS_PER_BUCKET)))
+        # large, so the anti-join reads it in place; for a small search no more
+        # than the cluster has cores, since every round writes a file per bucket.
+        if partitions <= cores:
+            self.buckets = max(1, partitions)
+        else:
+            wanted = max(cores, -(-max_rows() // ROWS_PER_BUCKET))
+            self.buckets = min(partitions, wanted)
         self.created = False
 
     def append(self, df: DataFrame) -> int:
@@ -215,10 +220,12 @@ def _search(graph, seeds, keys, edge_keys, vkeys, carry, max_dist, limit_col,
     if broadcast_rows is None:
         broadcast_rows = frontier_broadcast_rows(spark, start.select(*row).schema)
 
-    # Every search visits at most every vertex: two per edge plus its seeds.
     n_seeds = int(bounds["n"])
-    n_edges = graph.count()
-    max_rows = (n_seeds if keys else 1) * 2 * n_edges + n_seeds
+
+    def max_rows() -> int:
+        # Every search visits at most every vertex: two per edge plus its seeds.
+        return (n_seeds if keys else 1) * 2 * graph.count() + n_seeds
+
     visited = _VisitedTable(spark, vkeys, "search-visited", max_rows)
     n_frontier = visited.append(start.where(F.col("dist") == level).select(*row))
     sizes = [n_frontier]
