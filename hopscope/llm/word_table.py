@@ -20,6 +20,7 @@ block: only words and answers are shuffled, never the texts' word numbers.
 
 from __future__ import annotations
 
+import pickle
 import re
 import zlib
 from collections.abc import Callable, Iterator
@@ -27,6 +28,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -34,6 +36,7 @@ from pyspark.sql import functions as F
 from hopscope.session import scratch_path
 
 BLOCK_BYTES = 16 << 20
+SLICE_WORDS = 500_000
 SPLIT_SCHEMA = "block long, bucket int, kind string, payload binary"
 
 # White space as tokenizers see it: Python's class less four control characters.
@@ -44,15 +47,54 @@ _IRREGULAR = r"[\s\pZ\x{85}]([\s\pZ\x{85}]|$)|\x1f"
 
 
 def pack(table: pa.Table) -> bytes:
-    """An Arrow table as compressed bytes."""
-    sink = pa.BufferOutputStream()
-    with pa.ipc.new_stream(sink, table.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as out:
-        out.write_table(table.combine_chunks())
-    return sink.getvalue().to_pybytes()
+    """Columns of integers, strings or lists of integers as compressed bytes.
+
+    Strings and lists become sizes and values, integers their byte planes,
+    which compress far better than Arrow's offsets and whole integers.
+    """
+    parts = []
+    for name in table.column_names:
+        values, sizes = column(table, name), None
+        valid = values.is_valid().to_numpy(zero_copy_only=False) if values.null_count else None
+        if pa.types.is_string(values.type):
+            sizes = pc.binary_length(values).to_numpy()
+            values = np.frombuffer("".join(values.to_pylist()).encode(), np.uint8)
+        elif pa.types.is_list(values.type):
+            sizes, values = pc.list_value_length(values).to_numpy(), values.flatten().to_numpy()
+        else:
+            values = values.fill_null(0).to_numpy()
+        parts.append((name, *(None if x is None else _planes(x) for x in (valid, sizes, values))))
+    return zstandard.ZstdCompressor(3).compress(pickle.dumps((table.schema.remove_metadata(), parts)))
+
+
+def _planes(values: np.ndarray) -> tuple[str, bytes]:
+    if values.dtype.kind in "iu" and len(values) and values.min() >= 0:
+        values = values.astype(np.min_scalar_type(values.max()))
+    values = np.ascontiguousarray(values)
+    return values.dtype.str, values.view(np.uint8).reshape(len(values), values.itemsize).T.tobytes()
+
+
+def _whole(planes: tuple[str, bytes]) -> np.ndarray:
+    kind = np.dtype(planes[0])
+    return np.ascontiguousarray(np.frombuffer(planes[1], np.uint8).reshape(kind.itemsize, -1).T).view(kind).ravel()
 
 
 def unpack(payload: bytes) -> pa.Table:
-    return pa.ipc.open_stream(payload).read_all().combine_chunks()
+    """The table that ``pack`` took."""
+    schema, parts = pickle.loads(zstandard.ZstdDecompressor().decompress(payload))
+    found = []
+    for kind, (_, valid, sizes, values) in zip(schema.types, parts):
+        values = _whole(values)
+        if sizes is not None:
+            offsets = pa.array(np.concatenate([[0], np.cumsum(_whole(sizes), dtype=np.int64)]), pa.int32())
+            if pa.types.is_string(kind):
+                values = pa.Array.from_buffers(kind, len(offsets) - 1, [
+                    None, offsets.buffers()[1], pa.py_buffer(values)])
+            else:
+                values = pa.ListArray.from_arrays(offsets, pa.array(values, kind.value_type))
+        found.append(pa.array(values, kind, mask=None if valid is None else ~_whole(valid))
+                     if sizes is None else values)
+    return pa.Table.from_arrays(found, schema=schema)
 
 
 def column(table: pa.Table, name: str) -> pa.Array:
@@ -130,15 +172,17 @@ def split_corpus(docs: DataFrame, cut: Callable[[pa.Array], pa.ListArray],
                 tally = codes[np.repeat(counted(ids.to_numpy(zero_copy_only=False)), per_doc)]
             counts = np.bincount(tally, minlength=len(words))
             hashed = np.array([zlib.crc32(w) for w in words.cast(pa.binary()).to_pylist()], np.int64) % buckets
+            # Words are numbered by bucket, so that answers, put together by bucket, are in order.
             order = np.argsort(hashed, kind="stable")
+            number_of = np.empty(len(order), np.int64)
+            number_of[order] = np.arange(len(order))
             ends = np.searchsorted(hashed[order], np.arange(buckets + 1))
-            rows = [(-1, "texts", pack(pa.table({"codes": codes}).replace_schema_metadata(
-                {"docs": pack(pa.table({"doc_id": ids, "n_words": per_doc})).hex()})))]
+            rows = [(-1, "texts", pickle.dumps((pack(pa.table({"doc_id": ids, "n_words": per_doc})),
+                                                pack(pa.table({"code": number_of[codes]})))))]
             for b in range(buckets):
                 at = order[ends[b]:ends[b + 1]]
                 if len(at):
-                    rows.append((b, "words", pack(pa.table({
-                        "at": at.astype(np.int32), "word": words.take(pa.array(at)), "n": counts[at]}))))
+                    rows.append((b, "words", pack(pa.table({"word": words.take(pa.array(at)), "n": counts[at]}))))
             yield pa.RecordBatch.from_arrays(
                 [pa.array([first + number] * len(rows), pa.int64()),
                  *(pa.array(c, t) for c, t in zip(zip(*rows), (pa.int32(), pa.string(), pa.binary())))],
@@ -165,35 +209,37 @@ def describe_words(split: DataFrame, describe: Callable[[pa.Array, np.ndarray],
         coded = every.dictionary_encode()
         where = coded.indices.to_numpy()
         counts = np.bincount(where, np.concatenate([p["n"].to_numpy() for p in parts]), len(coded.dictionary))
-        found, start, payloads = describe(coded.dictionary, counts.astype(np.int64)).combine_chunks(), 0, []
-        for part in parts:
-            own = found.take(pa.array(where[start:start + len(part)]))
-            payloads.append(pack(own.append_column("at", part["at"])))
-            start += len(part)
-        return pa.table({"block": group["block"], "answers": pa.array(payloads, pa.binary())})
+        found = describe(coded.dictionary, counts.astype(np.int64)).combine_chunks()
+        ends = np.cumsum([len(p) for p in parts])
+        payloads = [pack(found.take(pa.array(where[end - len(p):end]))) for p, end in zip(parts, ends)]
+        return pa.table({"block": group["block"], "bucket": group["bucket"],
+                         "answers": pa.array(payloads, pa.binary())})
 
     return (split.where("kind = 'words'").select("bucket", "block", "payload")
-            .groupBy("bucket").applyInArrow(answer, "block long, answers binary"))
+            .groupBy("bucket").applyInArrow(answer, "block long, bucket int, answers binary"))
 
 
 def join_by_position(split: DataFrame, answers: DataFrame,
                      finish: Callable[[pa.Table, np.ndarray, pa.Table], pa.Table], schema: str) -> DataFrame:
     """Per block, put the words' answers back in text order and let ``finish`` make its rows.
 
-    ``finish`` gets the block's documents (``doc_id``, ``n_words``), the word
+    ``finish`` gets some of the block's documents (``doc_id``, ``n_words``), the word
     numbers of all of them in order, and the answers by word number.
     """
 
     def assemble(texts: pa.Table, found: pa.Table) -> pa.Table:
-        payload = unpack(texts["payload"][0].as_py())
-        docs = unpack(bytes.fromhex(payload.schema.metadata[b"docs"].decode()))
-        parts = [unpack(p) for p in found["answers"].to_pylist()]
-        answers = pa.concat_tables(parts).combine_chunks() if parts else None
-        if answers is not None:
-            order = np.empty(len(answers), np.int64)
-            order[answers["at"].to_numpy()] = np.arange(len(answers))
-            answers = answers.take(pa.array(order))
-        return finish(docs, payload["codes"].to_numpy(), answers)
+        docs, codes = (unpack(x) for x in pickle.loads(texts["payload"][0].as_py()))
+        codes = codes["code"].to_numpy()
+        parts = [unpack(p) for p in found.sort_by("bucket")["answers"].to_pylist()]
+        words = pa.concat_tables(parts).combine_chunks() if parts else None
+        del parts
+        ends, start, made = np.cumsum(docs["n_words"].to_numpy(), dtype=np.int64), 0, []
+        while start < len(docs):
+            before = ends[start - 1] if start else 0
+            stop = max(start + 1, int(np.searchsorted(ends, before + SLICE_WORDS, "right")))
+            made.append(finish(docs.slice(start, stop - start), codes[before:ends[stop - 1]], words))
+            start = stop
+        return pa.concat_tables(made)
 
     texts = split.where("kind = 'texts'").select("block", "payload")
     return texts.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(assemble, schema)
@@ -201,6 +247,6 @@ def join_by_position(split: DataFrame, answers: DataFrame,
 
 def sums_by_document(docs: pa.Table, values: np.ndarray) -> np.ndarray:
     """Sum word values (in text order) for each document."""
-    ends = np.cumsum(docs["n_words"].to_numpy())
+    ends = np.cumsum(docs["n_words"].to_numpy(), dtype=np.int64)
     total = np.concatenate([[0], np.cumsum(values)])
     return total[ends] - total[ends - docs["n_words"].to_numpy()]
