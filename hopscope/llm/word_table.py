@@ -147,6 +147,21 @@ def text_blocks(batches: Iterator[pa.RecordBatch], most_bytes: int) -> Iterator[
         yield pa.Table.from_batches(held).combine_chunks().to_batches()[0]
 
 
+def number_words(texts: pa.Array, cut: Callable[[pa.Array], pa.ListArray]):
+    """Words per text, the number of every word in order, and the words by number.
+
+    Texts are cut a few at a time: only numbers are kept for all of them.
+    """
+    per_doc, coded = [], []
+    for start in range(0, len(texts), 256):
+        lists = cut(texts.slice(start, 256))
+        per_doc.append(pc.list_value_length(lists).to_numpy(zero_copy_only=False))
+        coded.append(lists.flatten().dictionary_encode())
+    one = pa.chunked_array(coded).unify_dictionaries()
+    return (np.concatenate(per_doc), np.concatenate([c.indices.to_numpy() for c in one.chunks]),
+            one.chunk(0).dictionary)
+
+
 def split_corpus(docs: DataFrame, cut: Callable[[pa.Array], pa.ListArray],
                  counted: Callable[[np.ndarray], np.ndarray] | None = None,
                  block_bytes: int = BLOCK_BYTES) -> DataFrame:
@@ -162,10 +177,7 @@ def split_corpus(docs: DataFrame, cut: Callable[[pa.Array], pa.ListArray],
     def split(batches):
         first = TaskContext.get().partitionId() << 32
         for number, batch in enumerate(text_blocks(batches, block_bytes)):
-            lists = cut(batch.column("text"))
-            coded = lists.flatten().dictionary_encode()
-            codes, words = coded.indices.to_numpy(), coded.dictionary
-            per_doc = pc.list_value_length(lists).to_numpy(zero_copy_only=False)
+            per_doc, codes, words = number_words(batch.column("text"), cut)
             ids = batch.column("doc_id")
             tally = codes
             if counted is not None:
@@ -187,6 +199,8 @@ def split_corpus(docs: DataFrame, cut: Callable[[pa.Array], pa.ListArray],
                 [pa.array([first + number] * len(rows), pa.int64()),
                  *(pa.array(c, t) for c, t in zip(zip(*rows), (pa.int32(), pa.string(), pa.binary())))],
                 ["block", "bucket", "kind", "payload"])
+            del codes, words, tally, order, number_of, rows
+            pa.default_memory_pool().release_unused()
 
     path = scratch_path(spark, "words")
     name = "words_" + path.rsplit("-", 1)[1]
@@ -239,6 +253,7 @@ def join_by_position(split: DataFrame, answers: DataFrame,
             stop = max(start + 1, int(np.searchsorted(ends, before + SLICE_WORDS, "right")))
             made.append(finish(docs.slice(start, stop - start), codes[before:ends[stop - 1]], words))
             start = stop
+        pa.default_memory_pool().release_unused()
         return pa.concat_tables(made)
 
     texts = split.where("kind = 'texts'").select("block", "payload")
