@@ -12,6 +12,7 @@ a special token's name inside a text becomes that token, as in the library.
 from __future__ import annotations
 
 import os
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +31,7 @@ def tokenizer_text(path: str) -> str:
         return file.read()
 
 
+@lru_cache(maxsize=4)
 def load_tokenizer(content: str) -> Tokenizer:
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
     tokenizer = Tokenizer.from_str(content)
