@@ -210,6 +210,24 @@ def split_corpus(docs: DataFrame, cut: Callable[[pa.Array], pa.ListArray],
     return spark.table(name)
 
 
+def vocabulary(split: DataFrame) -> DataFrame:
+    """The tallied words, packed by bucket (``word``, ``n``), with their number and the sum of their tallies.
+
+    Words that were only seen in documents left out of the tally are missing.
+    """
+
+    def gather(group: pa.Table) -> pa.Table:
+        parts = pa.concat_tables([unpack(p) for p in group["payload"].to_pylist()])
+        parts = parts.filter((pc.field("n") > 0) & (pc.field("word") != "")).combine_chunks()
+        words = parts.group_by("word").aggregate([("n", "sum")]).rename_columns({"n_sum": "n"})
+        return pa.table({"bucket": group["bucket"][:1], "n_words": pa.array([len(words)], pa.int64()),
+                         "n_tokens": pa.array([pc.sum(words["n"]).as_py() or 0], pa.int64()),
+                         "payload": pa.array([pack(words.select(["word", "n"]))], pa.binary())})
+
+    return (split.where("kind = 'words'").select("bucket", "payload").groupBy("bucket")
+            .applyInArrow(gather, "bucket int, n_words long, n_tokens long, payload binary"))
+
+
 def describe_words(split: DataFrame, describe: Callable[[pa.Array, np.ndarray], pa.Table]) -> DataFrame:
     """Describe each distinct word once; one row per block and bucket with the block's answers.
 
