@@ -35,8 +35,8 @@ _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 _LINE = "doc_id long, line int"
 
 
-def line_runs(lines: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct runs of all lines: line and hash, sorted by both."""
+def line_runs(lines: pa.Array, counts: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """Runs of all lines: line and hash. With ``counts``, each line's distinct runs, rarest first."""
     per_line, codes, words = number_words(lines, plain_words)
     line = np.repeat(np.arange(len(lines)), per_line)
     hashed = np.array([xxhash.xxh64_intdigest(w) for w in words.cast(pa.binary()).to_pylist()], np.uint64)
@@ -49,7 +49,9 @@ def line_runs(lines: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         runs = (runs ^ runs >> np.uint64(29)) * _FACTOR + word[k:k + n]
     whole = line[:n] == line[len(line) - n:] if n else np.zeros(0, bool)
     line, runs = line[:n][whole], runs[whole]
-    order = np.lexsort((runs, line))
+    if counts is None:
+        return line, runs
+    order = np.lexsort((runs, counts[(runs % np.uint64(_COUNTERS)).astype(np.int64)], line))
     line, runs = line[order], runs[order]
     first = np.ones(len(line), bool)
     first[1:] = (line[1:] != line[:-1]) | (runs[1:] != runs[:-1])
@@ -100,12 +102,12 @@ def _meetings(texts: DataFrame, counts: np.ndarray) -> DataFrame:
     def prefixes(batches):
         for batch in text_blocks(batches, _BLOCK_BYTES):
             lines, doc, number = _lines(batch)
-            line, runs = line_runs(lines)
+            line, runs = line_runs(lines, shared.value)
             size = np.bincount(line, minlength=len(lines))
             digest = np.zeros(len(lines), np.uint64)
             np.add.at(digest, line, (runs ^ runs >> np.uint64(31)) * _FACTOR)
-            order = np.lexsort((runs, shared.value[(runs % np.uint64(_COUNTERS)).astype(np.int64)], line))
-            runs = runs[order]
+            sign = np.zeros(len(lines), np.uint32)
+            np.bitwise_xor.at(sign, line, np.uint32(1) << (runs >> np.uint64(59)).astype(np.uint32))
             place = np.arange(len(line)) - np.searchsorted(line, line)
             early = place < size[line] - np.ceil(SIMILARITY * size[line] - 1e-9) + 1
             runs, line, place = runs[early], line[early], place[early]
@@ -118,16 +120,17 @@ def _meetings(texts: DataFrame, counts: np.ndarray) -> DataFrame:
                 if len(at):
                     own = line[at]
                     parts.append((b, pack(pa.table({"run": runs[at], "doc_id": doc[own], "line": number[own],
-                                                    "size": size[own], "place": place[at], "digest": digest[own]}))))
+                                                    "size": size[own], "place": place[at], "sign": sign[own],
+                                                    "digest": digest[own]}))))
             yield pa.RecordBatch.from_arrays([pa.array([b for b, _ in parts], pa.int32()),
                                               pa.array([p for _, p in parts], pa.binary())], ["bucket", "lines"])
 
-    member = pa.struct([("doc_id", pa.int64()), ("line", pa.int32()), ("size", pa.int32()), ("place", pa.int32())])
+    member = pa.struct([("doc_id", pa.int64()), ("line", pa.int32()), ("size", pa.int32()), ("place", pa.int32()), ("sign", pa.int64())])
     schema = pa.schema([("members", pa.list_(member)), ("copies", pa.list_(member))])
 
     def meet(group: pa.Table) -> pa.Table:
         rows = pa.concat_tables([unpack(p) for p in group["lines"].to_pylist()])
-        run, doc, line, size, place, digest = (rows[c].to_numpy() for c in rows.column_names)
+        run, doc, line, size, place, sign, digest = (rows[c].to_numpy() for c in rows.column_names)
         order = np.lexsort((line, doc, digest, run))
         same = np.zeros(len(order), bool)
         same[1:] = (run[order][1:] == run[order][:-1]) & (digest[order][1:] == digest[order][:-1])
@@ -142,13 +145,13 @@ def _meetings(texts: DataFrame, counts: np.ndarray) -> DataFrame:
             else:
                 chosen = chosen[np.repeat(sizes > 1, sizes)]
                 sizes = sizes[sizes > 1]
-            values = pa.StructArray.from_arrays([pa.array(x[chosen], t.type) for x, t in zip((doc, line, size, place), member)],
+            values = pa.StructArray.from_arrays([pa.array(x[chosen], t.type) for x, t in zip((doc, line, size, place, sign), member)],
                                                 fields=list(member))
             columns.append(pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(sizes)]), pa.int32()), values))
         most = max(map(len, columns))
         return pa.Table.from_arrays([pa.concat_arrays([c, pa.nulls(most - len(c), c.type)]) for c in columns], schema=schema)
 
-    kind = "array<struct<doc_id: long, line: int, size: int, place: int>>"
+    kind = "array<struct<doc_id: long, line: int, size: int, place: int, sign: long>>"
     path = scratch_path(spark, "meetings")
     (texts.mapInArrow(prefixes, "bucket int, lines binary").groupBy("bucket")
      .applyInArrow(meet, f"members {kind}, copies {kind}").write.parquet(path))
@@ -165,7 +168,7 @@ def _sets(texts: DataFrame, lines: DataFrame) -> DataFrame:
             sizes = np.bincount(np.searchsorted(np.flatnonzero(number == 0), np.arange(len(doc)), "right") - 1)
             at = np.concatenate([np.sort(w) + s for w, s in zip(
                 (np.asarray(x) for x in batch["wanted"].to_pylist()), np.cumsum(sizes) - sizes)])
-            line, runs = line_runs(lines.take(pa.array(at)))
+            line, runs = line_runs(lines.take(pa.array(at)), np.zeros(_COUNTERS, np.int8))
             ends = np.concatenate([[0], np.cumsum(np.bincount(line, minlength=len(at)))])
             yield pa.RecordBatch.from_arrays(
                 [pa.array(doc[at], pa.int64()), pa.array(number[at], pa.int32()),
@@ -177,14 +180,24 @@ def _sets(texts: DataFrame, lines: DataFrame) -> DataFrame:
     return texts.sparkSession.read.parquet(path)
 
 
+def _may_match(a: str, b: str) -> str:
+    """Whether sizes, places of the common run and signs leave room for a match.
+
+    A sign has a bit for each class of runs that holds an odd number of the
+    line's; signs cannot differ in more bits than the sets do in runs.
+    """
+    share = SIMILARITY / (1 + SIMILARITY)
+    return f"""(least({a}.size, {b}.size) >= {SIMILARITY} * greatest({a}.size, {b}.size) - 1e-9
+        AND least({a}.size - {a}.place, {b}.size - {b}.place) + least({a}.place, {b}.place)
+            >= {share} * ({a}.size + {b}.size) - 1e-9
+        AND bit_count({a}.sign ^ {b}.sign) <= {1 - 2 * share} * ({a}.size + {b}.size) + 1e-9)"""
+
+
 def _matched(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """Later lines of the pairs (structs ``a``, earlier, and ``b``) that match in full."""
-    most = F.expr("least(a.size - a.place, b.size - b.place)")  # shared runs are at or after the common one
     share = SIMILARITY / (1 + SIMILARITY)
-    possible = (F.expr(f"least(a.size, b.size) >= {SIMILARITY} * greatest(a.size, b.size) - 1e-9")
-                & (most + F.expr("least(a.place, b.place)") >= share * F.expr("a.size + b.size") - 1e-9))
-    ends = pairs.where(possible).select("a.doc_id", "a.line", F.col("b.doc_id").alias("doc_b"),
-                                        F.col("b.line").alias("line_b")).distinct()
+    ends = pairs.select("a.doc_id", "a.line", F.col("b.doc_id").alias("doc_b"),
+                        F.col("b.line").alias("line_b")).distinct()
     other = sets.select(F.col("doc_id").alias("doc_b"), F.col("line").alias("line_b"), F.col("runs").alias("runs_b"))
     both = F.size(F.array_intersect("runs", "runs_b"))
     path = scratch_path(sets.sparkSession, "matched")
@@ -201,12 +214,13 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     copies = met.select(F.explode("copies").alias("m")).select("m.doc_id", "m.line").distinct()
     groups = met.where("members IS NOT NULL").select("members")
     sets = _sets(texts, groups.select(F.explode("members").alias("m")).select("m.doc_id", "m.line"))
-    first = _matched(groups.select(F.col("members")[0].alias("a"), F.explode(F.expr("slice(members, 2, size(members))"))
-                                   .alias("b")), sets)
+    first = _matched(groups.select(F.col("members")[0].alias("a"), F.explode(F.expr(
+        f"filter(slice(members, 2, size(members)), b -> {_may_match('members[0]', 'b')})")).alias("b")), sets)
     left = (groups.where("size(members) > 2").select("members", F.posexplode("members").alias("at", "b")).where("at > 1")
             .withColumns({"doc_id": F.col("b.doc_id"), "line": F.col("b.line")})
             .join(first.unionByName(copies), ["doc_id", "line"], "left_anti"))
-    rest = _matched(left.select("b", F.explode(F.expr("slice(members, 2, at - 1)")).alias("a")), sets)
+    rest = _matched(left.select("b", F.explode(F.expr(
+        f"filter(slice(members, 2, at - 1), a -> {_may_match('a', 'b')})")).alias("a")), sets)
     return copies.unionByName(first).unionByName(rest).distinct()
 
 
