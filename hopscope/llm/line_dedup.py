@@ -106,8 +106,8 @@ def _meetings(texts: DataFrame, counts: np.ndarray) -> DataFrame:
             size = np.bincount(line, minlength=len(lines))
             digest = np.zeros(len(lines), np.uint64)
             np.add.at(digest, line, (runs ^ runs >> np.uint64(31)) * _FACTOR)
-            sign = np.zeros(len(lines), np.uint32)
-            np.bitwise_xor.at(sign, line, np.uint32(1) << (runs >> np.uint64(59)).astype(np.uint32))
+            sign = np.zeros(len(lines), np.uint64)
+            np.bitwise_xor.at(sign, line, np.uint64(1) << (runs >> np.uint64(58)))
             place = np.arange(len(line)) - np.searchsorted(line, line)
             early = place < size[line] - np.ceil(SIMILARITY * size[line] - 1e-9) + 1
             runs, line, place = runs[early], line[early], place[early]
@@ -120,7 +120,7 @@ def _meetings(texts: DataFrame, counts: np.ndarray) -> DataFrame:
                 if len(at):
                     own = line[at]
                     parts.append((b, pack(pa.table({"run": runs[at], "doc_id": doc[own], "line": number[own],
-                                                    "size": size[own], "place": place[at], "sign": sign[own],
+                                                    "size": size[own], "place": place[at], "sign": sign[own].view(np.int64),
                                                     "digest": digest[own]}))))
             yield pa.RecordBatch.from_arrays([pa.array([b for b, _ in parts], pa.int32()),
                                               pa.array([p for _, p in parts], pa.binary())], ["bucket", "lines"])
