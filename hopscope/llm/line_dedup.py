@@ -7,8 +7,9 @@ there, at places and with sizes that still allow a match, are compared in full.
 A line goes if any earlier line (by ``doc_id``, then line number) matches it.
 
 Lines with equal sets are settled where they meet. The others are first held
-against the earliest line they meet and only those left over against the rest,
-so a passage with thousands of variants does not compare all with all.
+against the earliest line they meet and the one with most copies, and only those
+left over against the rest, so the variants of a frequent passage do not compare
+all with all.
 
 Defined cases: NULL texts have no lines; lines of fewer than ``RUN_WORDS`` words
 always stay; documents whose lines all go keep an empty text.
@@ -93,7 +94,8 @@ def run_counts(texts: DataFrame) -> np.ndarray:
 def _meetings(texts: DataFrame, counts: np.ndarray) -> DataFrame:
     """Where lines meet: per rare run, its lines with equal sets folded into the earliest.
 
-    ``members`` are in order of document and line; ``copies`` are lines whose set an earlier one has.
+    ``members`` are in order of document and line, and ``usual`` is the place of the
+    one with most copies; ``copies`` are lines whose set an earlier one has.
     """
     spark = texts.sparkSession
     buckets = 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -126,7 +128,7 @@ def _meetings(texts: DataFrame, counts: np.ndarray) -> DataFrame:
                                               pa.array([p for _, p in parts], pa.binary())], ["bucket", "lines"])
 
     member = pa.struct([("doc_id", pa.int64()), ("line", pa.int32()), ("size", pa.int32()), ("place", pa.int32()), ("sign", pa.int64())])
-    schema = pa.schema([("members", pa.list_(member)), ("copies", pa.list_(member))])
+    schema = pa.schema([("members", pa.list_(member)), ("usual", pa.int32()), ("copies", pa.list_(member))])
 
     def meet(group: pa.Table) -> pa.Table:
         rows = pa.concat_tables([unpack(p) for p in group["lines"].to_pylist()])
@@ -134,7 +136,10 @@ def _meetings(texts: DataFrame, counts: np.ndarray) -> DataFrame:
         order = np.lexsort((line, doc, digest, run))
         same = np.zeros(len(order), bool)
         same[1:] = (run[order][1:] == run[order][:-1]) & (digest[order][1:] == digest[order][:-1])
-        columns = []
+        copies = np.zeros(len(order), np.int64)
+        starts = np.flatnonzero(~same)
+        copies[order[starts]] = np.diff(np.append(starts, len(order)))
+        columns, usual = [], []
         for chosen in (order[~same], order[same]):
             chosen = chosen[np.lexsort((line[chosen], doc[chosen], run[chosen]))]
             starts = np.flatnonzero(np.diff(run[chosen], prepend=run[chosen][:1] + np.uint64(1)) != 0)
@@ -145,16 +150,19 @@ def _meetings(texts: DataFrame, counts: np.ndarray) -> DataFrame:
             else:
                 chosen = chosen[np.repeat(sizes > 1, sizes)]
                 sizes = sizes[sizes > 1]
+                ends = np.cumsum(sizes)
+                usual = [int(np.argmax(copies[chosen[e - n:e]])) for e, n in zip(ends, sizes)]
             values = pa.StructArray.from_arrays([pa.array(x[chosen], t.type) for x, t in zip((doc, line, size, place, sign), member)],
                                                 fields=list(member))
             columns.append(pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(sizes)]), pa.int32()), values))
         most = max(map(len, columns))
+        columns.insert(1, pa.array(usual, pa.int32()))
         return pa.Table.from_arrays([pa.concat_arrays([c, pa.nulls(most - len(c), c.type)]) for c in columns], schema=schema)
 
     kind = "array<struct<doc_id: long, line: int, size: int, place: int, sign: long>>"
     path = scratch_path(spark, "meetings")
     (texts.mapInArrow(prefixes, "bucket int, lines binary").groupBy("bucket")
-     .applyInArrow(meet, f"members {kind}, copies {kind}").write.parquet(path))
+     .applyInArrow(meet, f"members {kind}, usual int, copies {kind}").write.parquet(path))
     return spark.read.parquet(path)
 
 
@@ -212,10 +220,11 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     texts = docs.select("doc_id", "text").where("text IS NOT NULL")
     met = _meetings(texts, run_counts(texts))
     copies = met.select(F.explode("copies").alias("m")).select("m.doc_id", "m.line").distinct()
-    groups = met.where("members IS NOT NULL").select("members")
+    groups = met.where("members IS NOT NULL").select("members", "usual")
     sets = _sets(texts, groups.select(F.explode("members").alias("m")).select("m.doc_id", "m.line"))
-    first = _matched(groups.select(F.col("members")[0].alias("a"), F.explode(F.expr(
-        f"filter(slice(members, 2, size(members)), b -> {_may_match('members[0]', 'b')})")).alias("b")), sets)
+    pivot = lambda at: groups.where(f"{at} + 1 < size(members)").select(F.expr(f"members[{at}]").alias("a"), F.explode(
+        F.expr(f"filter(slice(members, {at} + 2, size(members)), b -> {_may_match(f'members[{at}]', 'b')})")).alias("b"))
+    first = _matched(pivot("0").unionByName(pivot("usual")), sets)
     left = (groups.where("size(members) > 2").select("members", F.posexplode("members").alias("at", "b")).where("at > 1")
             .withColumns({"doc_id": F.col("b.doc_id"), "line": F.col("b.line")})
             .join(first.unionByName(copies), ["doc_id", "line"], "left_anti"))
