@@ -71,8 +71,8 @@ def prepare_seeded_state(spark: SparkSession, data_dir: str, source: str = "1")
 
 
 def run_prepare(lines: DataFrame, source: str, out_path: str,
-                quarantine_path: str | None = None) -> DataFrame:
-    """Write seeded state text ``ID<TAB>DIST|COLOR|F1,F2`` to a new folder.
+                quarantine_path: str | None = None, single_file: bool = False) -> DataFrame:
+    """Write seeded state text ``ID<TAB>DIST|COLOR|F1,F2`` to a new folder, in one file or several.
 
     Lines with fewer than two tokens go to ``quarantine_path`` with their path
     and line number. Returns the state that was written.
@@ -80,7 +80,7 @@ def run_prepare(lines: DataFrame, source: str, out_path: str,
     state = seeded_state(et.whitespace_edges(lines), source)
     if quarantine_path:
         et.whitespace_malformed(lines).write.mode("errorifexists").parquet(quarantine_path)
-    write_state(state, out_path, infinity=INFINITY_32)
+    write_state(state, out_path, infinity=INFINITY_32, single_file=single_file)
     return state
 
 

@@ -55,14 +55,6 @@ def clean_events(events: DataFrame) -> DataFrame:
             .distinct())
 
 
-def invalid_events(events: DataFrame) -> DataFrame:
-    """Events that cannot be applied, with the raw action: the quarantine."""
-    return (with_validity(events.withColumn("raw_action", F.col("action")))
-            .where(~F.col("valid"))
-            .select("event_id", "src", "dst", F.col("raw_action").alias("action"), "event_time",
-                    "ingested_at", "client"))
-
-
 def _events(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean_events(read_table(spark, data_dir, "follow_events"))
 

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from hopscope.functions.colors import BLACK, GRAY, WHITE, color_rank, rank_color
 from hopscope.operators import state as st
 from hopscope.operators.search import hop_distances
+from hopscope.sources.sinks import file_system, write_whole
 from hopscope.sources.state_text import (encode_state, malformed_state_lines, parse_state_lines,
                                          state_line, write_state)
 from hopscope.sources.tables import read_table
@@ -130,12 +131,14 @@ def checkpoint_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 def latest_round(parsed: DataFrame) -> DataFrame:
     """Rows of each search's latest saved round only (the state to resume from).
 
+    Rows whose folder names no round count as the state of a search that has no others.
+
     The latest round is found by a per-search aggregate joined back, not by a
     window, so a large search is never gathered into one task.
     """
     last = parsed.groupBy("search_id").agg(F.max("round").alias("_last"))
     return (parsed.join(last, "search_id")
-            .where(F.col("round") == F.col("_last")).drop("_last"))
+            .where(F.col("round").eqNullSafe(F.col("_last"))).drop("_last"))
 
 
 def vertex_state(parsed: DataFrame) -> DataFrame:
@@ -234,20 +237,9 @@ def restart_stopped_search(spark: SparkSession, data_dir: str) -> DataFrame:
 # Round-by-round jobs that write every round.
 
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    fs, hpath = _fs(spark, path)
-    return fs.exists(hpath)
-
-
 def _rename(spark: SparkSession, src: str, dst: str) -> None:
-    fs, hsrc = _fs(spark, src)
-    _, hdst = _fs(spark, dst)
+    fs, hsrc = file_system(spark, src)
+    _, hdst = file_system(spark, dst)
     fs.mkdirs(hdst.getParent())
     if not fs.rename(hsrc, hdst):
         raise RuntimeError(f"could not move {src} to {dst}")
@@ -348,13 +340,14 @@ def states_by_round(parsed: DataFrame) -> DataFrame:
 def resume_state(spark: SparkSession, lines: DataFrame, out_dir: str) -> tuple[DataFrame, DataFrame]:
     """``(to_run, finished)``: the state each search resumes from, and searches already done.
 
-    A search resumes from its latest written round, else from its saved one.
+    A search resumes from its latest written round, else from its saved one,
+    which counts as round 0 if its folder names none.
     It is finished when its latest written round equals the round before it
     (same row count and digest), so a rerun of a completed job writes nothing.
     Round folders are complete by construction (see :func:`_write_round`), and
     files under ``_``-prefixed folders are never read.
     """
-    saved = latest_round(parse_state_lines(lines))
+    saved = latest_round(parse_state_lines(lines)).withColumn("round", F.coalesce("round", F.lit(0)))
     if not _has_rounds(spark, out_dir):
         return vertex_state(saved), vertex_state(saved).limit(0)
     written = parse_state_lines(read_round_folders(spark, out_dir))
@@ -373,7 +366,7 @@ def resume_state(spark: SparkSession, lines: DataFrame, out_dir: str) -> tuple[D
 
 
 def _has_rounds(spark: SparkSession, out_dir: str) -> bool:
-    fs, _ = _fs(spark, out_dir)
+    fs, _ = file_system(spark, out_dir)
     jvm = spark.sparkContext._jvm
     pattern = jvm.org.apache.hadoop.fs.Path(f"{out_dir.rstrip('/')}/run-*/output-bfs-*")
     found = fs.globStatus(pattern)
@@ -381,19 +374,23 @@ def _has_rounds(spark: SparkSession, out_dir: str) -> bool:
 
 
 def run_fixpoint_job(spark: SparkSession, lines: DataFrame, out_dir: str,
-                     final_dir: str | None = None) -> DataFrame:
+                     final_dir: str | None = None, quarantine_dir: str | None = None) -> DataFrame:
     """Continue every saved search to its fixed point, writing each round's folder.
 
     A rerun after a stop resumes each search from its latest written round, so
     no round is repeated or lost, and a finished search is left alone. With
     ``final_dir`` the final state of every search is also written there, one
-    sorted file per search (``search_id=S``). Returns the final state.
+    sorted file per search (``search_id=S``), and with ``quarantine_dir`` the
+    lines that cannot be read; a rerun leaves either folder as it is once
+    complete. Returns the final state.
     """
+    if quarantine_dir:
+        write_whole(spark, quarantine_dir, lambda attempt: malformed_state_lines(lines).write.parquet(attempt))
     to_run, finished = resume_state(spark, lines, out_dir)
     final = finished if to_run.isEmpty() else run_rounds(to_run, out_dir).unionByName(
         finished.select(*to_run.columns))
     if final_dir:
-        write_state(final, final_dir, by="search_id")
+        write_whole(spark, final_dir, lambda attempt: write_state(final, attempt, by="search_id"))
     return final
 
 

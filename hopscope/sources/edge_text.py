@@ -17,10 +17,13 @@ Dialects:
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hopscope.functions.ids import ascii_decimal_id, unicode_decimal_id
+from hopscope.sources.sinks import file_system, write_whole
 
 DIALECTS = ("tab", "whitespace", "four_spaces")
 
@@ -146,19 +149,6 @@ def read_edge_files(spark: SparkSession, path: str, dialect: str = "tab",
         F.col("src").cast(edges.schema["src"].dataType), F.col("dst").cast(edges.schema["dst"].dataType)))
 
 
-def typed_edges(lines: DataFrame) -> DataFrame:
-    """Tab-dialect edges whose ids are plain ASCII decimals, as BIGINT.
-
-    Columns ``path, line_no, src, dst, loaded``: ``loaded`` is false for a line
-    that is a tab edge but has an id that is not 1 to 18 ASCII digits.
-    """
-    edges = tab_edges(lines)
-    src = ascii_decimal_id(F.col("src"))
-    dst = ascii_decimal_id(F.col("dst"))
-    ok = src.isNotNull() & (F.col("dst").isNull() | dst.isNotNull())
-    return edges.select("path", "line_no", src.alias("src"), dst.alias("dst"), ok.alias("loaded"))
-
-
 def edge_file_outcomes(lines: DataFrame) -> DataFrame:
     """Every line with its outcome: ``loaded`` rows carry typed ids, ``rejected`` the text.
 
@@ -184,31 +174,25 @@ def load_typed_edges(lines: DataFrame) -> DataFrame:
             .select("path", "line_no", "src", "dst"))
 
 
-def rejected_edge_lines(lines: DataFrame) -> DataFrame:
-    """Lines not loaded as typed edges, with their text."""
-    return (edge_file_outcomes(lines).where(F.col("outcome") == "rejected")
-            .select("path", "line_no", "line"))
-
-
 def append_edge_files(lines: DataFrame, table_path: str) -> int:
     """Append the files of ``lines`` not yet in the table at ``table_path``.
 
-    The table is Parquet partitioned by ``outcome`` (``loaded`` follows-shaped
-    rows and ``rejected`` quarantined lines). All new files go in one append
-    job, which commits atomically, so a rerun or a restart after a failure
-    loads no file twice and loses none. Returns the number of files appended.
+    The table is Parquet partitioned by ``load`` and ``outcome`` (``loaded``
+    follows-shaped rows and ``rejected`` quarantined lines). A load's new files
+    are written aside and moved into the table as one folder, so after a stop
+    none of them is in the table and a rerun loads them whole, none twice.
+    Returns the number of files appended.
     """
     spark = lines.sparkSession
-    try:
+    done = None
+    fs, loads = file_system(spark, f"{table_path.rstrip('/')}/load=*")
+    if fs.globStatus(loads):
         done = spark.read.parquet(table_path).select("path").distinct()
-    except Exception as exc:
-        if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
-            raise
-        done = None
     todo = lines if done is None else lines.join(done, "path", "left_anti")
     new_files = todo.select("path").distinct().count()
     if new_files:
-        edge_file_outcomes(todo).write.mode("append").partitionBy("outcome").parquet(table_path)
+        write_whole(spark, f"{table_path.rstrip('/')}/load={uuid.uuid4().hex}",
+                    lambda attempt: edge_file_outcomes(todo).write.partitionBy("outcome").parquet(attempt))
     return new_files
 
 

@@ -79,15 +79,15 @@ def malformed_state_lines(lines: DataFrame) -> DataFrame:
 
 
 def state_line(id_col="id", dist_col="dist", color_col="color", followers_col="followers",
-               infinity: int = INFINITY_32):
+               infinity: int = INFINITY_32, check: bool = False):
     """Text line of a state row, with sorted followers and ``infinity`` for NULL.
 
-    Fails the job on an id containing TAB, comma or ``|``, which would corrupt
-    the layout.
+    With ``check``, fails the job on an id containing TAB, comma or ``|``, which
+    would corrupt the layout of a file; digests need no check.
     """
     ident = F.col(id_col).cast("string")
     bad = ident.rlike(r"[\t,|]")
-    checked = F.when(bad, F.raise_error(F.concat(F.lit("id cannot be written as state text: "),
+    checked = ident if not check else F.when(bad, F.raise_error(F.concat(F.lit("id cannot be written as state text: "),
                                                  ident))).otherwise(ident)
     dist = F.coalesce(F.col(dist_col).cast("string"), F.lit(str(infinity)))
     followers = F.array_join(F.sort_array(F.col(followers_col).cast("array<string>")), ",")
@@ -102,21 +102,24 @@ def encode_state(state: DataFrame, keys: list[str] | tuple = ("search_id", "path
 
 
 def write_state(state: DataFrame, path: str, *, by: str | None = None,
-                infinity: int = INFINITY_32) -> None:
+                infinity: int = INFINITY_32, single_file: bool = True) -> None:
     """Write state text to a new folder; one file, sorted by id in byte order.
 
+    Without ``single_file`` every task writes its own sorted file, which is the
+    way to write a large state.
+
     With ``by`` (for example ``search_id``) each value gets its own sub-folder
     holding one file: rows are hash-partitioned by that column and sorted within
     each partition, so separate searches are written in parallel.
     """
     lines = state.select(*([by] if by else []), F.col("id").cast("string").alias("_key"),
-                         state_line(infinity=infinity).alias("line"))
+                         state_line(infinity=infinity, check=True).alias("line"))
     if by:
         (lines.repartition(by).sortWithinPartitions(by, "_key")
          .select(by, F.col("line").alias("value"))
          .write.mode("errorifexists").partitionBy(by).text(path))
     else:
-        write_lines(lines, path, single_file=True, sort_by=["_key"])
+        write_lines(lines, path, single_file=single_file, sort_by=["_key"])
 
 
 def read_state_files(spark, path: str, drop_null_artifact: bool = True) -> DataFrame:

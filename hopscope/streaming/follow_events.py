@@ -25,12 +25,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from hopscope.operators.search import hop_distances
 from hopscope.plans.events import (ALLOWED_LATENESS_HOURS, FOLLOW, apply_events, clean_events,
-                                   latest_events, on_time, snapshot_pairs, with_validity)
+                                   on_time, snapshot_pairs, with_validity)
+from hopscope.sources.sinks import file_system, folder_exists, write_whole
 from hopscope.sources.tables import read_table
 
-# Copies of an event carry the same ingestion time; deduplication state for an
-# event id is kept this long past the newest ingestion time seen.
-DEDUP_HORIZON = "1 hour"
 # Event-time watermark delay of the hourly counts: longer than a window's
 # allowed lateness, so no on-time event is ever dropped as late.
 HOURLY_WATERMARK = f"{ALLOWED_LATENESS_HOURS + 1} hours"
@@ -45,58 +43,43 @@ def read_event_stream(spark: SparkSession, events_path: str, max_files: int | No
     return reader.parquet(events_path)
 
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
-
-
-def _folder_exists(spark: SparkSession, path: str) -> bool:
-    fs, hpath = _fs(spark, path)
-    return fs.exists(hpath)
-
-
 def _write_once(df: DataFrame, path: str) -> None:
-    """Write a batch's rows to ``path`` unless an earlier attempt completed it.
+    """Write a batch's rows to ``path`` unless an earlier attempt completed it."""
+    write_whole(df.sparkSession, path, lambda attempt: df.write.parquet(attempt))
 
-    Each attempt writes to its own hidden folder beside ``path`` and is then
-    renamed into place, so ``path`` appears complete or not at all; an
-    interrupted attempt leaves only its hidden folder behind.
-    """
-    import uuid
 
-    spark = df.sparkSession
-    if _folder_exists(spark, path):
-        return
-    parent, name = path.rstrip("/").rsplit("/", 1)
-    attempt = f"{parent}/_attempts/{name}-{uuid.uuid4().hex}"
-    df.write.mode("errorifexists").parquet(attempt)
-    fs, src = _fs(spark, attempt)
-    _, dst = _fs(spark, path)
-    if not fs.rename(src, dst) and not fs.exists(dst):
-        raise RuntimeError(f"could not move {attempt} to {path}")
+def _batches(spark: SparkSession, folder: str) -> list[int]:
+    """Numbers of the batches written under ``folder``."""
+    fs, base = file_system(spark, folder)
+    if not fs.exists(base):
+        return []
+    names = [st.getPath().getName() for st in fs.listStatus(base)]
+    return sorted(int(name.split("=")[1]) for name in names if name.startswith("batch="))
 
 
 def start_ingest(spark: SparkSession, events_path: str, table_path: str, quarantine_path: str,
                  checkpoint_location: str, available_now: bool = True) -> StreamingQuery:
     """Stream events into a clean deduplicated table and a quarantine table.
 
-    Copies of an event share its id and ingestion time, so deduplicating within
-    an ingestion-time watermark keeps each event once with bounded state.
+    Copies of an event share its id and ingestion time, so a batch drops the
+    events that earlier batches hold, reading only rows ingested in the span of
+    its own. Nothing is dropped for arriving late, however late its file is.
     """
-    events = (read_event_stream(spark, events_path)
-              .withColumn("_arrival", F.col("ingested_at").cast("timestamp"))
-              .withWatermark("_arrival", DEDUP_HORIZON)
-              .dropDuplicatesWithinWatermark(["event_id"]))
+    events = read_event_stream(spark, events_path)
+    columns = ["event_id", "src", "dst", "action", "event_time", "ingested_at", "client"]
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        marked = with_validity(batch.withColumn("raw_action", F.col("action")))
-        _write_once(marked.where(F.col("valid"))
-                    .select("event_id", "src", "dst", "action", "event_time", "ingested_at", "client"),
-                    f"{table_path}/batch={batch_id}")
-        _write_once(marked.where(~F.col("valid"))
-                    .select("event_id", "src", "dst", F.col("raw_action").alias("action"),
-                            "event_time", "ingested_at", "client"),
+        fresh = batch.dropDuplicates(["event_id"])
+        span = batch.agg(F.min("ingested_at").alias("first"), F.max("ingested_at").alias("last")).first()
+        for folder in (table_path, quarantine_path):
+            earlier = [f"{folder}/batch={b}" for b in _batches(spark, folder) if b < batch_id]
+            if earlier and span.first is not None:
+                seen = (spark.read.schema(batch.select(*columns).schema).parquet(*earlier)
+                        .where(F.col("ingested_at").between(F.lit(span.first), F.lit(span.last))))
+                fresh = fresh.join(seen.select("event_id"), "event_id", "left_anti")
+        marked = with_validity(fresh.withColumn("raw_action", F.col("action")))
+        _write_once(marked.where(F.col("valid")).select(*columns), f"{table_path}/batch={batch_id}")
+        _write_once(marked.where(~F.col("valid")).withColumn("action", F.col("raw_action")).select(*columns),
                     f"{quarantine_path}/batch={batch_id}")
 
     writer = events.writeStream.foreachBatch(write_batch).option("checkpointLocation",
@@ -183,16 +166,6 @@ def start_reach_updates(spark: SparkSession, follows_path: str, events_path: str
     snapshot = snapshot_pairs(spark.read.parquet(follows_path)).select(
         "src", "dst", F.lit(True).alias("in_snapshot"))
 
-    def latest_done(kind: str) -> str | None:
-        jvm = spark.sparkContext._jvm
-        base = jvm.org.apache.hadoop.fs.Path(f"{state_dir}/{kind}")
-        fs = base.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-        if not fs.exists(base):
-            return None
-        done = [int(st.getPath().getName().split("=")[1]) for st in fs.listStatus(base)
-                if st.getPath().getName().startswith("batch=")]
-        return f"{state_dir}/{kind}/batch={max(done)}" if done else None
-
     def present(pairs_state: DataFrame | None) -> DataFrame:
         snap = snapshot
         if pairs_state is None:
@@ -205,26 +178,27 @@ def start_reach_updates(spark: SparkSession, follows_path: str, events_path: str
     def update(batch: DataFrame, batch_id: int) -> None:
         pairs_out = f"{state_dir}/pairs/batch={batch_id}"
         dist_out = f"{state_dir}/dist/batch={batch_id}"
-        if _folder_exists(spark, dist_out):
+        if folder_exists(spark, dist_out):
             return
-        prev_pairs_path, prev_dist_path = latest_done("pairs"), latest_done("dist")
-        prev_pairs = spark.read.parquet(prev_pairs_path) if prev_pairs_path else None
-        fresh = latest_events(clean_events(batch)).select(
-            "src", "dst", F.struct("event_time", "action").alias("last"))
+        # The last batch before this one with both folders: after a stop between
+        # the two writes below, this batch's own pairs are not the state before it.
+        done = [b for b in _batches(spark, f"{state_dir}/pairs")
+                if b < batch_id and b in _batches(spark, f"{state_dir}/dist")]
+        last = F.struct("event_time", "event_id", "action").alias("last")
+        prev_pairs = spark.read.parquet(f"{state_dir}/pairs/batch={done[-1]}") if done else None
+        fresh = clean_events(batch).select("src", "dst", last)
         if prev_pairs is not None:
-            old = prev_pairs.select("src", "dst", F.struct("event_time", "action").alias("last"))
-            fresh = old.unionByName(fresh)
+            fresh = prev_pairs.select("src", "dst", last).unionByName(fresh)
         pairs_state = (fresh.groupBy("src", "dst").agg(F.max("last").alias("last"))
-                       .select("src", "dst", F.col("last.event_time").alias("event_time"),
-                               F.col("last.action").alias("action")))
+                       .select("src", "dst", "last.event_time", "last.event_id", "last.action"))
         _write_once(pairs_state, pairs_out)
         pairs_state = spark.read.parquet(pairs_out)
         before = present(prev_pairs)
         after = present(pairs_state)
-        if prev_dist_path is None:
+        if not done:
             dist = distances_over(after, source)
         else:
-            prev_dist = spark.read.parquet(prev_dist_path)
+            prev_dist = spark.read.parquet(f"{state_dir}/dist/batch={done[-1]}")
             added = after.join(before, ["src", "dst"], "left_anti").withColumn("now", F.lit(True))
             removed = before.join(after, ["src", "dst"], "left_anti").withColumn("now", F.lit(False))
             dist = update_distances(after, added.unionByName(removed), prev_dist, source)
@@ -237,11 +211,7 @@ def start_reach_updates(spark: SparkSession, follows_path: str, events_path: str
 
 def latest_reach(spark: SparkSession, state_dir: str) -> DataFrame:
     """The distances written for the newest completed batch."""
-    jvm = spark.sparkContext._jvm
-    base = jvm.org.apache.hadoop.fs.Path(f"{state_dir}/dist")
-    fs = base.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    done = [int(st.getPath().getName().split("=")[1]) for st in fs.listStatus(base)
-            if st.getPath().getName().startswith("batch=")]
+    done = _batches(spark, f"{state_dir}/dist")
     return spark.read.parquet(f"{state_dir}/dist/batch={max(done)}")
 
 

@@ -133,3 +133,20 @@ def test_text_lines_are_numbered_across_splits(spark, scratch_dir):
     assert parts > 3
     got = {(os.path.basename(r.path), r.line_no): r.line for r in rows}
     assert got == want
+
+
+def test_stopped_load_is_completed_by_a_rerun(spark, scratch_dir, monkeypatch):
+    lines = spark.createDataFrame(LINES, "path string, line_no bigint, line string")
+    table = os.path.join(scratch_dir, "typed")
+    whole = et.edge_file_outcomes
+
+    def half(df):
+        whole(df.limit(1)).write.partitionBy("outcome").parquet(f"{table}/_attempts/half")
+        raise RuntimeError("stopped while writing")
+
+    monkeypatch.setattr(et, "edge_file_outcomes", half)
+    with pytest.raises(RuntimeError):
+        et.append_edge_files(lines, table)
+    monkeypatch.setattr(et, "edge_file_outcomes", whole)
+    assert et.append_edge_files(lines, table) == lines.select("path").distinct().count()
+    assert spark.read.parquet(table).count() == len(LINES)

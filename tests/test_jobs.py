@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from hopscope.plans import edge_files as ef
 from hopscope.plans import hops
 from hopscope.plans import requests as rq
-from hopscope.sources.state_text import parse_state_lines, write_state
+from hopscope.plans import saved_searches as ss
+from hopscope.sources.state_text import encode_state, parse_state_lines, write_state
 from tests.oracle import rows_of_spark
 
 
@@ -71,3 +73,28 @@ def test_result_export_single_file(spark, tiny_dir, scratch_dir):
     assert len(files) == 1
     lines = open(os.path.join(out, files[0])).read().splitlines()
     assert sorted(lines) == sorted(r.line for r in hops.result_lines(state).collect())
+
+
+def test_state_without_rounds_and_rerun_of_final_state(spark, scratch_dir):
+    # Made-up saved lines whose folder names no round, and one line that cannot be read.
+    lines = spark.createDataFrame([(1, "/saved/part-0", 1, "a\t0|GRIS|b"), (1, "/saved/part-0", 2, "b\t2147483647|BLANCO|c"),
+                                   (1, "/saved/part-0", 3, "cut")], "search_id long, path string, line_no long, line string")
+    assert ss.latest_round(parse_state_lines(lines)).count() == 2
+    for _ in range(2):
+        final = ss.run_fixpoint_job(spark, lines, f"{scratch_dir}/out", f"{scratch_dir}/final", f"{scratch_dir}/bad")
+        assert {r.id: r.dist for r in final.collect()} == {"a": 0, "b": 1, "c": 2}
+        assert spark.read.text(f"{scratch_dir}/final").count() == 3
+        assert [r.line for r in spark.read.parquet(f"{scratch_dir}/bad").collect()] == ["cut"]
+
+
+def test_fingerprint_of_ids_that_files_reject(spark, scratch_dir):
+    state = spark.createDataFrame([(1, "a,b", 0, "GRAY", ["c"])],
+                                  "search_id long, id string, dist long, color string, followers array<string>")
+    assert encode_state(state, ["search_id"]).count() == 1
+    assert encode_state(state, ["search_id"]).collect()[0].line.startswith("a,b")
+    with pytest.raises(Exception):
+        write_state(state.drop("search_id"), f"{scratch_dir}/rejected")
+    write_state(spark.range(50).selectExpr("string(id) id", "0L dist", "'GRAY' color", "array('x') followers").repartition(4),
+                f"{scratch_dir}/several", single_file=False)
+    assert len([f for f in os.listdir(f"{scratch_dir}/several") if f.startswith("part-")]) > 1
+    assert spark.read.text(f"{scratch_dir}/several").count() == 50

@@ -86,3 +86,55 @@ def test_update_distances_after_additions_and_removals(spark):
         got = {r.id: r.dist for r in update_distances(after, changed, old, 1).collect()}
         want = {r.id: r.dist for r in distances_over(after, 1).collect()}
         assert got == want, (added, removed)
+
+
+# Made-up events: (event_id, src, dst, action, event_time, ingested_at, client).
+def _feed(spark, folder, files):
+    for k, rows in enumerate(files):
+        (spark.createDataFrame(rows, "event_id long, src long, dst long, action string, event_time string, "
+                                     "ingested_at string, client string")
+         .selectExpr("event_id", "src", "dst", "action", "cast(event_time as timestamp_ntz) event_time",
+                     "cast(ingested_at as timestamp_ntz) ingested_at", "client")
+         .write.parquet(f"{folder}/{k}"))
+
+
+def _event(number, hour, src=1, dst=2, action="follow"):
+    time = f"2026-10-01 {hour:02d}:00:00"
+    return (number, src, dst, action, time, time, "web")
+
+
+def test_ingest_keeps_events_of_a_late_file(spark, scratch_dir):
+    feed, files = f"{scratch_dir}/feed", [[_event(1, 9), _event(9, 9, action="block")], [_event(2, 3), _event(1, 9)],
+                                          [_event(3, 10), _event(9, 9, action="block"), _event(2, 3)]]
+    for k in range(3):
+        _feed(spark, f"{feed}/{k}", [files[k]])
+        fe.start_ingest(spark, f"{feed}/*/*", f"{scratch_dir}/clean", f"{scratch_dir}/bad",
+                        f"{scratch_dir}/ckpt").awaitTermination()
+    assert sorted(r.event_id for r in _read_batches(spark, f"{scratch_dir}/clean").collect()) == [1, 2, 3]
+    assert [r.event_id for r in _read_batches(spark, f"{scratch_dir}/bad").collect()] == [9]
+
+
+def test_reach_survives_a_stop_and_ties_across_batches(spark, scratch_dir, monkeypatch):
+    follows = f"{scratch_dir}/follows"
+    spark.createDataFrame([(1, 3, None)], "src long, dst long, since timestamp_ntz").write.parquet(follows)
+    run = lambda: fe.start_reach_updates(spark, follows, f"{scratch_dir}/feed/*/*", f"{scratch_dir}/state",
+                                         f"{scratch_dir}/ckpt").awaitTermination()
+    _feed(spark, f"{scratch_dir}/feed/0", [[_event(5, 1, 1, 2, "unfollow")]])
+    run()
+    # The tie on event time goes to the greater id, though its action sorts first.
+    _feed(spark, f"{scratch_dir}/feed/1", [[_event(6, 1, 1, 2), _event(7, 2, 3, 4)]])
+    write = fe._write_once
+
+    def stop(df, path):
+        if "/dist/" in path:
+            raise RuntimeError("stopped between the two writes")
+        write(df, path)
+
+    monkeypatch.setattr(fe, "_write_once", stop)
+    try:
+        run()
+    except Exception as stopped:
+        assert "stopped between" in str(stopped)
+    monkeypatch.setattr(fe, "_write_once", write)
+    run()
+    assert dict(fe.latest_reach(spark, f"{scratch_dir}/state").collect()) == {1: 0, 2: 1, 3: 1, 4: 2}
