@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hopscope.operators.components import connected_components
 from hopscope.operators.search import hop_distances
 from hopscope.sources.tables import read_table
 
@@ -263,6 +264,21 @@ def approx_reach_size(spark: SparkSession, data_dir: str, hops: int = 3) -> Data
         "source", F.coalesce("n", F.lit(0)).cast("double").alias("reach_est"))
 
 
+def islands_of(follows: DataFrame) -> DataFrame:
+    """Groups of users that no follow joins: ``id``, ``island`` (its smallest id) and ``size``."""
+    pairs = follows.where(F.col("dst").isNotNull()).select(F.col("src").alias("a"), F.col("dst").alias("b"))
+    users = follows.select(F.col("src").alias("id")).unionByName(pairs.select(F.col("b").alias("id"))).distinct()
+    islands = users.join(connected_components(pairs), "id", "left").select(
+        "id", F.coalesce("component", "id").alias("island"))
+    return islands.join(islands.groupBy("island").agg(F.count(F.lit(1)).alias("size")), "island").select(
+        "id", "island", "size")
+
+
+def network_islands(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The islands of the follower snapshot."""
+    return islands_of(read_table(spark, data_dir, "follows"))
+
+
 # DuckDB statements over a ``follows`` view, used to check the jobs.
 GRAPH_SUMMARY_SQL = """
 SELECT count(*)::BIGINT AS rows, count(*) FILTER (WHERE dst IS NULL)::BIGINT AS declared,

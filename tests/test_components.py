@@ -7,6 +7,7 @@ import random
 import pytest
 
 from hopscope.operators.components import connected_components
+from hopscope.plans.network import islands_of
 
 
 def union_find(edges):
@@ -41,3 +42,11 @@ def test_components(spark, name):
     rows = connected_components(edges).collect()
     assert len({r.id for r in rows}) == len(rows)
     assert {r.id: r.component for r in rows} == union_find(CASES[name])
+
+
+def test_islands(spark):
+    # Made-up follows: a chain, a repeat, a self-loop and a user without followers.
+    rows = [(1, 2), (3, 2), (3, 2), (7, 7), (8, None), (9, 10)]
+    found = islands_of(spark.createDataFrame(rows, "src long, dst long")).collect()
+    assert {tuple(r) for r in found} == {(1, 1, 3), (2, 1, 3), (3, 1, 3), (7, 7, 1), (8, 8, 1), (9, 9, 2), (10, 9, 2)}
+    assert len(found) == 7
