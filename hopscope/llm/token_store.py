@@ -17,11 +17,11 @@ import os
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hopscope.llm import bpe
+from hopscope.llm.word_table import pack, unpack
 from hopscope.session import scratch_path
 from hopscope.sources.tables import read_table
 
@@ -71,33 +71,55 @@ def token_at(row, position: int) -> int:
     return found
 
 
-def write_tokens(encoded: DataFrame, path: str, end_id: int | None = None) -> None:
-    """Write encoded documents (``doc_id``, ``ids``) to a new store, each followed by ``end_id`` if given."""
-    end = b"" if end_id is None else np.array([end_id], "<u4").tobytes()
+def _id_lists(ids: pa.Array) -> pa.ListArray:
+    """Packed ids as lists of integers."""
+    texts = [x or b"" for x in ids.to_pylist()]
+    offsets = np.concatenate([[0], np.cumsum([len(x) // 4 for x in texts], dtype=np.int64)])
+    return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.frombuffer(b"".join(texts), "<u4")))
 
-    def level(batches):
+
+def write_tokens(encoded: DataFrame, path: str, end_id: int | None = None, doc_ids: DataFrame | None = None) -> None:
+    """Write encoded documents (``doc_id``, ``ids``) to a new store, each followed by ``end_id`` if given.
+
+    Documents are dealt out by ranges of ``doc_id`` with about equally many
+    documents each. ``doc_ids``, a table with the same ``doc_id`` column, saves
+    encoding twice when ``encoded`` is not a written table.
+    """
+    n = int(encoded.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    shares = F.percentile_approx("doc_id", [k / n for k in range(1, n + 1)], 10_000 + 10 * n)
+    bounds = np.array((encoded if doc_ids is None else doc_ids).agg(shares).first()[0] or [0], np.int64)[:-1]
+    end = np.array([] if end_id is None else [end_id], "<u4")
+
+    def scatter(batches):
         for batch in batches:
-            ids = [np.frombuffer((x.as_py() or b"") + end, "<u4") for x in batch.column("ids")]
-            levels = zip(*map(to_levels, ids)) if ids else ((), (), ())
+            part = np.searchsorted(bounds, batch["doc_id"].to_numpy())
+            rows = pa.table({"doc_id": batch["doc_id"], "ids": _id_lists(batch["ids"])})
+            parts = np.unique(part)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array([len(x) for x in ids], pa.int64()),
-                 *(pa.array(x, pa.list_(pa.binary())) for x in levels)],
-                ["doc_id", "n_tokens", "chunks", "more", "ranks"])
+                [pa.array(parts, pa.int32()),
+                 pa.array([pack(rows.take(pa.array(np.flatnonzero(part == p)))) for p in parts], pa.binary())],
+                ["part", "documents"])
 
     def place(batches):
-        part, offset = TaskContext.get().partitionId(), 0
-        for batch in batches:
-            sizes = batch.column("n_tokens").to_numpy()
-            starts = offset + np.cumsum(sizes) - sizes
+        pieces = [(p, unpack(d)) for batch in batches for p, d in zip(*(c.to_pylist() for c in batch.columns))]
+        if not pieces:
+            return
+        part, offset = min(p for p, _ in pieces), 0
+        rows = pa.concat_tables([t for _, t in pieces])
+        del pieces
+        order = np.argsort(rows["doc_id"].to_numpy(), kind="stable")
+        for start in range(0, len(order), 256):
+            some = rows.take(pa.array(order[start:start + 256]))
+            ids = [np.concatenate([x.values.to_numpy(), end]) for x in some["ids"]]
+            sizes = np.array([len(x) for x in ids])
+            yield pa.RecordBatch.from_arrays(
+                [some["doc_id"].combine_chunks(), pa.array(sizes, pa.int64()),
+                 *(pa.array(x, pa.list_(pa.binary())) for x in zip(*map(to_levels, ids))),
+                 pa.array(np.full(len(sizes), part), pa.int32()), pa.array(offset + np.cumsum(sizes) - sizes, pa.int64())],
+                ["doc_id", "n_tokens", "chunks", "more", "ranks", "part", "offset"])
             offset += int(sizes.sum())
-            yield batch.append_column("part", pa.array(np.full(len(sizes), part, np.int32))).append_column(
-                "offset", pa.array(starts, pa.int64()))
-
-    # Levels are half the size of ids, so they are made before the rows are sorted over the cluster.
-    levels = encoded.select("doc_id", "ids").mapInArrow(level, f"doc_id long, n_tokens long, {_LEVELS}")
-    kept = scratch_path(encoded.sparkSession, "levels")
-    levels.write.parquet(kept)
-    (encoded.sparkSession.read.parquet(kept).repartitionByRange("doc_id").sortWithinPartitions("doc_id")
+
+    (encoded.select("doc_id", "ids").mapInArrow(scatter, "part int, documents binary").repartitionById(n, "part")
      .mapInArrow(place, f"doc_id long, n_tokens long, {_LEVELS}, part int, offset long")
      .write.option("compression", "none").parquet(path))
 
@@ -127,5 +149,6 @@ def stored_token_checksums(spark: SparkSession, data_dir: str, tokenizer_dir: st
     """Store all documents' tokens, read the files back and give each document's place and checksum."""
     tokenizer = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     path = scratch_path(spark, "tokens")
-    write_tokens(bpe.encode(read_table(spark, data_dir, "documents"), tokenizer), path, end_id)
+    docs = read_table(spark, data_dir, "documents")
+    write_tokens(bpe.encode(docs, tokenizer), path, end_id, docs)
     return read_tokens(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
