@@ -74,7 +74,7 @@ def encode(docs: DataFrame, tokenizer_path: str) -> DataFrame:
             None, pa.py_buffer(offsets.astype(np.int64)), pa.py_buffer(ids)])
         return pa.table({"doc_id": rows["doc_id"], "n_tokens": n_tokens, "ids": data.cast(pa.binary())})
 
-    split = word_table.split_corpus(docs, word_table.spaced_pieces)
+    split = word_table.split_corpus(docs, word_table.spaced_pieces, lambda doc_ids: np.zeros(len(doc_ids), bool))
     answers = word_table.describe_words(split, word_encoder(docs.sparkSession, tokenizer_path))
     return word_table.join_by_position(split, answers, finish, "doc_id long, n_tokens long, ids binary")
 

@@ -2,7 +2,7 @@
 
 An id is cut into chunks of eight bits. Each level stores the chunks of the ids
 that reach it and a bitmap of those that go on; a rank directory over the
-bitmap finds an id's place in the next level. So any token of a document is
+bitmap finds an id's place in the next level; the last level has neither. So any token of a document is
 read with a few lookups, without decoding the tokens before it.
 
 The store is a Parquet table (uncompressed, one row per document, in
@@ -35,7 +35,7 @@ def to_levels(ids: np.ndarray) -> tuple[list[bytes], list[bytes], list[bytes]]:
     while len(ids):
         high = ids >> 8
         goes_on = high > 0
-        bitmap = np.packbits(goes_on, bitorder="little")
+        bitmap = np.packbits(goes_on, bitorder="little") if goes_on.any() else np.zeros(0, np.uint8)
         counts = np.add.reduceat(np.bitwise_count(bitmap), np.arange(0, len(bitmap), RANK_BYTES), dtype=np.uint32)
         chunks.append(ids.astype(np.uint8).tobytes())
         more.append(bitmap.tobytes())
@@ -62,7 +62,7 @@ def token_at(row, position: int) -> int:
     for level, (chunk, bitmap, ranks) in enumerate(zip(row["chunks"], row["more"], row["ranks"])):
         found |= chunk[position] << (8 * level)
         byte, bit = divmod(position, 8)
-        if not bitmap[byte] >> bit & 1:
+        if not bitmap or not bitmap[byte] >> bit & 1:
             break
         block = byte // RANK_BYTES
         before = bitmap[block * RANK_BYTES:byte]

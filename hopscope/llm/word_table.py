@@ -46,7 +46,7 @@ _PIECE = re.compile(rf"{_SPACE}*(?:\S|[\x1c-\x1f])+|{_SPACE}+")
 _IRREGULAR = r"[\s\pZ\x{85}]([\s\pZ\x{85}]|$)|\x1f"
 
 
-def pack(table: pa.Table) -> bytes:
+def pack(table: pa.Table, effort: int = 3) -> bytes:
     """Columns of integers, strings or lists of integers as compressed bytes.
 
     Strings and lists become sizes and values, integers their byte planes,
@@ -64,7 +64,7 @@ def pack(table: pa.Table) -> bytes:
         else:
             values = values.fill_null(0).to_numpy()
         parts.append((name, *(None if x is None else _planes(x) for x in (valid, sizes, values))))
-    return zstandard.ZstdCompressor(3).compress(pickle.dumps((table.schema.remove_metadata(), parts)))
+    return zstandard.ZstdCompressor(effort).compress(pickle.dumps((table.schema.remove_metadata(), parts)))
 
 
 def _planes(values: np.ndarray) -> tuple[str, bytes]:
@@ -184,8 +184,10 @@ def split_corpus(docs: DataFrame, cut: Callable[[pa.Array], pa.ListArray],
                 tally = codes[np.repeat(counted(ids.to_numpy(zero_copy_only=False)), per_doc)]
             counts = np.bincount(tally, minlength=len(words))
             hashed = np.array([zlib.crc32(w) for w in words.cast(pa.binary()).to_pylist()], np.int64) % buckets
-            # Words are numbered by bucket, so that answers, put together by bucket, are in order.
-            order = np.argsort(hashed, kind="stable")
+            # Words are numbered by bucket, so that answers, put together by bucket, are in order;
+            # within a bucket they are sorted, which packs better.
+            order = pc.sort_indices(words).to_numpy()
+            order = order[np.argsort(hashed[order], kind="stable")]
             number_of = np.empty(len(order), np.int64)
             number_of[order] = np.arange(len(order))
             ends = np.searchsorted(hashed[order], np.arange(buckets + 1))
@@ -194,7 +196,7 @@ def split_corpus(docs: DataFrame, cut: Callable[[pa.Array], pa.ListArray],
             for b in range(buckets):
                 at = order[ends[b]:ends[b + 1]]
                 if len(at):
-                    rows.append((b, "words", pack(pa.table({"word": words.take(pa.array(at)), "n": counts[at]}))))
+                    rows.append((b, "words", pack(pa.table({"word": words.take(pa.array(at)), "n": counts[at]}), 9)))
             yield pa.RecordBatch.from_arrays(
                 [pa.array([first + number] * len(rows), pa.int64()),
                  *(pa.array(c, t) for c, t in zip(zip(*rows), (pa.int32(), pa.string(), pa.binary())))],
