@@ -91,7 +91,7 @@ def write_tokens(encoded: DataFrame, path: str, end_id: int | None = None, doc_i
     end = np.array([] if end_id is None else [end_id], "<u4")
 
     def scatter(batches):
-        for batch in batches:
+        for batch in (whole.slice(at, 2048) for whole in batches for at in range(0, whole.num_rows, 2048)):
             part = np.searchsorted(bounds, batch["doc_id"].to_numpy())
             rows = pa.table({"doc_id": batch["doc_id"], "ids": _id_lists(batch["ids"])})
             parts = np.unique(part)
