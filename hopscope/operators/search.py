@@ -10,10 +10,10 @@ vertex exactly once, with its least hop count.
 
 Scale notes
 -----------
-* The frontier is broadcast only when its row count, known from the previous
-  round's write, is at most ``broadcast_rows``; otherwise Spark shuffles both
-  sides and AQE splits the partition of a hub user (a key holding a large share
-  of all edges) into several tasks.
+* The frontier is broadcast only when its size, measured by the previous
+  round's write, fits the session's broadcast threshold. The first frontier
+  beyond it has the edges partitioned by source once, a hub user's over several
+  partitions; from then on a round moves only its frontier, never the edges.
 * Candidates are deduplicated by a partial aggregate before the shuffle, so a
   vertex followed by many frontier vertices costs one row per map task, not one
   per edge.
@@ -48,26 +48,71 @@ log = logging.getLogger(__name__)
 # Visited rows per bucket of the visited table, about 64 MB of narrow rows.
 ROWS_PER_BUCKET = 4_000_000
 
-# Estimated bytes per frontier column when sizing a broadcast: 8 for numbers,
-# more for text ids, plus a per-row overhead.
+# Edges of one source in one partition; a source with more is split over several.
+EDGES_PER_SLICE = 1_000_000
+
+# Bytes of a number in a broadcast row, and of the row itself.
 _NUMBER_BYTES = 8
-_TEXT_BYTES = 32
 _ROW_OVERHEAD = 16
 
 
-def frontier_broadcast_rows(spark, schema) -> int:
-    """Most frontier rows to broadcast: the session's broadcast threshold over the row width.
-
-    A threshold of -1 (broadcasts disabled) gives 0, so frontiers are always shuffled.
-    """
+def broadcast_bytes(spark) -> int:
+    """The session's broadcast threshold; 0 if broadcasts are disabled."""
     raw = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip()
     if raw.startswith("-"):
         return 0
     utils = spark.sparkContext._jvm.org.apache.spark.network.util.JavaUtils
-    limit = int(raw) if raw.isdigit() else int(utils.byteStringAsBytes(raw))
-    width = _ROW_OVERHEAD + sum(_TEXT_BYTES if f.dataType.typeName() == "string" else _NUMBER_BYTES
-                                for f in schema.fields)
-    return limit // width
+    return int(raw) if raw.isdigit() else int(utils.byteStringAsBytes(raw))
+
+
+def row_bytes(df: DataFrame):
+    """Bytes a row takes in a broadcast, with the real length of its texts."""
+    texts = [f.name for f in df.schema.fields if f.dataType.typeName() == "string"]
+    size = F.lit(_ROW_OVERHEAD + _NUMBER_BYTES * len(df.columns)).cast("bigint")
+    for name in texts:
+        size = size + F.coalesce(F.octet_length(name), F.lit(0))
+    return size
+
+
+class PlacedEdges:
+    """Edges partitioned by their source, for frontiers too large to broadcast.
+
+    The partitions are sorted and kept, so joining a frontier moves and sorts
+    the frontier alone. A source with more than ``per_slice`` edges is dealt
+    over several partitions by the hash of the follower, and its frontier row is
+    sent to each of them. The list of such sources is short: at most one per
+    ``per_slice`` edges.
+    """
+
+    def __init__(self, graph: DataFrame, edge_keys: list[str], per_slice: int = EDGES_PER_SLICE):
+        self.edge_keys = edge_keys
+        source = [*edge_keys, "src"]
+        self.hubs = (graph.groupBy(*source)
+                     .agg(F.ceil(F.count(F.lit(1)) / per_slice).cast("int").alias("_slices"))
+                     .where(F.col("_slices") > 1).persist(StorageLevel.MEMORY_AND_DISK))
+        partitions = int(graph.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        piece = F.coalesce(F.pmod(F.xxhash64("dst"), F.col("_slices")), F.lit(0)).cast("int")
+        self.edges = (graph.join(self.hubs, source, "left").select(*source, "dst", piece.alias("_slice"))
+                      .repartition(partitions, *source, "_slice")
+                      .sortWithinPartitions(*source, "_slice").persist(StorageLevel.MEMORY_AND_DISK))
+
+    def joined(self, frontier: DataFrame) -> DataFrame:
+        """Frontier rows (alias ``f``) with the edges that leave them (alias ``g``)."""
+        hubs = self.hubs.withColumnRenamed("src", "id")
+        pieces = F.explode(F.sequence(F.lit(0), F.coalesce("_slices", F.lit(1)) - 1))
+        sent = (frontier.join(hubs, [*self.edge_keys, "id"], "left")
+                .select(*frontier.columns, pieces.alias("_slice")))
+        return sent.alias("f").join(self.edges.alias("g"), on=_leaves(self.edge_keys) + [
+            F.col("f._slice") == F.col("g._slice")])
+
+    def release(self) -> None:
+        self.edges.unpersist()
+        self.hubs.unpersist()
+
+
+def _leaves(edge_keys: list[str]) -> list:
+    """Join condition of a frontier ``f`` and the edges ``g`` that leave it."""
+    return [F.col(f"f.{k}") == F.col(f"g.{k}") for k in edge_keys] + [F.col("f.id") == F.col("g.src")]
 
 
 @dataclass
@@ -117,9 +162,9 @@ def hop_distances(edges: DataFrame, seeds: DataFrame, *, keys: list[str] | tuple
     A vertex's distance is the least over seeds ``g`` of ``dist(g)`` plus the
     number of edges on a path from ``g``. Expansion stops at ``max_dist`` and,
     per search, at the search's ``limit_col`` value: no vertex gets a distance
-    beyond it. A frontier is broadcast when it has at most ``broadcast_rows``
-    rows, by default as many as fit the session's broadcast threshold. The
-    session must have a checkpoint folder.
+    beyond it. A frontier is broadcast when it fits the session's broadcast
+    threshold or, if given, has at most ``broadcast_rows`` rows. The session
+    must have a checkpoint folder.
 
     ``bound`` (columns ``keys + [id, dist]``) limits the search to
     improvements: a vertex is settled, and expanded, only at a distance
@@ -172,13 +217,15 @@ class _VisitedTable:
             self.buckets = min(partitions, wanted)
         self.created = False
 
-    def append(self, df: DataFrame) -> int:
+    def append(self, df: DataFrame) -> tuple[int, int]:
+        """Add rows; returns their number and their size in a broadcast."""
         obs = Observation(self.name)
-        writer = (df.observe(obs, F.count(F.lit(1)).alias("n")).write.format("parquet")
+        writer = (df.observe(obs, F.count(F.lit(1)).alias("n"), F.sum(row_bytes(df)).alias("bytes"))
+                  .write.format("parquet")
                   .bucketBy(self.buckets, *self.vkeys).option("path", self.path))
         writer.mode("append" if self.created else "errorifexists").saveAsTable(self.name)
         self.created = True
-        return int(obs.get["n"])
+        return int(obs.get["n"]), int(obs.get["bytes"] or 0)
 
     def table(self) -> DataFrame:
         return self.spark.table(self.name)
@@ -217,8 +264,7 @@ def _search(graph, seeds, keys, edge_keys, vkeys, carry, max_dist, limit_col,
     level, hi = int(bounds["lo"]), int(bounds["hi"])
     staggered = hi > level
     row = [*vkeys, "dist", *carry]
-    if broadcast_rows is None:
-        broadcast_rows = frontier_broadcast_rows(spark, start.select(*row).schema)
+    most_bytes = broadcast_bytes(spark)
 
     n_seeds = int(bounds["n"])
 
@@ -227,7 +273,8 @@ def _search(graph, seeds, keys, edge_keys, vkeys, carry, max_dist, limit_col,
         return (n_seeds if keys else 1) * 2 * graph.count() + n_seeds
 
     visited = _VisitedTable(spark, vkeys, "search-visited", max_rows)
-    n_frontier = visited.append(start.where(F.col("dist") == level).select(*row))
+    n_frontier, n_bytes = visited.append(start.where(F.col("dist") == level).select(*row))
+    placed = None
     sizes = [n_frontier]
     first_level = level
     rounds = 0
@@ -239,12 +286,13 @@ def _search(graph, seeds, keys, edge_keys, vkeys, carry, max_dist, limit_col,
             active = visited.table().where(F.col("dist") == level).select(*row)
             if limit_col:
                 active = active.where(F.col(limit_col).isNull() | (F.col("dist") < F.col(limit_col)))
-            active = active.alias("f")
-            if n_frontier <= broadcast_rows:
-                active = F.broadcast(active)
-            cond = [F.col(f"f.{k}") == F.col(f"g.{k}") for k in edge_keys]
-            cond.append(F.col("f.id") == F.col("g.src"))
-            candidates = (active.join(graph.alias("g"), on=cond)
+            small = n_bytes <= most_bytes if broadcast_rows is None else n_frontier <= broadcast_rows
+            if small:
+                reached = F.broadcast(active.alias("f")).join(graph.alias("g"), on=_leaves(edge_keys))
+            else:
+                placed = placed or PlacedEdges(graph, edge_keys)
+                reached = placed.joined(active)
+            candidates = (reached
                           .select(*[F.col(f"f.{k}").alias(k) for k in keys],
                                   F.col("g.dst").alias("id"),
                                   *[F.col(f"f.{c}").alias(c) for c in carry]))
@@ -261,7 +309,7 @@ def _search(graph, seeds, keys, edge_keys, vkeys, carry, max_dist, limit_col,
         seen = visited.table().select(*vkeys).hint("shuffle_hash")
         fresh = (candidates.join(seen, on=vkeys, how="left_anti")
                  .select(*vkeys, F.lit(nxt).cast("bigint").alias("dist"), *carry))
-        n_frontier = visited.append(fresh)
+        n_frontier, n_bytes = visited.append(fresh)
         log.info("search level %d: %d new vertices", nxt, n_frontier)
         level = nxt
         rounds += 1
@@ -272,5 +320,7 @@ def _search(graph, seeds, keys, edge_keys, vkeys, carry, max_dist, limit_col,
             sizes.extend([0] * (rest - level - 1))
             level = rest - 1
 
+    if placed:
+        placed.release()
     distances = visited.close().select(*vkeys, F.col("dist").cast("bigint").alias("dist"))
     return SearchResult(distances, sizes, first_level, rounds)
