@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from hopscope.functions.colors import (INFINITY_32, INFINITY_64, color_from_text,
                                        color_to_text)
+from hopscope.functions.ids import ascii_decimal_id
 from hopscope.sources.sinks import write_lines
 
 # A path component that starts with "_" or ".".
@@ -42,7 +43,7 @@ def round_of_path(path):
             .otherwise(k.try_cast("int")))
 
 
-def _decoded(lines: DataFrame) -> DataFrame:
+def _decoded(lines: DataFrame, drop_null: bool = True) -> DataFrame:
     head = F.split(F.col("line"), "\t", 2)
     rest = F.split(F.get(head, 1), r"\|", -1)
     dist_text = F.get(rest, 0)
@@ -50,19 +51,22 @@ def _decoded(lines: DataFrame) -> DataFrame:
     color = color_from_text(F.get(rest, 1))
     ok = ((F.size(head) == 2) & (F.get(head, 0) != "") & (F.size(rest) == 3)
           & dist.isNotNull() & color.isNotNull())
-    followers = F.array_remove(F.array_remove(F.split(F.get(rest, 2), ",", -1), ""), "null")
+    followers = F.array_remove(F.split(F.get(rest, 2), ",", -1), "")
+    if drop_null:
+        followers = F.array_remove(followers, "null")
     return lines.select(
         "*", ok.alias("_ok"), F.get(head, 0).alias("_id"), dist.alias("_dist"),
         color.alias("_color"), followers.alias("_followers"))
 
 
-def parse_state_lines(lines: DataFrame) -> DataFrame:
+def parse_state_lines(lines: DataFrame, drop_null_artifact: bool = True) -> DataFrame:
     """Typed state rows of the readable lines of visible files.
 
     Columns ``search_id, path, line_no, round, id, dist, color, followers``;
-    follower order and repeats are kept as read.
+    follower order and repeats are kept as read. The text ``null`` in a follower
+    list is left out unless ``drop_null_artifact`` is false.
     """
-    d = _decoded(visible(lines)).where(F.col("_ok"))
+    d = _decoded(visible(lines), drop_null_artifact).where(F.col("_ok"))
     infinite = F.col("_dist").isin(INFINITY_32, INFINITY_64)
     return d.select(
         "search_id", "path", "line_no", round_of_path(F.col("path")).alias("round"),
@@ -122,24 +126,31 @@ def write_state(state: DataFrame, path: str, *, by: str | None = None,
         write_lines(lines, path, single_file=single_file, sort_by=["_key"])
 
 
-def read_state_files(spark, path: str, drop_null_artifact: bool = True) -> DataFrame:
+def read_state_files(spark, path: str, drop_null_artifact: bool = True, id_type: str = "string") -> DataFrame:
     """Typed state rows of saved-state text files under ``path``.
 
     ``search_id`` is taken from a ``run-<id>`` folder when the path has one.
     With ``drop_null_artifact`` the text ``null`` in a follower list (written
     for a reached vertex without followers) is left out, as the search reads
-    it; otherwise it is kept as an id.
+    it; otherwise it is kept as an id. ``id_type="long"`` reads ids as 1 to 18
+    ASCII digits and fails the job on any other id.
     """
+    if id_type not in ("string", "long"):
+        raise ValueError("id_type must be 'string' or 'long'")
     raw = spark.read.option("recursiveFileLookup", "true").text(path)
     file_path = F.col("_metadata.file_path")
     lines = raw.select(
         F.regexp_extract(file_path, r"/run-([0-9]+)/", 1).try_cast("bigint").alias("search_id"),
         file_path.alias("path"), F.monotonically_increasing_id().alias("line_no"),
         F.col("value").alias("line"))
-    parsed = parse_state_lines(lines)
-    if drop_null_artifact:
-        return parsed
-    kept = F.array_remove(F.split(F.get(F.split(F.get(F.split("line", "\t", 2), 1), r"\|", -1), 2),
-                                  ",", -1), "")
-    return parsed.join(lines.select("path", "line_no", kept.alias("_raw")), ["path", "line_no"]) \
-        .withColumn("followers", F.col("_raw")).drop("_raw")
+    state = parse_state_lines(lines, drop_null_artifact)
+    if id_type == "string":
+        return state
+    return (state.withColumn("id", _number(F.col("id")))
+            .withColumn("followers", F.transform("followers", _number)))
+
+
+def _number(ident):
+    """A numeric id; fails the job on text that is none."""
+    error = F.raise_error(F.concat(F.lit("saved state holds an id that is no number: "), ident))
+    return F.coalesce(ascii_decimal_id(ident), error.cast("bigint"))

@@ -192,3 +192,8 @@ def test_edge_and_state_files(spark, scratch_dir):
     kept = {r.id: list(r.followers) for r in state_text.read_state_files(
         spark, os.path.join(scratch_dir, "bfs"), drop_null_artifact=False).collect()}
     assert kept["2"] == ["null"]
+    with pytest.raises(Exception, match="no number: null"):
+        state_text.read_state_files(spark, os.path.join(scratch_dir, "bfs"), drop_null_artifact=False,
+                                    id_type="long").collect()
+    typed = state_text.read_state_files(spark, os.path.join(scratch_dir, "bfs"), id_type="long")
+    assert {r.id: list(r.followers) for r in typed.collect()} == {1: [2], 2: [], 3: []}
