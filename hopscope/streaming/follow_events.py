@@ -13,8 +13,8 @@ Three jobs read the feed in arrival order:
 
 Every job writes each micro-batch to its own folder named by batch id and
 skips a batch whose folder already exists, so a restart from the streaming
-checkpoint neither loses nor repeats a batch. The batch-mode functions at the
-bottom give the final results these jobs converge to.
+checkpoint neither loses nor repeats a batch. The functions at the bottom run
+a job over the feed gathered so far and return its result.
 """
 
 from __future__ import annotations
@@ -24,10 +24,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from hopscope.operators.search import hop_distances
-from hopscope.plans.events import (ALLOWED_LATENESS_HOURS, FOLLOW, apply_events, clean_events,
+from hopscope.plans.events import (ALLOWED_LATENESS_HOURS, FOLLOW, clean_events,
                                    on_time, snapshot_pairs, with_validity)
+from hopscope.session import scratch_path
 from hopscope.sources.sinks import file_system, folder_exists, write_whole
-from hopscope.sources.tables import read_table
 
 # Event-time watermark delay of the hourly counts: longer than a window's
 # allowed lateness, so no on-time event is ever dropped as late.
@@ -215,11 +215,25 @@ def latest_reach(spark: SparkSession, state_dir: str) -> DataFrame:
     return spark.read.parquet(f"{state_dir}/dist/batch={max(done)}")
 
 
+def _table_files(data_dir: str, name: str) -> str:
+    """A table's path as a pattern: a stream lists folders or patterns, and a table may be a single file."""
+    return f"{data_dir.rstrip('/')}/{name[:-1]}[{name[-1]}].parquet"
+
+
+def ingest_follow_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the feed gathered so far into a new clean event table, and return that table."""
+    out = scratch_path(spark, "events")
+    start_ingest(spark, _table_files(data_dir, "follow_events"), f"{out}/clean", f"{out}/quarantine",
+                 f"{out}/progress").awaitTermination()
+    return spark.read.parquet(f"{out}/clean/batch=*")
+
+
 def incremental_reach_updates(spark: SparkSession, data_dir: str, source=1) -> DataFrame:
-    """Hop distances from ``source`` after every event is applied: what the stream converges to."""
-    follows = read_table(spark, data_dir, "follows")
-    events = clean_events(read_table(spark, data_dir, "follow_events"))
-    return distances_over(apply_events(follows, events), source)
+    """Hop distances from ``source`` after the feed gathered so far has streamed through."""
+    out = scratch_path(spark, "reach")
+    start_reach_updates(spark, f"{data_dir.rstrip('/')}/follows.parquet", _table_files(data_dir, "follow_events"),
+                        out, f"{out}/progress", source).awaitTermination()
+    return latest_reach(spark, out)
 
 
 # DuckDB statement of the converged distances, over ``follows`` and ``follow_events`` views.

@@ -29,6 +29,7 @@ def test_ingest_matches_batch_cleaning(spark, tiny_dir, scratch_dir):
     q.awaitTermination()
     got = _read_batches(spark, f"{scratch_dir}/clean")
     assert rows_of_spark(got) == rows_of_spark(ev.ingest_follow_events(spark, tiny_dir))
+    assert rows_of_spark(fe.ingest_follow_events(spark, tiny_dir)) == rows_of_spark(got)
     bad = _read_batches(spark, f"{scratch_dir}/bad")
     raw = spark.read.parquet(f"{tiny_dir}/follow_events.parquet")
     assert bad.select("event_id").distinct().count() + got.count() == raw.select("event_id").distinct().count()
