@@ -1,7 +1,8 @@
 """Remove lines that nearly repeat an earlier line, by an exact set-similarity join.
 
-A line is the set of its runs of ``RUN_WORDS`` words; two lines match at a
-Jaccard similarity of ``SIMILARITY`` or more. Ordered by rarity over the corpus,
+A line is the set of its runs of ``RUN_WORDS`` words, or one run of all its words
+if it has fewer; two lines match at a Jaccard similarity of ``SIMILARITY`` or
+more. So short lines match only exact copies. Ordered by rarity over the corpus,
 two matching sets share one of their first few runs, so only lines that meet
 there, at places and with sizes that still allow a match, are compared in full.
 A line goes if any earlier line (by ``doc_id``, then line number) matches it.
@@ -12,8 +13,8 @@ it meets, judged by short signs, and only lines still unmatched are compared
 with every other candidate. So a passage with thousands of variants costs a few
 comparisons for each variant, not all pairs.
 
-Defined cases: NULL texts have no lines; lines of fewer than ``RUN_WORDS`` words
-always stay; documents whose lines all go keep an empty text.
+Defined cases: NULL texts have no lines; lines without words always stay;
+documents whose lines all go keep an empty text.
 """
 
 from __future__ import annotations
@@ -87,11 +88,20 @@ def line_runs(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.n
     line = np.repeat(np.arange(len(text)), np.diff(np.append(np.searchsorted(starts, line_at), len(starts))))
 
     n = max(0, len(word) - RUN_WORDS + 1)
-    runs = np.zeros(n, np.uint64)
+    runs = np.zeros(len(word), np.uint64)
     for k in range(RUN_WORDS if n else 0):
-        runs = (runs ^ runs >> np.uint64(29)) * _FACTOR + word[k:k + n]
-    whole = line[:n] == line[len(line) - n:]
-    return text, number, line[:n][whole], runs[whole]
+        runs[:n] = (runs[:n] ^ runs[:n] >> np.uint64(29)) * _FACTOR + word[k:k + n]
+    whole = np.zeros(len(word), bool)
+    whole[:n] = line[:n] == line[len(line) - n:]
+
+    sizes = np.bincount(line, minlength=len(text))
+    short = (sizes > 0) & (sizes < RUN_WORDS)
+    heads, sizes = (np.cumsum(sizes) - sizes)[short], sizes[short]
+    runs[heads], whole[heads] = 0, True
+    for k in range(RUN_WORDS - 1):
+        at = heads[sizes > k]
+        runs[at] = (runs[at] ^ runs[at] >> np.uint64(29)) * _FACTOR + word[at + k]
+    return text, number, line[whole], runs[whole]
 
 
 def _counter(runs: np.ndarray) -> np.ndarray:

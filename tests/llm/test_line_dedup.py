@@ -13,8 +13,8 @@ def slow(texts):
     for i, text in enumerate(texts):
         for k, line in enumerate(text.split("\n") if text is not None else []):
             words = re.findall(r"[^\x20\x09-\x0D]+", line)
-            runs = {tuple(words[j:j + 5]) for j in range(len(words) - 4)}
-            if runs:
+            runs = {tuple(words[j:j + 5]) for j in range(max(1, len(words) - 4))}
+            if words:
                 if any(len(runs & e) >= 0.8 * len(runs | e) for e in earlier):
                     gone.setdefault(i, []).append(k)
                 earlier.append(runs)
@@ -47,5 +47,12 @@ def test_all_pairs(spark):
         assert row.text == (text and "\n".join(x for k, x in enumerate(text.split("\n")) if k not in gone))
 
 
+def test_copies_of_short_lines_go(spark):
+    # Made up for the test.
+    texts = ["Read more\n\nShare", "Share\nRead  more\nRead more now\n", "more Read\nRead\nmore\n\n a b c d\na b c d e\na b c d"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
+    assert {r.doc_id: r.removed for r in line_dedup.removed_lines(docs).collect()} == {0: [], 1: [0, 1], 2: [6]}
+
+
 def test_empty_table(spark):
     assert line_dedup.removed_lines(spark.createDataFrame([], "doc_id long, text string")).count() == 0
