@@ -22,8 +22,9 @@ from hopscope.sources.tables import read_table
 LEAST_WORDS = 50
 MOST_REPEATED_PERCENT = 50
 PASSAGE_WORDS = 10  # shorter repeats are common phrases
-MOST_COVERED = 0.5
-LONGEST_REPEAT = 200
+# Passages are made of repeated windows, so this only decides below the share that the base rule allows.
+MOST_COVERED = 0.2
+LONGEST_REPEAT = 40
 _BLOCK_BYTES = 2 << 20
 _BLANKS = r"[\x09-\x0D\x20]"
 _SYMBOLS = r"[#*$%&|<>]"

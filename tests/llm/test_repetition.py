@@ -34,5 +34,22 @@ def test_counts(spark):
     assert repetition.keep_good(docs).columns == docs.columns
 
 
+def test_each_limit_rejects_texts_that_pass_the_base_rule(spark):
+    def text(n_words, passage, times):
+        # Made up for the test: words that occur once, and one passage several times.
+        own = [f"w{i}" for i in range(n_words - passage * times)]
+        step = len(own) // times
+        return " ".join(" ".join([*(f"p{i}" for i in range(passage)), *own[k * step:(k + 1) * step if k < times - 1 else None]])
+                        for k in range(times))
+
+    texts = {"covered": text(300, 20, 4), "long": text(1000, 60, 2), "both": text(300, 60, 2), "neither": text(300, 20, 2)}
+    docs = spark.createDataFrame(list(enumerate(texts.values())), "doc_id long, text string")
+    rows = dict(zip(texts, repetition.judge(docs).orderBy("doc_id").collect()))
+    assert not any(r.base_failed for r in rows.values())
+    assert {k: (r.n_words, r.n_covered_words, r.longest_repeat) for k, r in rows.items()} == {
+        "covered": (300, 80, 20), "long": (1000, 120, 60), "both": (300, 120, 60), "neither": (300, 40, 20)}
+    assert [k for k, r in rows.items() if r.kept] == ["neither"]
+
+
 def test_empty_table(spark):
     assert repetition.judge(spark.createDataFrame([], "doc_id long, text string")).count() == 0
