@@ -1,18 +1,17 @@
 """Language-model scores by logistic mixing of hashed-context bit predictors.
 
-A word is either repeated from the training text, with a chance in proportion
-to its count there, or spelled: its bytes and a blank, a bit at a time. Several
-contexts, from the byte's place alone to the whole word so far, hash into
-tables that count zeros and ones over all distinct training words. Each table predicts the next bit,
-a weight set chosen by how much the contexts have seen mixes the predictions in
-the logistic domain, and a last table corrects the mix by what came of such
-predictions before. The counts cover every training word. Weights,
-corrections and the share of spelled words are learnt online, from draws out of
-at most ``SAMPLE_WORDS`` words, each predicted as if it had not been counted.
+A word known from training text is predicted from its count and from the one and
+two words before it (``word_contexts``). An unseen word is spelled: its bytes and
+a blank, a bit at a time. Several contexts, from the byte's place alone to the
+whole word so far, hash into tables that count zeros and ones over all distinct
+training words. Each table predicts the next bit, a weight set chosen by how much
+the contexts have seen mixes the predictions in the logistic domain, and a last
+table corrects the mix by what came of such predictions before. The weights and
+corrections of spellings are learnt online, from draws out of at most
+``SAMPLE_WORDS`` words, each predicted as if it had not been counted.
 
 The result is a probability of the text: words and ends of documents
-have codes of which none starts another. No context reaches over a word's
-start, so each distinct word is scored once and documents add up their words.
+have codes of which none starts another.
 
 Defined cases: NULL and empty texts hold only the end of the document; without
 training text every bit has probability one half.
@@ -20,6 +19,7 @@ training text every bit has probability one half.
 
 from __future__ import annotations
 
+import uuid
 import zlib
 
 import numpy as np
@@ -28,7 +28,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hopscope.llm import word_table
+from hopscope.llm import word_contexts, word_table
 from hopscope.session import scratch_path
 from hopscope.sources.tables import read_table
 
@@ -150,32 +150,27 @@ def _seen(table: np.ndarray, slots: np.ndarray, one: np.ndarray, left_out: int)
     return np.maximum(table[0][slots] - left_out * (1 - one), 0), np.maximum(table[1][slots] - left_out * one, 0)
 
 
-def word_scores(spelled: np.ndarray, counts: np.ndarray, n_tokens: int, share: float) -> np.ndarray:
-    """The log10 probability of words: repeated from ``n_tokens`` counted ones, or spelled with chance ``share``."""
-    return np.log10((1 - share) * counts / max(1, n_tokens) + share * 10.0 ** np.maximum(spelled, -300))
+def unseen_share(counts: np.ndarray) -> float:
+    """The chance of a word that training text lacks: the share of tokens that nothing else there repeats."""
+    n = int(counts.sum())
+    return float(np.clip((counts == 1).sum() / n, 1 / (n + 2), 1 - 1 / (n + 2))) if n else 1.0
 
 
-def train(words: list[bytes], counts: np.ndarray, weights: np.ndarray, table: np.ndarray,
-          n_tokens: int) -> tuple[Mixer, float]:
-    """Learn the mixer from distinct words, then the share of spelled words from tokens.
+def train(words: list[bytes], counts: np.ndarray, weights: np.ndarray, table: np.ndarray) -> Mixer:
+    """Learn the mixer of spellings from distinct words.
 
     ``weights`` says how many training tokens each sampled word stands for.
     """
     mixer = Mixer()
     if not len(words):
-        return mixer, 1.0
+        return mixer
     kinds = weights / counts
     drawn = np.random.default_rng(7).choice(len(words), SAMPLE_WORDS, p=kinds / kinds.sum())
     for start in range(0, len(drawn), _BATCH):
         data, sizes, _ = code_bytes([words[k] for k in drawn[start:start + _BATCH]])
         for _, slots, one in bit_steps(data, sizes):
             mixer.learn(*_seen(table, slots, one, 1), one)
-    spelled = 10.0 ** np.maximum(spelling_scores(words, table, mixer, 1), -300)
-    share = 0.1
-    for _ in range(50):
-        repeated = (1 - share) * (counts - 1) / n_tokens
-        share = float(np.clip(np.average(share * spelled / (repeated + share * spelled), weights=weights), 1e-6, 1 - 1e-6))
-    return mixer, share
+    return mixer
 
 
 def _bit_table(vocabulary: DataFrame, n_docs: int) -> np.ndarray:
@@ -228,13 +223,28 @@ def _sample(vocabulary: DataFrame) -> tuple[list[bytes], np.ndarray, np.ndarray]
     return [bytes(r.word) for r in rows], counts, np.maximum(counts, least).astype(float)
 
 
+def _sorted_counts(vocabulary: DataFrame) -> dict[int, np.ndarray]:
+    """The counts of each bucket's words, in the order of the words."""
+
+    def read(batches):
+        for batch in batches:
+            parts = [word_table.unpack(p.as_py()) for p in batch["payload"]]
+            yield pa.RecordBatch.from_arrays([batch["bucket"], pa.array([word_table.pack(
+                p.select(["n"]).take(pc.sort_indices(word_table.column(p, "word")))) for p in parts], pa.binary())],
+                ["bucket", "counts"])
+
+    rows = vocabulary.select("bucket", "payload").mapInArrow(read, "bucket int, counts binary").toLocalIterator()
+    return {r.bucket: word_table.unpack(r.counts)["n"].to_numpy() for r in rows}
+
+
 def score_documents(docs: DataFrame, held_out) -> DataFrame:
     """Score every document by a model of those that ``held_out`` (ids to booleans) does not pick.
 
     Columns: ``doc_id``; ``held_out``; ``n_tokens``, words and the document's
     end; ``n_known``, those in training text; ``train_tokens``; ``base_score``,
     the log10 probability by single-token counts with one added; ``score``, by
-    the mixing model; ``bits_per_byte`` of the text under it.
+    the mixing model; ``bits_per_byte`` of the text under it. Training documents
+    are counted in the model that scores them, so compare them only with each other.
     """
     spark = docs.sparkSession
     split = word_table.split_corpus(docs, lambda texts: word_table.plain_words(pc.ascii_lower(texts)),
@@ -252,34 +262,71 @@ def score_documents(docs: DataFrame, held_out) -> DataFrame:
     n_docs = docs.select("doc_id").mapInArrow(pick, "n long").agg(F.sum("n")).first()[0] or 0
     n, v = (totals.n or 0) + n_docs, (totals.v or 0) + (n_docs > 0)
     table = _bit_table(vocabulary, n_docs)
-    words, counts, weights = _sample(vocabulary)
-    mixer, share = train(words, counts, weights, table, n)
-    end_score = float(word_scores(spelling_scores([END.encode()], table, mixer), np.array([n_docs]), n, share)[0])
-    shared = spark.sparkContext.broadcast((table, mixer))  # of fixed size
+    mixer = train(*_sample(vocabulary), table)
+    # Known words are numbered by bucket and order; 0 is the end of a document and the last number any unseen word.
+    counts, starts, unseen = [np.array([n_docs])], {}, 1
+    for bucket, found in _sorted_counts(vocabulary).items():
+        starts[bucket], unseen = unseen, unseen + len(found)
+        counts.append(found)
+    counts = np.concatenate(counts)
+    share, bits = unseen_share(counts), unseen.bit_length()
+    buckets = 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    shared = spark.sparkContext.broadcast((table, mixer))
+    below = spark.sparkContext.broadcast(np.concatenate([[0], np.cumsum(counts)]))
+    end_score = 0.0 if n_docs else float(spelling_scores([END.encode()], table, mixer)[0])
 
     def describe(found: pa.Array, own: np.ndarray) -> pa.Table:
         plain = found.cast(pa.binary()).to_pylist()
-        real = np.array([len(w) for w in plain])
-        score = word_scores(spelling_scores(plain, *shared.value), own, n, share)
-        return pa.table({"n": own, "size": real + (real > 0), "score": np.where(real > 0, score, 0.0)})
-
-    def finish(rows: pa.Table, codes: np.ndarray, answers: pa.Table | None) -> pa.Table:
+        size = np.array([len(w) + (len(w) > 0) for w in plain])
+        order = pc.sort_indices(found).to_numpy()
+        known, new = order[((own > 0) & (size > 0))[order]], np.flatnonzero((own == 0) & (size > 0))
+        number, score = np.full(len(plain), unseen), np.zeros(len(plain))
+        if len(known):
+            number[known] = starts[zlib.crc32(plain[known[0]]) % buckets] + np.arange(len(known))
+        score[new] = spelling_scores([plain[k] for k in new], *shared.value) + np.log10(share)
+        return pa.table({"n": own, "size": size, "number": number, "score": score})
+
+    def follow(rows: pa.Table, codes: np.ndarray, answers: pa.Table | None) -> pa.Table:
         if answers is None:
-            answers = pa.table({"n": np.zeros(0, np.int64), "size": np.zeros(0, np.int64), "score": np.zeros(0)})
-        own, size, score = (answers[c].to_numpy() for c in ("n", "size", "score"))
+            answers = pa.table({c: np.zeros(0, np.int64) for c in ("n", "size", "number", "score")})
+        own, size, number, score = (answers[c].to_numpy() for c in ("n", "size", "number", "score"))
         base = np.where(size > 0, np.log10((own + 1) / (n + v + 1)), 0.0)
         add = lambda values: word_table.sums_by_document(rows, values[codes])
-        n_tokens = add((size > 0).astype(np.int64)) + 1
-        total = add(score) + end_score
+        n_words = add((size > 0).astype(np.int64))
+        ends = np.cumsum(n_words + 1) - 1
+        word, inside = np.zeros(ends[-1] + 1, np.int64), np.ones(ends[-1] + 1, bool)
+        inside[ends] = False
+        word[inside] = number[codes[size[codes] > 0]]
+        last, before = np.append(0, word[:-1]), np.append([0, 0], word[:-2])[:len(word)]
+        before[ends - n_words] = 0
+        known = (word != unseen) & (n_docs > 0)
+        out = np.repeat(held_out(rows["doc_id"].to_numpy()), n_words + 1)
+        n_known = np.diff(np.append(0, np.cumsum(known)[ends]))
+        docs = pa.table({
+            "doc_id": rows["doc_id"], "n_words": n_known, "n_tokens": n_words + 1, "size": add(size.astype(np.int64)) + 1,
+            "base": add(base) + np.log10((n_docs + 1) / (n + v + 1)),
+            "score": add(score.astype(float)) + end_score + n_known * np.log10(1 - share if n_docs else 1)})
+        return word_contexts.split_rows(uuid.uuid4().int >> 65, docs, word_contexts.context_keys(before, last, word, bits)[known],
+                                        ~out[known], bits, buckets)
+
+    contexts = word_table.write_split(word_table.join_by_position(
+        split, word_table.describe_words(split, describe), follow, word_table.SPLIT_SCHEMA))
+    weights = word_contexts.learn_everywhere(contexts, bits, below)
+
+    def describe_contexts(keys: pa.Array, own: np.ndarray) -> pa.Table:
+        return pa.table({"score": word_contexts.score(keys.to_numpy(), own, bits, below.value, weights).astype(np.float32)})
+
+    def finish(rows: pa.Table, codes: np.ndarray, answers: pa.Table | None) -> pa.Table:
+        score = answers["score"].to_numpy().astype(float) if answers is not None else np.zeros(0)
+        total = rows["score"].to_numpy() + word_table.sums_by_document(rows, score[codes])
         return pa.table({
-            "doc_id": rows["doc_id"], "held_out": held_out(rows["doc_id"].to_numpy()), "n_tokens": n_tokens,
-            "n_known": add(((size > 0) & (own > 0)).astype(np.int64)) + int(n_docs > 0),
-            "train_tokens": np.full(len(rows), n, np.int64),
-            "base_score": add(base) + np.log10((n_docs + 1) / (n + v + 1)), "score": total,
-            "bits_per_byte": -total / np.log10(2) / (add(size.astype(np.int64)) + 1)})
+            "doc_id": rows["doc_id"], "held_out": held_out(rows["doc_id"].to_numpy()), "n_tokens": rows["n_tokens"],
+            "n_known": rows["n_words"], "train_tokens": np.full(len(rows), n, np.int64),
+            "base_score": rows["base"], "score": total,
+            "bits_per_byte": -total / np.log10(2) / rows["size"].to_numpy()})
 
     return word_table.join_by_position(
-        split, word_table.describe_words(split, describe), finish,
+        contexts, word_table.describe_words(contexts, describe_contexts), finish,
         "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, "
         "score double, bits_per_byte double")
 

@@ -1,0 +1,148 @@
+"""Chances of known words after the one or two words before them, by mixed bit predictors.
+
+Known words are numbered, and a number is told bit by bit. Three contexts predict
+each bit: none (the counts of words), the word before, and the two words before.
+A weight set chosen by how often the contexts were seen mixes the predictions in
+the logistic domain. Contexts are counted over all training text and every
+distinct context and word is scored once.
+
+A word with its context is one integer: the word before, a hash of the one
+before that, and the word. All words after one word meet in one group.
+"""
+
+from __future__ import annotations
+
+import pickle
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+
+from hopscope.llm.word_table import pack, unpack
+
+_MIX = np.uint64(0x9E3779B97F4A7C15)
+_SURE = 6  # confidence classes of a context
+_BATCH = 4096
+_LEARN = 0.02
+
+
+def context_keys(before: np.ndarray, last: np.ndarray, word: np.ndarray, bits: int) -> np.ndarray:
+    """Words of ``bits`` bits with the two before them (``before``, then ``last``), as integers of 63 bits."""
+    hashed = (before.astype(np.uint64) + np.uint64(1)) * _MIX >> np.uint64(1 + 2 * bits)
+    return last.astype(np.int64) << (63 - bits) | hashed.astype(np.int64) << bits | word
+
+
+def split_rows(block: int, docs: pa.Table, keys: np.ndarray, counted: np.ndarray, bits: int, buckets: int) -> pa.Table:
+    """Rows as ``word_table.split_corpus`` writes them, with context keys as words."""
+    keys, where = np.unique(keys, return_inverse=True)
+    counts = np.bincount(where[counted], minlength=len(keys))
+    last = (keys >> (63 - bits)).astype(np.uint64)
+    bucket = ((last + np.uint64(1)) * _MIX >> np.uint64(33)).astype(np.int64) % buckets
+    order = np.argsort(bucket, kind="stable")
+    number_of = np.empty(len(order), np.int64)
+    number_of[order] = np.arange(len(order))
+    rows = [(-1, "texts", pickle.dumps((pack(docs), pack(pa.table({"code": number_of[where]})))))]
+    ends = np.searchsorted(bucket[order], np.arange(buckets + 1))
+    for b in np.flatnonzero(np.diff(ends)):
+        at = order[ends[b]:ends[b + 1]]
+        rows.append((int(b), "words", pack(pa.table({"word": keys[at], "n": counts[at]}))))
+    return pa.table([pa.array([block] * len(rows), pa.int64()), *(
+        pa.array(c, t) for c, t in zip(zip(*rows), (pa.int32(), pa.string(), pa.binary())))],
+        names=["block", "bucket", "kind", "payload"])
+
+
+def _node_counts(keys: np.ndarray, counts: np.ndarray, shift: int) -> np.ndarray:
+    """For sorted keys, the count of all that share the bits above ``shift``."""
+    new = np.flatnonzero(np.diff(keys >> shift, prepend=-1))
+    return np.repeat(np.add.reduceat(counts, new), np.diff(np.append(new, len(keys))))
+
+
+def _bit_steps(keys: np.ndarray, counts: np.ndarray, bits: int, below: np.ndarray, left_out: int):
+    """For each bit: the rows with a seen context, their inputs and weight sets, and the rows that need no more.
+
+    Inputs are from the view of the bit that the word has; for the other bit they
+    change sign. ``below`` holds the counts of all words with lower numbers.
+    Rows whose contexts end here come with the chance of the rest of their word.
+    """
+    word = keys & (1 << bits) - 1
+    pairs, pair = np.unique(keys >> (63 - bits) << bits | word, return_inverse=True)
+    pair_counts = np.bincount(pair, counts, len(pairs)).astype(np.int64)
+
+    def plain(rows, shift):
+        low = word[rows] >> shift << shift
+        return below[np.minimum(low + (1 << shift), len(below) - 1)] - below[low]
+
+    rows = np.arange(len(keys))
+    one, two = _node_counts(pairs, pair_counts, bits)[pair], _node_counts(keys, counts, bits)
+    for shift in range(bits - 1, -1, -1):
+        every = plain(rows, shift + 1)
+        seen = one[rows] > left_out
+        ended = rows[~seen]
+        rest = np.log(plain(ended, 0) / every[~seen])
+        rows, every = rows[seen], every[seen]
+        next_one, next_two = _node_counts(pairs, pair_counts, shift)[pair], _node_counts(keys, counts, shift)
+        here = plain(rows, shift)
+        open_ = here < every  # else no word has the other bit
+        at, chance = rows[open_], here[open_] / every[open_]
+        inputs, gate = [np.log(chance / (1 - chance))], 0
+        for total, taken in ((one, next_one), (two, next_two)):
+            n = np.maximum(total[at] - left_out, 0)
+            chance = (np.maximum(taken[at] - left_out, 0) + chance) / (n + 1)
+            inputs.append(np.log(chance / (1 - chance)))
+            gate = gate * _SURE + np.minimum(np.log2(n + 1), _SURE - 1).astype(np.int64)
+        yield at, np.stack(inputs), gate, ended, rest
+        one, two = next_one, next_two
+
+
+def start_weights() -> np.ndarray:
+    """One weight set for each pair of confidence classes; at first the longest context decides."""
+    return np.tile([0.0, 0.3, 0.7], (_SURE**2, 1))
+
+
+def learn(keys: np.ndarray, counts: np.ndarray, bits: int, below: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Weights learnt from all counted keys, each predicted as if seen once less, and the bits behind each set."""
+    weights, tried = start_weights(), np.zeros(_SURE**2)
+    kept = np.flatnonzero(counts)
+    kept = kept[np.argsort(keys[kept])]
+    keys, counts = keys[kept], counts[kept]
+    for rows, inputs, gate, _, _ in _bit_steps(keys, counts, bits, below, 1) if len(keys) else ():
+        mixed_up = np.random.default_rng(3).permutation(len(rows))
+        for start in range(0, len(rows), _BATCH):
+            at = mixed_up[start:start + _BATCH]
+            x, g, n = inputs[:, at], gate[at], counts[rows[at]]
+            wrong = n / (1 + np.exp(np.clip(np.einsum("kn,nk->n", x, weights[g]), -12, 12)))
+            total = np.bincount(g, n, _SURE**2)
+            step = np.stack([np.bincount(g, wrong * v, _SURE**2) for v in x], 1)
+            weights += _LEARN * step / np.maximum(total, 1)[:, None]
+            tried += total
+    return weights, tried
+
+
+def score(keys: np.ndarray, counts: np.ndarray, bits: int, below: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """The log10 chance of each key's word in its context, among known words."""
+    order = np.argsort(keys)
+    keys, counts, total = keys[order], counts[order], np.zeros(len(keys))
+    for rows, inputs, gate, ended, rest in _bit_steps(keys, counts, bits, below, 0) if len(keys) else ():
+        total[ended] += rest
+        total[rows] -= np.logaddexp(0, -np.einsum("kn,nk->n", inputs, weights[gate]))
+    found = np.empty(len(keys))
+    found[order] = total / np.log(10)
+    return found
+
+
+def learn_everywhere(split: DataFrame, bits: int, below) -> np.ndarray:
+    """Learn in every group of contexts and average the weights by the bits behind them."""
+
+    def part(group: pa.Table) -> pa.Table:
+        rows = pa.concat_tables([unpack(p) for p in group["payload"].to_pylist()])
+        keys, where = np.unique(rows["word"].to_numpy(), return_inverse=True)
+        weights, tried = learn(keys, np.bincount(where, rows["n"].to_numpy(), len(keys)).astype(np.int64), bits, below.value)
+        return pa.table({"weights": [weights.ravel()], "tried": [tried]})
+
+    total, tried = start_weights(), np.ones((_SURE**2, 1))
+    for row in (split.where("kind = 'words'").select("bucket", "payload").groupBy("bucket")
+                .applyInArrow(part, "weights array<double>, tried array<double>").collect()):
+        n = np.array(row.tried)[:, None]
+        total += n * np.reshape(row.weights, total.shape)
+        tried += n
+    return total / tried

@@ -204,9 +204,15 @@ def split_corpus(docs: DataFrame, cut: Callable[[pa.Array], pa.ListArray],
             del codes, words, tally, order, number_of, rows
             pa.default_memory_pool().release_unused()
 
+    return write_split(docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).mapInArrow(split, SPLIT_SCHEMA))
+
+
+def write_split(rows: DataFrame) -> DataFrame:
+    """Write rows of ``SPLIT_SCHEMA`` as a table bucketed by block."""
+    spark = rows.sparkSession
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     path = scratch_path(spark, "words")
     name = "words_" + path.rsplit("-", 1)[1]
-    rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).mapInArrow(split, SPLIT_SCHEMA)
     (rows.write.format("parquet").partitionBy("kind").bucketBy(partitions, "block")
      .option("path", path).option("compression", "none").saveAsTable(name))
     return spark.table(name)

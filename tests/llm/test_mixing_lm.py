@@ -9,7 +9,7 @@ from collections import Counter
 
 import numpy as np
 
-from hopscope.llm import mixing_lm
+from hopscope.llm import mixing_lm, word_contexts
 
 
 def corpus():
@@ -43,10 +43,38 @@ def test_scores(spark):
 def test_chances_of_spellings_add_up():
     words, counts = [b"ab", b"ac", b"a"], np.array([5, 2, 1])
     table = mixing_lm.count_bits(words)
-    mixer, share = mixing_lm.train(words, counts, counts.astype(float), table, 8)
+    mixer = mixing_lm.train(words, counts, counts.astype(float), table)
     firsts = [bytes([b]) for b in range(256) if b != 32]
     assert 0 < (10 ** mixing_lm.spelling_scores(firsts, table, mixer)).sum() <= 1
-    assert 0 < share < 1
+    assert 0 < mixing_lm.unseen_share(counts) < 1
+
+
+def test_chances_after_a_context_add_up():
+    rng = np.random.default_rng(2)
+    word = rng.integers(0, 11, 400) * rng.integers(0, 2, 400)
+    keys, counts = np.unique(word_contexts.context_keys(word[:-2], word[1:-1], word[2:], 4), return_counts=True)
+    below = np.concatenate([[0], np.cumsum(np.bincount(word, minlength=11) + 1)])
+    weights, _ = word_contexts.learn(keys, counts, 4, below)
+    every = np.arange(11)
+    for before, last in ((word[0], word[1]), (3, 4), (11, 11)):
+        asked = word_contexts.context_keys(np.full(11, before), np.full(11, last), every, 4)
+        both = np.union1d(keys, asked)
+        own = np.zeros(len(both), np.int64)
+        own[np.searchsorted(both, keys)] = counts
+        found = word_contexts.score(both, own, 4, below, weights)[np.searchsorted(both, asked)]
+        assert math.isclose((10**found).sum(), 1, rel_tol=1e-9)
+
+
+def test_word_order_counts(spark):
+    # Made up for the test: one sentence many times, then its words in order and shuffled.
+    sentence = "the old boat left the small harbour before the first storm of the year".split()
+    shuffled = random.Random(3).sample(sentence, len(sentence))
+    texts = [" ".join(sentence)] * 40 + [" ".join(shuffled)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    rows = mixing_lm.score_documents(docs, lambda ids: ids >= 39).where("held_out").orderBy("doc_id").collect()
+    assert rows[0].n_known == rows[1].n_known == len(sentence) + 1
+    assert math.isclose(rows[0].base_score, rows[1].base_score)
+    assert rows[0].score > rows[1].score + 5
 
 
 def test_empty_table(spark):
