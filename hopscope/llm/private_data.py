@@ -132,7 +132,6 @@ def revealing_words(docs: DataFrame, entities: DataFrame) -> DataFrame:
             .where((F.col("with_both") >= LEAST_EVIDENCE) & (F.col("places") >= LEAST_EVIDENCE)))
     near = _written(near)
     with_word = (docs.select(F.explode(_words(F.col("text"))).alias("word"))
-                 .join(near.select("word").distinct(), "word", "left_semi")
                  .groupBy("word").agg(F.count(F.lit(1)).alias("with_word")))
     known_bits = F.log(F.lit(float(max(1, entities.count()))) / F.col("with_entity"))
     disclosed = 1 - F.log(F.col("with_word") / F.col("with_both")) / F.nullif(known_bits, F.lit(0.0))
