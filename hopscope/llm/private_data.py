@@ -146,8 +146,9 @@ def find_private(docs: DataFrame) -> DataFrame:
     """
     entities = _written(find_entities(docs))
     revealing = _written(revealing_words(docs, entities))
-    held = (docs.select("doc_id", F.explode(_words(F.col("text"))).alias("word")).join(revealing, "word")
-            .groupBy("doc_id").agg(F.map_from_entries(F.collect_list(F.struct("word", "disclosed"))).alias("words")))
+    # Written, so that Spark knows its size before it decides whether texts must move to meet it.
+    held = _written(docs.select("doc_id", F.explode(_words(F.col("text"))).alias("word")).join(revealing, "word")
+                    .groupBy("doc_id").agg(F.map_from_entries(F.collect_list(F.struct("word", "disclosed"))).alias("words")))
     pattern = F.concat(F.lit(r"(?<![\p{L}\p{M}])(?:"), F.array_join(F.map_keys("words"), "|"), F.lit(r")(?![\p{L}\p{M}])"))
     placed = (docs.select("doc_id", "text").join(held, "doc_id").withColumn("pattern", pattern)
               .withColumn("values", F.regexp_extract_all("text", F.col("pattern"), F.lit(0)))
