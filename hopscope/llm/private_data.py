@@ -12,7 +12,8 @@ come from the lengths of a text's pieces between matches.
 
 Defined cases: NULL texts are empty. Ids are taken to be unique; a document that
 is repeated under another id counts again, but a word needs ``LEAST_EVIDENCE``
-different surroundings near an entity, so copies of one passage prove nothing.
+different pairs of neighbours near an entity, and more than one for every two
+documents, so exact and altered copies of one passage prove nothing.
 """
 
 from __future__ import annotations
@@ -35,7 +36,7 @@ _BYTE = r"0*+(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9][0-9]?)?"
 _WORD = r"[\p{L}\p{M}]++"
 
 NEAR_CHARS = 100  # on either side of an entity
-LEAST_EVIDENCE = 3
+LEAST_EVIDENCE = 5
 GENERALISED = 0.8  # share of an entity's information that a word may not reach
 REMOVED = 0.95
 
@@ -129,7 +130,7 @@ def revealing_words(docs: DataFrame, entities: DataFrame) -> DataFrame:
             .groupBy("entity", F.col("w.word").alias("word"))
             .agg(F.first("with_entity").alias("with_entity"), F.count_distinct("doc_id").alias("with_both"),
                  F.count_distinct("w.place").alias("places"))
-            .where((F.col("with_both") >= LEAST_EVIDENCE) & (F.col("places") >= LEAST_EVIDENCE)))
+            .where((F.col("places") >= LEAST_EVIDENCE) & (F.col("places") * 2 > F.col("with_both"))))
     near = _written(near)
     with_word = (docs.select(F.explode(_words(F.col("text"))).alias("word"))
                  .groupBy("word").agg(F.count(F.lit(1)).alias("with_word")))
