@@ -115,6 +115,31 @@ def _leaves(edge_keys: list[str]) -> list:
     return [F.col(f"f.{k}") == F.col(f"g.{k}") for k in edge_keys] + [F.col("f.id") == F.col("g.src")]
 
 
+class FrontierJoin:
+    """Joins each round's frontier to the edges that leave it, in the way that fits its size.
+
+    ``graph`` has columns ``edge_keys + [src, dst]``. A frontier is broadcast if
+    it fits the session's threshold or, if given, has at most ``broadcast_rows``.
+    """
+
+    def __init__(self, graph: DataFrame, edge_keys: list[str], broadcast_rows: int | None = None):
+        self.graph, self.edge_keys, self.broadcast_rows = graph, edge_keys, broadcast_rows
+        self.most_bytes = broadcast_bytes(graph.sparkSession)
+        self.placed: PlacedEdges | None = None
+
+    def joined(self, frontier: DataFrame, n_rows: int, n_bytes: int) -> DataFrame:
+        """Frontier rows (alias ``f``) with the edges that leave them (alias ``g``)."""
+        small = n_bytes <= self.most_bytes if self.broadcast_rows is None else n_rows <= self.broadcast_rows
+        if small:
+            return F.broadcast(frontier.alias("f")).join(self.graph.alias("g"), on=_leaves(self.edge_keys))
+        self.placed = self.placed or PlacedEdges(self.graph, self.edge_keys)
+        return self.placed.joined(frontier)
+
+    def release(self) -> None:
+        if self.placed:
+            self.placed.release()
+
+
 @dataclass
 class SearchResult:
     """Least hop counts of one or more searches.
@@ -150,7 +175,8 @@ def hop_distances(edges: DataFrame, seeds: DataFrame, *, keys: list[str] | tuple
                   edge_keys: list[str] | tuple = (), max_dist: int | None = None,
                   limit_col: str | None = None,
                   broadcast_rows: int | None = None,
-                  bound: DataFrame | None = None) -> SearchResult:
+                  bound: DataFrame | None = None,
+                  settled: DataFrame | None = None) -> SearchResult:
     """Least hop counts from the seeds of every search.
 
     ``edges`` has columns ``edge_keys + [src, dst]``; rows with NULL ``dst``
@@ -171,6 +197,10 @@ def hop_distances(edges: DataFrame, seeds: DataFrame, *, keys: list[str] | tuple
     strictly below its bound. With earlier distances as the bound and the
     heads of new edges as seeds, this updates distances after edges are added
     while touching only the vertices that get closer.
+
+    ``settled`` (columns ``keys + [id, dist]``) has vertices that an earlier run
+    has expanded already. They keep their distance, are not expanded again and
+    are part of the result.
     """
     keys = list(keys)
     edge_keys = list(edge_keys)
@@ -186,12 +216,12 @@ def hop_distances(edges: DataFrame, seeds: DataFrame, *, keys: list[str] | tuple
              .persist(StorageLevel.MEMORY_AND_DISK))
     try:
         return _search(graph, seeds, keys, edge_keys, vkeys, carry, max_dist, limit_col,
-                       broadcast_rows, bound)
+                       broadcast_rows, bound, settled)
     finally:
         graph.unpersist()
 
 
-class _VisitedTable:
+class VisitedTable:
     """Everything a search has visited, in a table bucketed by search key and id.
 
     The table lives under the checkpoint folder. Because it is bucketed the
@@ -217,10 +247,11 @@ class _VisitedTable:
             self.buckets = min(partitions, wanted)
         self.created = False
 
-    def append(self, df: DataFrame) -> tuple[int, int]:
-        """Add rows; returns their number and their size in a broadcast."""
+    def append(self, df: DataFrame, counted=None) -> tuple[int, int]:
+        """Add rows; returns the number of those that are ``counted`` (all, if not given) and their size in a broadcast."""
         obs = Observation(self.name)
-        writer = (df.observe(obs, F.count(F.lit(1)).alias("n"), F.sum(row_bytes(df)).alias("bytes"))
+        counted = F.lit(True) if counted is None else counted
+        writer = (df.observe(obs, F.count_if(counted).alias("n"), F.sum(F.when(counted, row_bytes(df))).alias("bytes"))
                   .write.format("parquet")
                   .bucketBy(self.buckets, *self.vkeys).option("path", self.path))
         writer.mode("append" if self.created else "errorifexists").saveAsTable(self.name)
@@ -233,12 +264,16 @@ class _VisitedTable:
     def close(self) -> DataFrame:
         """Forget the catalog entry and return the rows as a plain Parquet read."""
         schema = self.table().schema
-        self.spark.sql(f"DROP TABLE IF EXISTS {self.name}")
+        self.drop()
         return self.spark.read.schema(schema).parquet(self.path)
 
+    def drop(self) -> None:
+        """Forget the catalog entry; the files stay."""
+        self.spark.sql(f"DROP TABLE IF EXISTS {self.name}")
+
 
 def _search(graph, seeds, keys, edge_keys, vkeys, carry, max_dist, limit_col,
-            broadcast_rows, bound) -> SearchResult:
+            broadcast_rows, bound, settled) -> SearchResult:
     spark = seeds.sparkSession
     limits = None
     if bound is not None:
@@ -260,23 +295,37 @@ def _search(graph, seeds, keys, edge_keys, vkeys, carry, max_dist, limit_col,
         start.groupBy(*vkeys).agg(F.min("dist").alias("dist"), *[F.first(c).alias(c) for c in carry]),
         "search-seeds", F.min("dist").alias("lo"), F.max("dist").alias("hi"))
     if int(bounds["n"]) == 0:
-        return SearchResult(start.select(*vkeys, "dist"), [], 0, 0)
+        found = start.select(*vkeys, "dist")
+        return SearchResult(found if settled is None else found.unionByName(settled.select(*found.columns)), [], 0, 0)
     level, hi = int(bounds["lo"]), int(bounds["hi"])
-    staggered = hi > level
     row = [*vkeys, "dist", *carry]
-    most_bytes = broadcast_bytes(spark)
-
     n_seeds = int(bounds["n"])
 
     def max_rows() -> int:
         # Every search visits at most every vertex: two per edge plus its seeds.
         return (n_seeds if keys else 1) * 2 * graph.count() + n_seeds
 
-    visited = _VisitedTable(spark, vkeys, "search-visited", max_rows)
+    visited = VisitedTable(spark, vkeys, "search-visited", max_rows)
+    expansion = FrontierJoin(graph, edge_keys, broadcast_rows)
+    try:
+        if settled is not None:  # stored as negative numbers, which no frontier has
+            visited.append(settled.select(*vkeys, (-1 - F.col("dist")).cast("bigint").alias("dist"),
+                                          *[F.lit(None).cast(start.schema[c].dataType).alias(c) for c in carry]))
+        sizes, rounds = _search_levels(visited, expansion, start, level, hi, row, vkeys, keys, carry, max_dist, limit_col, improving)
+        dist = F.when(F.col("dist") < 0, -1 - F.col("dist")).otherwise(F.col("dist"))
+        distances = visited.close().select(*vkeys, dist.cast("bigint").alias("dist"))
+    finally:
+        visited.drop()
+        expansion.release()
+    return SearchResult(distances, sizes, level, rounds)
+
+
+def _search_levels(visited, expansion, start, level, hi, row, vkeys, keys, carry, max_dist, limit_col,
+                   improving) -> tuple[list[int], int]:
+    """Fill the visited table level by level; returns the level sizes and the number of rounds."""
+    staggered = hi > level
     n_frontier, n_bytes = visited.append(start.where(F.col("dist") == level).select(*row))
-    placed = None
     sizes = [n_frontier]
-    first_level = level
     rounds = 0
 
     while True:
@@ -286,12 +335,7 @@ def _search(graph, seeds, keys, edge_keys, vkeys, carry, max_dist, limit_col,
             active = visited.table().where(F.col("dist") == level).select(*row)
             if limit_col:
                 active = active.where(F.col(limit_col).isNull() | (F.col("dist") < F.col(limit_col)))
-            small = n_bytes <= most_bytes if broadcast_rows is None else n_frontier <= broadcast_rows
-            if small:
-                reached = F.broadcast(active.alias("f")).join(graph.alias("g"), on=_leaves(edge_keys))
-            else:
-                placed = placed or PlacedEdges(graph, edge_keys)
-                reached = placed.joined(active)
+            reached = expansion.joined(active, n_frontier, n_bytes)
             candidates = (reached
                           .select(*[F.col(f"f.{k}").alias(k) for k in keys],
                                   F.col("g.dst").alias("id"),
@@ -319,8 +363,4 @@ def _search(graph, seeds, keys, edge_keys, vkeys, carry, max_dist, limit_col,
             rest = int(start.where(F.col("dist") > level).agg(F.min("dist")).first()[0])
             sizes.extend([0] * (rest - level - 1))
             level = rest - 1
-
-    if placed:
-        placed.release()
-    distances = visited.close().select(*vkeys, F.col("dist").cast("bigint").alias("dist"))
-    return SearchResult(distances, sizes, first_level, rounds)
+    return sizes, rounds

@@ -18,10 +18,13 @@ from pyspark.sql import functions as F
 from hopscope.functions.colors import INFINITY_32
 from hopscope.operators.state import init_state
 from hopscope.operators.adjacency import build_adjacency
+from hopscope.operators.search import hop_distances
 from hopscope.plans.hops import hop_state, result_lines, search_from
+from hopscope.plans.saved_searches import latest_round, run_rounds, written_states
+from hopscope.session import scratch_path
 from hopscope.sources import edge_text as et
-from hopscope.sources.sinks import write_lines
-from hopscope.sources.state_text import write_state
+from hopscope.sources.sinks import folder_exists, write_lines
+from hopscope.sources.state_text import parse_state_lines, write_state
 from hopscope.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -84,6 +87,64 @@ def run_prepare(lines: DataFrame, source: str, out_path: str,
     return state
 
 
+@dataclass
+class SearchReport:
+    """What a search job did."""
+
+    rounds: int
+    source_is_user: bool
+    result: DataFrame
+
+
+def run_two_phases(lines: DataFrame, out_dir: str, source: str = "1", files: int = 8) -> SearchReport:
+    """Prepare seeded state files from edge text, then search from those files until a round changes nothing.
+
+    Everything goes to the new folder ``out_dir``: the seeded state to
+    ``run-0/input-bfs``, each round's state to ``run-0/output-bfs-N``, all in
+    ``files`` part files with each user in one, and lines that give no edge to
+    ``rejected``. Fails if the folder exists. The result is what the last round's
+    folder holds.
+    """
+    spark = lines.sparkSession
+    if folder_exists(spark, out_dir):
+        raise FileExistsError(out_dir)
+    edges = et.layout_safe_edges(lines)
+    lines.join(edges.select("path", "line_no"), ["path", "line_no"], "left_anti").write.parquet(f"{out_dir}/rejected")
+    prepared = f"{out_dir}/run-0/input-bfs"
+    write_state(seeded_state(edges, source).repartition(files, "id"), prepared, single_file=False)
+    seeded = parse_state_lines(spark.read.text(prepared).select(
+        F.lit(0).cast("bigint").alias("search_id"), F.lit("run-0/input-bfs/part").alias("path"),
+        F.monotonically_increasing_id().alias("line_no"), F.col("value").alias("line")))
+    if seeded.isEmpty():
+        return SearchReport(0, False, seeded.select("id", "dist", "color", "followers"))
+    run_rounds(seeded, out_dir, least_files=files)
+    result = latest_round(written_states(spark, out_dir))
+    rounds = result.agg(F.max("round")).first()[0]
+    log.info("search from %r finished after %d rounds", source, rounds)
+    return SearchReport(rounds, not seeded.where(F.col("dist") == 0).isEmpty(), result.select("id", "dist", "color", "followers"))
+
+
+def two_phase_edge_search(spark: SparkSession, data_dir: str, source: str = "1") -> DataFrame:
+    """Both phases over ``edge_lines``: the finished state, one row per user and reached vertex."""
+    return run_two_phases(_lines(spark, data_dir), scratch_path(spark, "two-phases"), source).result
+
+
+def rounds_by_source(edges: DataFrame, sources: DataFrame) -> DataFrame:
+    """``source, rounds``: how many rounds a search from each distinct ``source`` runs, the empty last one included."""
+    sources = sources.distinct()
+    users = edges.select(F.col("src").alias("source")).distinct()
+    seeds = sources.join(users, "source", "left_semi").select("source", F.col("source").alias("id"), F.lit(0).cast("bigint").alias("dist"))
+    depth = hop_distances(edges.select("src", "dst"), seeds, keys=["source"]).distances.groupBy("source").agg(F.max("dist").alias("depth"))
+    return sources.join(depth, "source", "left").select("source", (F.coalesce("depth", F.lit(0)) + 1).cast("int").alias("rounds"))
+
+
+def edge_file_search_rounds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rounds of the main search job for its default source and for every source that requests name, as typed."""
+    asked = read_table(spark, data_dir, "bfs_requests").select("source").where(F.col("source").isNotNull())
+    default = spark.range(1).select(F.lit("1").alias("source"))
+    return rounds_by_source(et.tab_edges(_lines(spark, data_dir)), asked.unionByName(default))
+
+
 def text_search(lines: DataFrame, source: str) -> DataFrame:
     """Finished text-keyed search over tab-dialect edges: ``id, dist, color, followers``."""
     edges = et.tab_edges(lines).select("src", "dst")
@@ -101,15 +162,6 @@ def bfs_from_edge_file_single_output(spark: SparkSession, data_dir: str,
     return text_search(_lines(spark, data_dir), source)
 
 
-@dataclass
-class SearchReport:
-    """What a search job did."""
-
-    rounds: int
-    source_is_user: bool
-    result: DataFrame
-
-
 def run_text_search(lines: DataFrame, source: str, out_path: str, *,
                     quarantine_path: str | None = None, single_file: bool = False) -> SearchReport:
     """Search job: read tab edges, search to completion, write tuple text lines.
@@ -186,3 +238,16 @@ TEXT_SEARCH_SQL = (
     "SELECT coalesce(a.id, w.id) AS id, w.dist, "
     "CASE WHEN w.dist IS NULL THEN 'WHITE' ELSE 'BLACK' END AS color, "
     "coalesce(a.followers, []::VARCHAR[]) AS followers FROM adj a FULL JOIN walk w ON a.id = w.id")
+
+_LAYOUT_SAFE = "NOT regexp_matches(src || dst, '[,|]') AND src <> 'null' AND dst <> 'null'"
+TWO_PHASE_SQL = TEXT_SEARCH_SQL.replace(TAB_EDGES_SQL, "SELECT * FROM (" + WHITESPACE_EDGES_SQL + ") WHERE " + _LAYOUT_SAFE)
+
+SEARCH_ROUNDS_SQL = (
+    "WITH RECURSIVE t AS (" + TAB_EDGES_SQL + "), edges AS (SELECT DISTINCT src, dst FROM t WHERE dst IS NOT NULL AND src <> dst), "
+    "asked AS (SELECT '1' AS source UNION SELECT source FROM bfs_requests WHERE source IS NOT NULL), "
+    "walk(source, id, dist) USING KEY (source, id) AS ("
+    "  SELECT source, source, 0::BIGINT FROM asked WHERE source IN (SELECT src FROM t) "
+    "  UNION "
+    "  SELECT w.source, e.dst, min(w.dist + 1) FROM walk w JOIN edges e ON e.src = w.id "
+    "  LEFT JOIN recurring.walk seen ON seen.source = w.source AND seen.id = e.dst WHERE seen.id IS NULL GROUP BY w.source, e.dst) "
+    "SELECT a.source, (coalesce(max(w.dist), 0) + 1)::INT AS rounds FROM asked a LEFT JOIN walk w USING (source) GROUP BY a.source")

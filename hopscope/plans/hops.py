@@ -22,6 +22,7 @@ from hopscope.functions.colors import (BLACK, GRAY, INFINITY_64, TEXT_BLACK, TEX
                                        WHITE, color_after)
 from hopscope.operators.adjacency import build_adjacency, follower_adjacency, source_seed
 from hopscope.operators.search import SearchResult, hop_distances
+from hopscope.session import scratch_path
 from hopscope.sources.sinks import write_lines
 from hopscope.sources.tables import read_table
 
@@ -187,28 +188,41 @@ def write_round_history(history: DataFrame, path: str) -> None:
     history.write.mode("errorifexists").partitionBy("round").parquet(path)
 
 
-def read_round_state(spark: SparkSession, path: str, round_no: int) -> DataFrame:
-    """Read back the state written for one round (partition pruning reads one folder)."""
-    return (spark.read.parquet(path).where(F.col("round") == round_no)
-            .select("id", "dist", "color"))
+def resume_rounds(follows: DataFrame, saved: DataFrame) -> DataFrame:
+    """Finish the search from each saved round, all of them in one run.
+
+    ``saved`` has rows ``round, id, dist, color`` as :func:`write_round_history`
+    writes them. A round's GRAY vertices are its frontier, and its BLACK ones are
+    settled and never expanded again. Columns of the result: ``start_round``,
+    ``id``, ``dist`` and ``color``, which is never GRAY.
+    """
+    saved = saved.select(F.col("round").cast("int").alias("start_round"), "id", "dist", "color")
+    reached = ["start_round", "id", "dist"]
+    found = hop_distances(follows.select("src", "dst"), saved.where(F.col("color") == GRAY).select(*reached), keys=["start_round"],
+                          settled=saved.where(F.col("color") == BLACK).select(*reached)).distances
+    waiting = saved.where(F.col("color") == WHITE).select("start_round", "id")
+    return waiting.join(found, ["start_round", "id"], "full_outer").select(
+        *reached, F.when(F.col("dist").isNull(), F.lit(WHITE)).otherwise(F.lit(BLACK)).alias("color"))
 
 
 def resume_from_round(follows: DataFrame, history_path: str, round_no: int) -> DataFrame:
-    """Finish the search from the state written for ``round_no`` by :func:`write_round_history`.
+    """Finish the search from the state written for ``round_no``; equals the search run from the start.
 
-    The round's GRAY vertices are the frontier and its BLACK vertices are
-    settled; the result equals the search run from the start.
+    Only that round's folder is read.
     """
-    from hopscope.plans.saved_searches import fixpoint_state
-
-    spark = follows.sparkSession
-    saved = read_round_state(spark, history_path, round_no)
+    saved = follows.sparkSession.read.parquet(history_path).where(F.col("round") == round_no)
     adjacency = build_adjacency(follows.select("src", "dst"))
     empty = F.array().cast(adjacency.schema["followers"].dataType)
-    state = (saved.join(adjacency, "id", "left")
-             .select(F.lit(0).cast("bigint").alias("search_id"), F.lit(round_no).alias("round"),
-                     "id", "dist", "color", F.coalesce("followers", empty).alias("followers")))
-    return fixpoint_state(state).drop("search_id")
+    return (resume_rounds(follows, saved).join(adjacency, "id", "left")
+            .select("id", "dist", "color", F.coalesce("followers", empty).alias("followers")))
+
+
+def saved_state_resume_rows(spark: SparkSession, data_dir: str, source=1) -> DataFrame:
+    """Write the state after every round of the flagship search, then finish the search from each of them."""
+    follows = read_table(spark, data_dir, "follows")
+    path = scratch_path(spark, "history")
+    write_round_history(round_history(search_from(follows, source)), path)
+    return resume_rounds(follows, spark.read.parquet(path))
 
 
 def result_lines(state: DataFrame) -> DataFrame:
@@ -311,3 +325,7 @@ ENCODE_RESULT_LINES_SQL = (
     "SELECT id, '(''' || id::VARCHAR || ''', ''' || coalesce(dist::VARCHAR, '9223372036854775807') "
     "|| '|' || CASE WHEN color = 'BLACK' THEN 'NEGRO' ELSE 'BLANCO' END || '|' "
     "|| array_to_string(followers, ',') || ''')' AS line FROM hops")
+
+SAVED_STATE_RESUME_SQL = (
+    "WITH hops AS (" + FOLLOWER_HOPS_SQL + "), r AS (SELECT coalesce(max(dist), 0) + 1 AS last FROM hops) "
+    "SELECT g.k::INT AS start_round, h.id, h.dist, h.color FROM hops h, r, generate_series(0, r.last) AS g(k)")

@@ -2,14 +2,12 @@
 
 Each saved search has its own graph, carried only by its follower lists, and
 text ids. The jobs read the state, check it, advance it by one round, or run
-it to its fixed point, and write every round as ``run-<search>/output-bfs-<N>``
-in the saved text layout so that any round can be resumed.
-
-The fixed point is computed in closed form with the frontier search of
-:mod:`hopscope.operators.search`: BLACK vertices keep their distance, and every
-other vertex gets the least of its saved distance and, over GRAY vertices
-``g``, ``dist(g)`` plus the fewest edges from ``g`` through vertices that are
-not BLACK. Rounds are then only needed for writing the round folders.
+it until a round changes nothing, and write every round as
+``run-<search>/output-bfs-<N>`` in the saved text layout so that any round can
+be resumed.
+
+Rounds are run by :mod:`hopscope.operators.rounds`, all searches together. They
+pass on only what changed; full states are made when folders are written.
 """
 
 from __future__ import annotations
@@ -22,16 +20,20 @@ from pyspark.sql import functions as F
 
 from hopscope.functions.colors import BLACK, GRAY, WHITE, color_rank, rank_color
 from hopscope.operators import state as st
-from hopscope.operators.search import hop_distances
-from hopscope.sources.sinks import file_system, write_whole
+from hopscope.operators.rounds import last_changes, state_changes, states_by_step
+from hopscope.session import scratch_path
+from hopscope.sources.sinks import append_new_files, file_system, write_whole
 from hopscope.sources.state_text import (encode_state, malformed_state_lines, parse_state_lines,
-                                         state_line, write_state)
+                                         state_line, typed_state_outcomes, write_state)
 from hopscope.sources.tables import read_table
 
 log = logging.getLogger(__name__)
 
 KEYS = ["search_id"]
 
+# Vertices of a search in one file of a round folder.
+USERS_PER_FILE = 1_000_000
+
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "checkpoint_lines")
@@ -131,106 +133,60 @@ def checkpoint_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 def latest_round(parsed: DataFrame) -> DataFrame:
     """Rows of each search's latest saved round only (the state to resume from).
 
-    Rows whose folder names no round count as the state of a search that has no others.
-
-    The latest round is found by a per-search aggregate joined back, not by a
-    window, so a large search is never gathered into one task.
+    A folder that names no round counts as round 0. The latest round is found by
+    a per-search aggregate joined back, not by a window, so a large search is
+    never gathered into one task.
     """
-    last = parsed.groupBy("search_id").agg(F.max("round").alias("_last"))
-    return (parsed.join(last, "search_id")
-            .where(F.col("round").eqNullSafe(F.col("_last"))).drop("_last"))
-
-
-def vertex_state(parsed: DataFrame) -> DataFrame:
-    """One row per search and id: least dist, darkest colour, concatenated sorted followers."""
-    return (parsed.groupBy("search_id", "id")
-            .agg(F.min("dist").alias("dist"), F.max(color_rank(F.col("color"))).alias("rank"),
-                 F.sort_array(F.flatten(F.collect_list("followers"))).alias("followers"),
-                 F.max("round").alias("round"))
-            .select("search_id", "round", "id", "dist", rank_color(F.col("rank")).alias("color"),
-                    "followers"))
-
+    numbered = parsed.withColumn("round", F.coalesce("round", F.lit(0)))
+    last = numbered.groupBy("search_id").agg(F.max("round").alias("_last"))
+    return numbered.join(last, "search_id").where(F.col("round") == F.col("_last")).drop("_last")
 
-def _open_graph(state: DataFrame) -> DataFrame:
-    """Edges of the saved graphs that do not enter a BLACK vertex."""
-    black = state.where(F.col("color") == BLACK).select("search_id", F.col("id").alias("dst"))
-    return st.edges_of_state(state, KEYS).join(black, ["search_id", "dst"], "left_anti")
 
+def load_saved_searches_typed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Saved searches with numeric ids, loaded into a table file by file."""
+    table = scratch_path(spark, "typed-searches")
+    append_new_files(_lines(spark, data_dir), table, typed_state_outcomes)
+    return spark.read.parquet(table).where(F.col("outcome") == "loaded").select(
+        "search_id", "path", "line_no", "round", "id", "dist", "color", "followers")
 
-def _closed_form_search(state: DataFrame) -> DataFrame:
-    """``search_id, id, dist``: least distances from every GRAY vertex through non-BLACK ones."""
-    seeds = state.where((F.col("color") == GRAY) & F.col("dist").isNotNull()).select(
-        "search_id", "id", "dist")
-    return hop_distances(_open_graph(state), seeds, keys=KEYS, edge_keys=KEYS).distances
-
-
-def _merge_found(state: DataFrame, found: DataFrame) -> DataFrame:
-    joined = state.join(found.withColumnRenamed("dist", "found"), ["search_id", "id"], "full_outer")
-    dist = F.when(F.col("color") == BLACK, F.col("dist")).otherwise(
-        F.least(F.col("dist"), F.col("found")))
-    return joined.select(
-        "search_id", "id", dist.alias("dist"),
-        F.when(dist.isNotNull(), F.lit(BLACK)).otherwise(F.lit(WHITE)).alias("color"),
-        F.coalesce(F.col("followers"), F.array().cast(state.schema["followers"].dataType))
-        .alias("followers"))
 
+def bfs_fixpoint_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Final state of every saved search, continued until a round changes nothing.
 
-def fixpoint_state(state: DataFrame) -> DataFrame:
-    """Closed-form fixed point of vertex states (see the module docstring)."""
-    return _merge_found(state, _closed_form_search(state))
+    Every round's state is written to its own folder on the way, and lines that
+    cannot be read are set aside.
+    """
+    out_dir = scratch_path(spark, "fixpoint")
+    return run_fixpoint_job(spark, _lines(spark, data_dir), f"{out_dir}/rounds", quarantine_dir=f"{out_dir}/rejected").select(
+        "search_id", "id", "dist", "color", "followers")
 
 
-def bfs_fixpoint_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Final state of every saved search, continued until nothing changes."""
-    return fixpoint_state(vertex_state(latest_round(parsed_state(spark, data_dir))))
+def fixpoint_round_folders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the round folders of :func:`run_fixpoint_job` hold: each search's state after each round."""
+    out_dir = scratch_path(spark, "fixpoint")
+    run_fixpoint_job(spark, _lines(spark, data_dir), out_dir)
+    return written_states(spark, out_dir).select("search_id", "round", "id", "dist", "color", "followers")
 
 
-def restart_summary(state: DataFrame) -> DataFrame:
-    """What restarting each search does: rounds left, reach and the unreached.
+def restart_summary(saved: DataFrame) -> DataFrame:
+    """What restarting each search does: rounds until no vertex is GRAY, reach and the unreached.
 
-    The rounds left are one more than the deepest level a round-by-round run
-    reaches from the GRAY vertices through vertices that are not BLACK. When a
-    search's GRAY vertices share one distance, as in any consistent saved
-    state, those levels are the closed-form distances shifted by that distance,
-    so the one search serves both answers; only searches with GRAY vertices at
-    mixed distances need a second, unshifted search.
+    ``saved`` has the rows of each search's latest round. Nothing is written but the changes.
     """
-    found = _closed_form_search(state)
-    final = _merge_found(state, found)
-    gray = state.where(F.col("color") == GRAY)
-    stats = gray.groupBy("search_id").agg(F.count(F.lit(1)).alias("n"), F.count("dist").alias("nd"),
-                                          F.min("dist").alias("lo"), F.max("dist").alias("hi"))
-    uniform = stats.where((F.col("n") == F.col("nd")) & (F.col("lo") == F.col("hi"))).select(
-        "search_id", "lo")
-    levels = (found.join(uniform, "search_id").groupBy("search_id")
-              .agg((F.max("dist") - F.first("lo")).alias("depth")))
-    mixed = stats.join(uniform, "search_id", "left_anti").select("search_id")
-    if not mixed.isEmpty():
-        seeds = gray.join(mixed, "search_id", "left_semi").select(
-            "search_id", "id", F.lit(0).cast("bigint").alias("dist"))
-        mixed_levels = (hop_distances(_open_graph(state), seeds, keys=KEYS, edge_keys=KEYS).distances
-                        .groupBy("search_id").agg(F.max("dist").alias("depth")))
-        levels = levels.unionByName(mixed_levels)
-    head = state.groupBy("search_id").agg(
-        F.max("round").alias("round"),
-        F.count_distinct(F.when(F.col("dist") == 0, F.col("id"))).alias("n_zero"),
-        F.min(F.when(F.col("dist") == 0, F.col("id"))).alias("zero_id"),
-        F.count_if(F.col("color") == GRAY).alias("n_gray"))
-    reach = final.groupBy("search_id").agg(
-        F.count_if(F.col("dist").isNotNull()).alias("reached"),
-        F.count_if(F.col("dist").isNull()).alias("unreached"))
-    further = F.when(F.col("n_gray") > 0, F.col("depth") + 1).otherwise(F.lit(0))
-    return (head.join(levels, "search_id", "left").join(reach, "search_id", "left")
-            .select("search_id", F.col("round").cast("int").alias("round"),
-                    F.when(F.col("n_zero") == 1, F.col("zero_id")).alias("source"),
-                    (F.col("round") + further).cast("int").alias("final_round"),
-                    F.col("reached").cast("bigint").alias("reached"),
-                    F.col("unreached").cast("bigint").alias("unreached")))
+    changes = state_changes(saved, st.edges_of_state(saved, KEYS), KEYS)
+    further = last_changes(changes, KEYS)
+    reach = (changes.groupBy("search_id", "id").agg(F.count("dist").alias("n")).groupBy("search_id")
+             .agg(F.count_if(F.col("n") > 0).alias("reached"), F.count_if(F.col("n") == 0).alias("unreached")))
+    at_zero = F.when(F.col("dist") == 0, F.col("id"))
+    head = saved.groupBy("search_id").agg(F.max("round").alias("round"), F.min(at_zero).alias("a"), F.max(at_zero).alias("b"))
+    return (head.join(further, "search_id").join(reach, "search_id")
+            .select("search_id", F.col("round").cast("int").alias("round"), F.when(F.col("a") == F.col("b"), F.col("a")).alias("source"),
+                    (F.col("round") + F.col("last_change")).cast("int").alias("final_round"), "reached", "unreached"))
 
 
 def restart_stopped_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per saved search: the saved round, source, final round, reached and unreached."""
-    return restart_summary(vertex_state(latest_round(parsed_state(spark, data_dir))))
+    return restart_summary(latest_round(parsed_state(spark, data_dir)))
 
 
 # ---------------------------------------------------------------------------
@@ -250,86 +206,86 @@ def _round_folder(out_dir: str, search_id: int, round_no: int) -> str:
 
 
 def read_round_folders(spark: SparkSession, out_dir: str) -> DataFrame:
-    """State lines written by :func:`run_rounds`, as ``search_id, path, line_no, line``."""
+    """State lines written by :func:`run_rounds`, as ``search_id, path, line_no, line``.
+
+    ``path`` starts at the search's folder, so the names above it play no part.
+    """
     raw = spark.read.text(f"{out_dir.rstrip('/')}/run-*/output-bfs-*")
-    path = F.col("_metadata.file_path")
-    return raw.select(F.regexp_extract(path, r"/run-([0-9]+)/", 1).cast("bigint").alias("search_id"),
-                      path.alias("path"), F.monotonically_increasing_id().alias("line_no"),
-                      F.col("value").alias("line"))
+    path = F.regexp_extract(F.col("_metadata.file_path"), r"/(run-[0-9]+/output-bfs-[0-9]+/[^/]*)$", 1)
+    return raw.select(F.regexp_extract(path, r"^run-([0-9]+)/", 1).cast("bigint").alias("search_id"), path.alias("path"),
+                      F.monotonically_increasing_id().alias("line_no"), F.col("value").alias("line"))
+
+
+def written_states(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Typed rows of all round folders in ``out_dir``."""
+    return parse_state_lines(read_round_folders(spark, out_dir))
 
 
-def _write_round(state: DataFrame, out_dir: str, step: str) -> list[tuple[int, int]]:
-    """Write one round of every search in ``state`` and move each into its round folder.
+def _write_rounds(states: DataFrame, files: DataFrame, out_dir: str) -> None:
+    """Write the rounds in ``states``, each search and round to its own folder ``run-S/output-bfs-N``.
 
-    The round is written by one job into a staging folder partitioned by
-    search, then each search's folder is renamed to ``run-S/output-bfs-N``;
-    a rename is atomic, so a round folder is either complete or absent.
+    One job writes them to a staging folder; then each folder is renamed into
+    place, earlier rounds first. A rename is atomic, so a round folder is complete
+    or absent, and after a stop the written rounds have no gap. ``files``
+    (``search_id, files``) says over how many files a search's vertices are dealt.
     """
-    spark = state.sparkSession
-    staging = f"{out_dir.rstrip('/')}/_staging/{step}"
-    lines = state.select("search_id", "round", F.col("id").alias("_key"),
-                         state_line().alias("value"))
-    (lines.repartition("search_id").sortWithinPartitions("search_id", "_key")
-     .select("search_id", "round", "value")
+    spark = states.sparkSession
+    staging = f"{out_dir.rstrip('/')}/_staging/{uuid.uuid4().hex}"
+    piece = F.pmod(F.xxhash64("id"), F.col("files"))
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))  # named, so that tasks and their files are not merged
+    (states.join(files, "search_id").withColumn("piece", piece)
+     .repartition(tasks, "search_id", "piece").sortWithinPartitions("search_id", "round", "id")
+     .select("search_id", "round", state_line().alias("value"))
      .write.mode("errorifexists").partitionBy("search_id", "round").text(staging))
-    written = [(int(r["search_id"]), int(r["round"]))
-               for r in state.select("search_id", "round").distinct().collect()]
-    for search_id, round_no in written:
-        _rename(spark, f"{staging}/search_id={search_id}/round={round_no}",
-                _round_folder(out_dir, search_id, round_no))
-    return written
-
-
-def run_rounds(state: DataFrame, out_dir: str, max_rounds: int | None = None) -> DataFrame:
-    """Advance every search round by round, writing each round, until it stops changing.
-
-    ``state`` has columns ``search_id, round, id, dist, color, followers`` (one
-    row per search and id). A search stops when a round's output equals its
-    input, compared by row count and order-free digest; the others go on.
-    Each round is read back from its folders, which cuts the lineage. Returns
-    the final state of every search.
+    fs, pattern = file_system(spark, f"{staging}/search_id=*/round=*")
+    found = [f.getPath() for f in fs.globStatus(pattern) or []]
+    number = lambda name: int(name.split("=")[1])
+    for search_id, round_no, path in sorted((number(p.getParent().getName()), number(p.getName()), p.toString()) for p in found):
+        _rename(spark, path, _round_folder(out_dir, search_id, round_no))
+
+
+def run_rounds(state: DataFrame, out_dir: str, max_rounds: int | None = None, at_once: int = 20,
+               least_files: int = 1) -> None:
+    """Advance every search round by round, writing each round, until one changes nothing.
+
+    ``state`` has columns ``search_id, round, id, dist, color, followers``. The
+    round that shows that nothing changed is written too, so a finished search
+    ends in two equal folders. Up to ``at_once`` rounds are worked out before their
+    folders are written by one job; then the searches that are not finished go
+    on from what was written. ``max_rounds`` stops all searches early. A round
+    folder has one file for every ``USERS_PER_FILE`` vertices, or ``least_files``.
     """
     spark = state.sparkSession
-    run_id = uuid.uuid4().hex
-    active = state
-    finished: list[DataFrame] = []
-    step = 0
-    while True:
-        if max_rounds is not None and step >= max_rounds:
-            finished.append(active)
-            break
-        step += 1
-        nxt = st.bfs_step(active.drop("round"), KEYS).join(
-            active.groupBy("search_id").agg((F.max("round") + 1).alias("round")), "search_id")
-        written = _write_round(nxt, out_dir, f"{run_id}-{step}")
-        if not written:
-            break
-        folders = [_round_folder(out_dir, s, r) for s, r in written]
-        back = vertex_state(parse_state_lines(_read_folders(spark, folders)))
-        before = st.fingerprint(encode_state(active, keys=KEYS), KEYS)
-        after = st.fingerprint(encode_state(back, keys=KEYS), KEYS)
-        same = before.join(after, ["search_id", "n", "fingerprint"], "inner").select("search_id")
-        done = back.join(same, "search_id", "left_semi")
-        finished.append(done)
-        active = back.join(same, "search_id", "left_anti")
-        if active.isEmpty():
+    done = 0
+    while max_rounds is None or done < max_rounds:
+        steps = at_once if max_rounds is None else min(at_once, max_rounds - done)
+        changes = state_changes(state, st.edges_of_state(state, KEYS), KEYS, most_steps=steps)
+        vertices = state.groupBy("search_id", "id").agg(
+            F.sort_array(F.flatten(F.collect_list("followers"))).alias("followers"), F.count(F.lit(1)).alias("n"))
+        heads = state.groupBy("search_id").agg(F.max("round").alias("round"), F.count(F.lit(1)).alias("n"))
+        # Rows of one id are merged by the first round, which is a change as well.
+        merged = vertices.where(F.col("n") > 1).select("search_id").distinct().withColumn("merged", F.lit(1))
+        path = scratch_path(spark, "round-heads")
+        last_change = F.greatest("last_change", F.coalesce("merged", F.lit(0)))
+        (heads.join(last_changes(changes, KEYS), "search_id").join(merged, "search_id", "left")
+         .select("search_id", "round", F.greatest(F.lit(least_files), F.ceil(F.col("n") / USERS_PER_FILE)).alias("files"),
+                 F.least(last_change + 1, F.lit(steps)).alias("last"), (last_change >= steps).alias("unfinished")).write.parquet(path))
+        heads = spark.read.parquet(path)
+        empty = F.array().cast(state.schema["followers"].dataType)
+        states = (states_by_step(changes, heads.select("search_id", "last"), KEYS)
+                  .join(vertices.drop("n"), ["search_id", "id"], "left").join(heads.select("search_id", "round"), "search_id")
+                  .select("search_id", (F.col("round") + F.col("step")).alias("round"), "id", "dist", "color",
+                          F.coalesce("followers", empty).alias("followers")))
+        _write_rounds(states, heads.select("search_id", "files"), out_dir)
+        done += steps
+        going = heads.where("unfinished").select("search_id", (F.col("round") + F.col("last")).alias("round"))
+        if going.isEmpty():
             break
-    out = finished[0]
-    for part in finished[1:]:
-        out = out.unionByName(part)
-    return out
-
-
-def _read_folders(spark: SparkSession, folders: list[str]) -> DataFrame:
-    raw = spark.read.text(folders)
-    path = F.col("_metadata.file_path")
-    return raw.select(F.regexp_extract(path, r"/run-([0-9]+)/", 1).cast("bigint").alias("search_id"),
-                      path.alias("path"), F.monotonically_increasing_id().alias("line_no"),
-                      F.col("value").alias("line"))
+        state = written_states(spark, out_dir).join(going, ["search_id", "round"])
 
 
 def states_by_round(parsed: DataFrame) -> DataFrame:
-    """One row per search, round and id (rows of one round merged as in :func:`vertex_state`)."""
+    """One row per search, round and id (least distance, darkest colour, all followers)."""
     return (parsed.groupBy("search_id", "round", "id")
             .agg(F.min("dist").alias("dist"), F.max(color_rank(F.col("color"))).alias("rank"),
                  F.sort_array(F.flatten(F.collect_list("followers"))).alias("followers"))
@@ -347,10 +303,10 @@ def resume_state(spark: SparkSession, lines: DataFrame, out_dir: str) -> tuple[D
     Round folders are complete by construction (see :func:`_write_round`), and
     files under ``_``-prefixed folders are never read.
     """
-    saved = latest_round(parse_state_lines(lines)).withColumn("round", F.coalesce("round", F.lit(0)))
+    saved = latest_round(parse_state_lines(lines))
     if not _has_rounds(spark, out_dir):
-        return vertex_state(saved), vertex_state(saved).limit(0)
-    written = parse_state_lines(read_round_folders(spark, out_dir))
+        return saved, saved.limit(0)
+    written = written_states(spark, out_dir)
     rounds = states_by_round(saved.unionByName(written))
     last = rounds.groupBy("search_id").agg(F.max("round").alias("_last"))
     tagged = rounds.join(last, "search_id")
@@ -386,9 +342,13 @@ def run_fixpoint_job(spark: SparkSession, lines: DataFrame, out_dir: str,
     """
     if quarantine_dir:
         write_whole(spark, quarantine_dir, lambda attempt: malformed_state_lines(lines).write.parquet(attempt))
-    to_run, finished = resume_state(spark, lines, out_dir)
-    final = finished if to_run.isEmpty() else run_rounds(to_run, out_dir).unionByName(
-        finished.select(*to_run.columns))
+    to_run, _ = resume_state(spark, lines, out_dir)
+    if to_run.isEmpty():
+        final = to_run
+    else:
+        run_rounds(to_run, out_dir)
+    if _has_rounds(spark, out_dir):
+        final = latest_round(written_states(spark, out_dir))
     if final_dir:
         write_whole(spark, final_dir, lambda attempt: write_state(final, attempt, by="search_id"))
     return final
@@ -441,6 +401,11 @@ EXPAND_SQL = ("WITH p AS (" + PARSED_STATE_SQL + ") SELECT search_id, unnest(fol
 SETTLE_SQL = ("WITH p AS (" + PARSED_STATE_SQL + ") SELECT search_id, path, line_no, id, dist, "
               "CASE WHEN color = 'GRAY' THEN 'BLACK' ELSE color END AS color, followers FROM p")
 
+_NUMBERS = "regexp_full_match(id, '[0-9]{1,18}') AND len(list_filter(followers, lambda x: NOT regexp_full_match(x, '[0-9]{1,18}'))) = 0"
+TYPED_SEARCHES_SQL = (
+    "WITH p AS (" + PARSED_STATE_SQL + ") SELECT search_id, path, line_no, round, id::BIGINT AS id, dist, color, "
+    "list_sort(list_transform(followers, lambda x: x::BIGINT)) AS followers FROM p WHERE " + _NUMBERS)
+
 BFS_STEP_SQL = (
     "WITH p AS (" + PARSED_STATE_SQL + "), "
     "r AS (SELECT search_id, id, dist, CASE color WHEN 'WHITE' THEN 0 WHEN 'GRAY' THEN 2 ELSE 2 END AS rk, "

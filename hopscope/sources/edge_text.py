@@ -17,13 +17,11 @@ Dialects:
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hopscope.functions.ids import ascii_decimal_id, unicode_decimal_id
-from hopscope.sources.sinks import file_system, write_whole
+from hopscope.sources.sinks import append_new_files
 
 DIALECTS = ("tab", "whitespace", "four_spaces")
 
@@ -104,6 +102,12 @@ def four_space_edges(lines: DataFrame) -> DataFrame:
             .select("path", "line_no", F.get("f", 0).alias("src"), F.get("f", 1).alias("dst")))
 
 
+def layout_safe_edges(lines: DataFrame) -> DataFrame:
+    """Whitespace edges whose two ids the saved state layout can hold (no comma, no ``|``, not ``null``)."""
+    safe = lambda c: ~F.col(c).rlike(r"[,|]") & (F.col(c) != "null")
+    return whitespace_edges(lines).where(safe("src") & safe("dst"))
+
+
 def read_edges(lines: DataFrame, dialect: str = "tab") -> DataFrame:
     """Edges of ``lines`` in one of the dialects."""
     if dialect == "tab":
@@ -177,23 +181,10 @@ def load_typed_edges(lines: DataFrame) -> DataFrame:
 def append_edge_files(lines: DataFrame, table_path: str) -> int:
     """Append the files of ``lines`` not yet in the table at ``table_path``.
 
-    The table is Parquet partitioned by ``load`` and ``outcome`` (``loaded``
-    follows-shaped rows and ``rejected`` quarantined lines). A load's new files
-    are written aside and moved into the table as one folder, so after a stop
-    none of them is in the table and a rerun loads them whole, none twice.
-    Returns the number of files appended.
+    Its rows are follows-shaped if ``loaded``, or ``rejected`` lines. Returns the
+    number of files appended.
     """
-    spark = lines.sparkSession
-    done = None
-    fs, loads = file_system(spark, f"{table_path.rstrip('/')}/load=*")
-    if fs.globStatus(loads):
-        done = spark.read.parquet(table_path).select("path").distinct()
-    todo = lines if done is None else lines.join(done, "path", "left_anti")
-    new_files = todo.select("path").distinct().count()
-    if new_files:
-        write_whole(spark, f"{table_path.rstrip('/')}/load={uuid.uuid4().hex}",
-                    lambda attempt: edge_file_outcomes(todo).write.partitionBy("outcome").parquet(attempt))
-    return new_files
+    return append_new_files(lines, table_path, edge_file_outcomes)
 
 
 def edge_file_inventory(lines: DataFrame) -> DataFrame:

@@ -76,6 +76,24 @@ def parse_state_lines(lines: DataFrame, drop_null_artifact: bool = True) -> Data
         F.col("_followers").alias("followers"))
 
 
+def typed_state_outcomes(lines: DataFrame) -> DataFrame:
+    """Every visible line as a state row with numeric ids, or as ``rejected`` text.
+
+    Ids are 1 to 18 ASCII digits; one other entry in a follower list keeps the
+    whole row out. Columns: ``search_id, path, line_no, round, id, dist, color,
+    followers`` (ascending), ``line`` (rejected ones only) and ``outcome``.
+    """
+    d = _decoded(visible(lines))
+    ident, followers = ascii_decimal_id(F.col("_id")), F.transform("_followers", ascii_decimal_id)
+    loaded = F.coalesce(F.col("_ok") & ident.isNotNull() & F.forall(followers, lambda x: x.isNotNull()), F.lit(False))
+    known = lambda value: F.when(loaded, value)
+    return d.select(
+        "search_id", "path", "line_no", round_of_path(F.col("path")).alias("round"), known(ident).alias("id"),
+        known(F.when(~F.col("_dist").isin(INFINITY_32, INFINITY_64), F.col("_dist"))).alias("dist"),
+        known(F.col("_color")).alias("color"), known(F.sort_array(followers)).alias("followers"),
+        F.when(~loaded, F.col("line")).alias("line"), F.when(loaded, "loaded").otherwise("rejected").alias("outcome"))
+
+
 def malformed_state_lines(lines: DataFrame) -> DataFrame:
     """Lines of visible files that cannot be read, copied exactly."""
     return (_decoded(visible(lines)).where(~F.col("_ok"))

@@ -150,3 +150,32 @@ def test_stopped_load_is_completed_by_a_rerun(spark, scratch_dir, monkeypatch):
     monkeypatch.setattr(et, "edge_file_outcomes", whole)
     assert et.append_edge_files(lines, table) == lines.select("path").distinct().count()
     assert spark.read.parquet(table).count() == len(LINES)
+
+
+def test_two_phases_match_sql(spark, tiny_dir):
+    assert_same_rows(ef.two_phase_edge_search(spark, tiny_dir), tiny_dir, ef.TWO_PHASE_SQL)
+
+
+def test_two_phases_write_every_round_in_several_files(spark, scratch_dir):
+    # Made-up edge lines: a chain, a repeated edge, a self-loop and lines that the saved layout cannot hold.
+    text = ["1 2", "1 2", "2 3", "3 4 extra", "5 5", "5 6", "one", "", "1 a,b", "a|b 1", "null 1", "1 null"]
+    lines = spark.createDataFrame([("f", i, t) for i, t in enumerate(text)], "path string, line_no long, line string")
+    out = f"{scratch_dir}/search"
+    report = ef.run_two_phases(lines, out, files=3)
+    assert (report.rounds, report.source_is_user) == (5, True)
+    assert {r.id: (r.dist, r.color, r.followers) for r in report.result.collect()} == {
+        "1": (0, "BLACK", ["2", "2"]), "2": (1, "BLACK", ["3"]), "3": (2, "BLACK", ["4"]), "4": (3, "BLACK", []), "5": (None, "WHITE", ["5", "6"])}
+    assert sorted(os.listdir(f"{out}/run-0")) == ["input-bfs", *[f"output-bfs-{k}" for k in range(1, 6)]]
+    for folder in os.listdir(f"{out}/run-0"):
+        files = [f for f in os.listdir(f"{out}/run-0/{folder}") if f.startswith("part-")]
+        users = [line.split("\t")[0] for f in files for line in open(f"{out}/run-0/{folder}/{f}")]
+        assert len(files) > 1 and len(users) == len(set(users))
+    assert {r.line_no for r in spark.read.parquet(f"{out}/rejected").collect()} == set(range(6, 12))
+    with pytest.raises(FileExistsError):
+        ef.run_two_phases(lines, out)
+    other = ef.run_two_phases(lines, f"{scratch_dir}/other", source="4")
+    assert (other.rounds, other.source_is_user, other.result.where("dist is not null").count()) == (1, False, 0)
+
+
+def test_search_rounds_match_sql(spark, tiny_dir):
+    assert_same_rows(ef.edge_file_search_rounds(spark, tiny_dir), tiny_dir, ef.SEARCH_ROUNDS_SQL)

@@ -12,7 +12,7 @@ from hopscope.plans import hops
 from hopscope.plans import requests as rq
 from hopscope.plans import saved_searches as ss
 from hopscope.sources.state_text import encode_state, parse_state_lines, write_state
-from tests.oracle import rows_of_spark
+from tests.oracle import assert_same_rows, rows_of_spark
 
 
 def _part_files(folder):
@@ -31,6 +31,12 @@ def test_history_restarts_from_every_round(spark, tiny_dir, scratch_dir):
         assert rows_of_spark(resumed.select("id", "dist", "color", "followers")) == final, k
 
 
+@pytest.mark.parametrize("source", [1, -5])
+def test_search_resumed_from_all_rounds_together(spark, tiny_dir, source):
+    sql = hops.SAVED_STATE_RESUME_SQL.replace("WHERE id = 1", f"WHERE id = {source}")
+    assert_same_rows(hops.saved_state_resume_rows(spark, tiny_dir, source), tiny_dir, sql)
+
+
 def test_prepare_job_writes_seeded_state(spark, tiny_dir, scratch_dir):
     lines = spark.read.parquet(f"{tiny_dir}/edge_lines.parquet")
     out, bad = os.path.join(scratch_dir, "input-bfs"), os.path.join(scratch_dir, "bad")

@@ -2,47 +2,20 @@
 
 from __future__ import annotations
 
-import heapq
 import os
 import random
 from collections import defaultdict
 
 import pytest
-from pyspark.sql import functions as F
 
 from hopscope.plans import saved_searches as ss
-from hopscope.sources.state_text import parse_state_lines, state_line
-from tests.oracle import duck
+from hopscope.sources.sinks import append_new_files
+from hopscope.sources.state_text import parse_state_lines, typed_state_outcomes
+from tests.oracle import assert_same_rows, duck
 
 RANK = {"WHITE": 0, "GRAY": 1, "BLACK": 2}
 
 
-def closed_form(state):
-    """state: id -> (dist, colour, followers). Least dist from GRAY vertices through non-BLACK."""
-    best = {v: d for v, (d, c, _) in state.items()}
-    heap = [(d, v) for v, (d, c, _) in state.items() if c == "GRAY" and d is not None]
-    heapq.heapify(heap)
-    reach = {}
-    while heap:
-        d, v = heapq.heappop(heap)
-        if v in reach:
-            continue
-        reach[v] = d
-        for w in state.get(v, (None, None, []))[2]:
-            if w != v and state.get(w, (None, "WHITE", []))[1] != "BLACK" and w not in reach:
-                heapq.heappush(heap, (d + 1, w))
-    out = {}
-    for v in set(state) | set(reach):
-        saved_d, colour, _ = state.get(v, (None, "WHITE", []))
-        if colour == "BLACK":
-            d = saved_d
-        else:
-            options = [x for x in (saved_d, reach.get(v)) if x is not None]
-            d = min(options) if options else None
-        out[v] = d
-    return out
-
-
 def one_round(state):
     """The literal round: GRAY turn BLACK and send dist + 1; least dist, darkest colour."""
     nxt = {v: [d, "BLACK" if c == "GRAY" else c, f] for v, (d, c, f) in state.items()}
@@ -94,31 +67,65 @@ def to_lines(spark, states, round_no=3):
     return spark.createDataFrame(rows, "search_id bigint, path string, line_no bigint, line string")
 
 
+def states_until_equal(state, round_no):
+    """The literal state after every further round, up to the first that equals the one before."""
+    states = {}
+    while True:
+        state, before, round_no = one_round(state), state, round_no + 1
+        states[round_no] = state
+        if state == before:
+            return states
+
+
+def plain(state):
+    return {v: (d, c, tuple(sorted(f))) for v, (d, c, f) in state.items()}
+
+
 @pytest.mark.parametrize("uniform", [True, False])
-def test_fixpoint_and_restart_on_random_states(spark, uniform):
+@pytest.mark.parametrize("at_once", [2, 20])
+def test_round_folders_and_restart_on_random_states(spark, scratch_dir, uniform, at_once):
     rng = random.Random(11 if uniform else 12)
     states = {sid: random_state(rng, rng.randint(1, 25), uniform) for sid in range(1, 9)}
-    lines = to_lines(spark, states)
-    state = ss.vertex_state(ss.latest_round(parse_state_lines(lines)))
-    got = defaultdict(dict)
-    for r in ss.fixpoint_state(state).collect():
-        got[r.search_id][r.id] = r.dist
-        assert r.color == ("BLACK" if r.dist is not None else "WHITE")
-    for sid, s in states.items():
-        assert got[sid] == closed_form(s)
-    summary = {r.search_id: r for r in ss.restart_summary(state).collect()}
+    # Made up: saved states in which rounds do not find the shortest distances.
+    states[20] = {"g": (5, "GRAY", ["x"]), "h": (0, "GRAY", ["p"]), "p": (None, "WHITE", ["x"]), "x": (None, "WHITE", ["y"])}
+    states[21] = {"g": (0, "GRAY", ["b"]), "b": (5, "BLACK", ["c"]), "c": (None, "WHITE", [])}
+    states[22] = {"g": (None, "GRAY", ["a"]), "a": (None, "WHITE", ["new"])}
+    states[23] = {"a": (0, "BLACK", ["b"]), "b": (None, "WHITE", [])}
+    saved = ss.latest_round(parse_state_lines(to_lines(spark, states)))
+    ss.run_rounds(saved, scratch_dir, at_once=at_once)
+    found = defaultdict(dict)
+    for r in ss.written_states(spark, scratch_dir).collect():
+        assert r.id not in found.setdefault((r.search_id, r.round), {})
+        found[r.search_id, r.round][r.id] = (r.dist, r.color, tuple(r.followers))
+    wanted = {(sid, k): plain(x) for sid, s in states.items() for k, x in states_until_equal(s, 3).items()}
+    assert found == wanted
+    if at_once == 2:
+        return
+    summary = {r.search_id: r for r in ss.restart_summary(saved).collect()}
+    assert set(summary) == set(states)
     for sid, s in states.items():
         n, final = rounds_to_finish(s)
         row = summary[sid]
-        assert row.round == 3 and row.final_round == 3 + n
         zeros = [v for v, (d, _, _) in s.items() if d == 0]
-        assert row.source == (zeros[0] if len(zeros) == 1 else None)
-        want = closed_form(s)
-        assert row.reached == sum(d is not None for d in want.values())
-        assert row.unreached == sum(d is None for d in want.values())
-        if uniform:
-            # With one GRAY level the literal rounds reach the closed form.
-            assert {v: x[0] for v, x in final.items()} == want
+        assert (row.round, row.final_round, row.source) == (3, 3 + n, zeros[0] if len(zeros) == 1 else None)
+        assert row.reached == sum(d is not None for d, _, _ in final.values())
+        assert row.unreached == sum(d is None for d, _, _ in final.values())
+
+
+def test_large_search_is_written_in_several_files(spark, scratch_dir, monkeypatch):
+    monkeypatch.setattr(ss, "USERS_PER_FILE", 10)
+    state = {str(i): (0 if i == 0 else None, "WHITE" if i else "GRAY", [str(i + 1)]) for i in range(60)}
+    ss.run_rounds(ss.latest_round(parse_state_lines(to_lines(spark, {1: state}))), scratch_dir, max_rounds=2)
+    assert sorted(os.listdir(f"{scratch_dir}/run-1")) == ["output-bfs-4", "output-bfs-5"]
+    assert len([f for f in os.listdir(f"{scratch_dir}/run-1/output-bfs-5") if f.startswith("part-")]) > 1
+    assert ss.written_states(spark, scratch_dir).where("round = 5").count() == 60
+
+
+def test_folders_without_a_number_are_round_0(spark):
+    # Made-up lines: one search was saved in a folder that names no round and in one that names round 0.
+    lines = spark.createDataFrame([(1, "/a/part-0", 1, "a\t0|GRIS|b"), (1, "/a/input-bfs/part-0", 1, "b\t2147483647|BLANCO|c")],
+                                  "search_id long, path string, line_no long, line string")
+    assert {(r.id, r.round) for r in ss.latest_round(parse_state_lines(lines)).collect()} == {("a", 0), ("b", 0)}
 
 
 @pytest.mark.parametrize("which", ["tiny_dir", "small_dir"])
@@ -178,3 +185,20 @@ def test_round_writer_continues_after_a_stop(spark, scratch_dir):
         assert {v: final[(sid, v)] for v in literal} == {v: x[0] for v, x in literal.items()}
         folders = sorted(os.listdir(os.path.join(out, f"run-{sid}")), key=lambda f: int(f.rsplit("-", 1)[1]))
         assert folders == [f"output-bfs-{1 + k}" for k in range(1, n + 2)]
+
+
+@pytest.mark.parametrize("which", ["tiny_dir", "small_dir"])
+def test_typed_load_matches_sql(spark, request, which):
+    data_dir = request.getfixturevalue(which)
+    assert_same_rows(ss.load_saved_searches_typed(spark, data_dir), data_dir, ss.TYPED_SEARCHES_SQL)
+
+
+def test_typed_load_rejects_whole_rows_and_loads_files_once(spark, scratch_dir):
+    # Made-up saved lines.
+    rows = ["7\t0|GRIS|10,9,9", "07\t2147483647|BLANCO|", "8\t1|NEGRO|null", "9\t1|NEGRO|1,x", "x\t1|NEGRO|1", "1 \t1|NEGRO|", "cut"]
+    lines = spark.createDataFrame([(1, "/s/state-2/part-0", i, t) for i, t in enumerate(rows)], "search_id long, path string, line_no long, line string")
+    for wanted in (1, 0):
+        assert append_new_files(lines, f"{scratch_dir}/table", typed_state_outcomes) == wanted
+    found = spark.read.parquet(f"{scratch_dir}/table").orderBy("line_no").collect()
+    assert [(r.id, r.dist, r.followers) for r in found if r.outcome == "loaded"] == [(7, 0, [9, 9, 10]), (7, None, []), (8, 1, [])]
+    assert [(r.line_no, r.line) for r in found if r.outcome == "rejected"] == [(i, rows[i]) for i in (3, 4, 5, 6)]
