@@ -20,7 +20,7 @@ from hopscope.operators.state import init_state
 from hopscope.operators.adjacency import build_adjacency
 from hopscope.operators.search import hop_distances
 from hopscope.plans.hops import hop_state, result_lines, search_from
-from hopscope.plans.saved_searches import latest_round, run_rounds, written_states
+from hopscope.plans.saved_searches import final_states, run_rounds
 from hopscope.session import scratch_path
 from hopscope.sources import edge_text as et
 from hopscope.sources.sinks import folder_exists, write_lines
@@ -118,7 +118,7 @@ def run_two_phases(lines: DataFrame, out_dir: str, source: str = "1", files: int
     if seeded.isEmpty():
         return SearchReport(0, False, seeded.select("id", "dist", "color", "followers"))
     run_rounds(seeded, out_dir, least_files=files)
-    result = latest_round(written_states(spark, out_dir))
+    result = final_states(spark, out_dir)
     rounds = result.agg(F.max("round")).first()[0]
     log.info("search from %r finished after %d rounds", source, rounds)
     return SearchReport(rounds, not seeded.where(F.col("dist") == 0).isEmpty(), result.select("id", "dist", "color", "followers"))

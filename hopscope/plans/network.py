@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from hopscope.operators.components import connected_components
 from hopscope.operators.search import hop_distances
+from hopscope.operators.shared_search import reach_by_distance
 from hopscope.sources.tables import read_table
 
 CELEBRITIES = range(1, 17)
@@ -205,24 +206,16 @@ def two_hop_audience(spark: SparkSession, data_dir: str) -> DataFrame:
     return two_hop_counts(_follows(spark, data_dir))
 
 
-def celebrity_distances(follows: DataFrame, sources=CELEBRITIES,
-                        max_dist: int | None = None) -> DataFrame:
-    """``source, id, dist`` for every celebrity source that is a user, searched together."""
-    spark = follows.sparkSession
-    wanted = spark.createDataFrame([(int(s),) for s in sources], "source bigint")
-    seeds = (follows.select(F.col("src").alias("source")).distinct()
-             .join(wanted, "source", "left_semi")
-             .select("source", F.col("source").alias("id"), F.lit(0).cast("bigint").alias("dist")))
-    return hop_distances(follows.select("src", "dst"), seeds, keys=["source"],
-                         max_dist=max_dist).distances
+def celebrity_reach(follows: DataFrame, sources=CELEBRITIES, max_dist: int | None = None) -> DataFrame:
+    """``source, dist, n``: vertices at each distance from each of ``sources`` that is a user."""
+    wanted = follows.where(F.col("src").isin([int(s) for s in sources])).select(F.col("src").alias("source"))
+    return reach_by_distance(follows, wanted, max_dist)
 
 
 def hot_user_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """For users 1 to 16: how many vertices each reaches, and how deep."""
-    follows = _follows(spark, data_dir)
-    dist = celebrity_distances(follows)
-    per = dist.groupBy("source").agg(F.count(F.lit(1)).alias("reached"),
-                                     F.max("dist").alias("max_dist"))
+    per = celebrity_reach(_follows(spark, data_dir)).groupBy("source").agg(
+        F.sum("n").alias("reached"), F.max("dist").alias("max_dist"))
     sources = spark.createDataFrame([(int(s),) for s in CELEBRITIES], "source bigint")
     return (sources.join(per, "source", "left")
             .select("source", F.coalesce("reached", F.lit(0)).cast("bigint").alias("reached"),
@@ -232,8 +225,7 @@ def hot_user_reach(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hot_user_distance_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """For users 1 to 16: how many vertices sit at each finite distance."""
-    dist = celebrity_distances(_follows(spark, data_dir))
-    return dist.groupBy("source", "dist").agg(F.count(F.lit(1)).cast("bigint").alias("n"))
+    return celebrity_reach(_follows(spark, data_dir))
 
 
 def reverse_reach(follows: DataFrame, target) -> DataFrame:
@@ -257,8 +249,8 @@ def approx_reach_size(spark: SparkSession, data_dir: str, hops: int = 3) -> Data
     for a handful of sources, so the estimate carries no sketch error.
     """
     follows = _follows(spark, data_dir)
-    dist = celebrity_distances(follows, max_dist=hops).where(F.col("dist") >= 1)
-    per = dist.groupBy("source").agg(F.count(F.lit(1)).alias("n"))
+    near = celebrity_reach(follows, max_dist=hops).where(F.col("dist") >= 1)
+    per = near.groupBy("source").agg(F.sum("n").alias("n"))
     sources = spark.createDataFrame([(int(s),) for s in CELEBRITIES], "source bigint")
     return sources.join(per, "source", "left").select(
         "source", F.coalesce("n", F.lit(0)).cast("double").alias("reach_est"))

@@ -205,12 +205,13 @@ def _round_folder(out_dir: str, search_id: int, round_no: int) -> str:
     return f"{out_dir.rstrip('/')}/run-{search_id}/output-bfs-{round_no}"
 
 
-def read_round_folders(spark: SparkSession, out_dir: str) -> DataFrame:
+def read_round_folders(spark: SparkSession, out_dir: str, folders: list[str] | None = None) -> DataFrame:
     """State lines written by :func:`run_rounds`, as ``search_id, path, line_no, line``.
 
     ``path`` starts at the search's folder, so the names above it play no part.
+    Only ``folders`` are read, if given.
     """
-    raw = spark.read.text(f"{out_dir.rstrip('/')}/run-*/output-bfs-*")
+    raw = spark.read.text(folders or f"{out_dir.rstrip('/')}/run-*/output-bfs-*")
     path = F.regexp_extract(F.col("_metadata.file_path"), r"/(run-[0-9]+/output-bfs-[0-9]+/[^/]*)$", 1)
     return raw.select(F.regexp_extract(path, r"^run-([0-9]+)/", 1).cast("bigint").alias("search_id"), path.alias("path"),
                       F.monotonically_increasing_id().alias("line_no"), F.col("value").alias("line"))
@@ -221,6 +222,17 @@ def written_states(spark: SparkSession, out_dir: str) -> DataFrame:
     return parse_state_lines(read_round_folders(spark, out_dir))
 
 
+def final_states(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Typed rows of each search's last round folder; the other folders are not read."""
+    fs, pattern = file_system(spark, f"{out_dir.rstrip('/')}/run-*/output-bfs-*")
+    last: dict[str, tuple[int, str]] = {}
+    for found in fs.globStatus(pattern) or []:
+        path = found.getPath()
+        run, number = path.getParent().getName(), int(path.getName().rsplit("-", 1)[1])
+        last[run] = max(last.get(run, (-1, "")), (number, path.toString()))
+    return parse_state_lines(read_round_folders(spark, out_dir, [path for _, path in last.values()]))
+
+
 def _write_rounds(states: DataFrame, files: DataFrame, out_dir: str) -> None:
     """Write the rounds in ``states``, each search and round to its own folder ``run-S/output-bfs-N``.
 
@@ -348,7 +360,7 @@ def run_fixpoint_job(spark: SparkSession, lines: DataFrame, out_dir: str,
     else:
         run_rounds(to_run, out_dir)
     if _has_rounds(spark, out_dir):
-        final = latest_round(written_states(spark, out_dir))
+        final = final_states(spark, out_dir)
     if final_dir:
         write_whole(spark, final_dir, lambda attempt: write_state(final, attempt, by="search_id"))
     return final
