@@ -14,6 +14,8 @@ lower-cased. Defined cases: NULL texts have no words; items of fewer than
 
 from __future__ import annotations
 
+from collections import defaultdict, deque
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -42,23 +44,60 @@ def rolling(codes: np.ndarray, width: int) -> np.ndarray:
     return found
 
 
+class _Windows:
+    """Karp-Rabin hashes of the windows of a sequence that hold no marked word, for any width at once.
+
+    Sums of codes times powers of an odd factor give any window's hash by one
+    subtraction. Negative codes are marked from the start.
+    """
+
+    def __init__(self, codes: np.ndarray):
+        self.codes, self.free = codes, codes >= 0
+        powers = np.concatenate([[np.uint64(1)], np.cumprod(np.full(len(codes), _FACTOR))])
+        self.sums = np.concatenate([[np.uint64(0)], np.cumsum((codes.astype(np.uint64) + np.uint64(1)) * powers[:-1])])
+        self.back = np.concatenate([[np.uint64(1)], np.cumprod(np.full(len(codes), np.uint64(pow(int(_FACTOR), -1, 2**64))))])
+
+    def of(self, width: int) -> tuple[np.ndarray, np.ndarray]:
+        """Places of the free windows and their hashes."""
+        marked = np.concatenate([[0], np.cumsum(~self.free)])
+        at = np.flatnonzero(marked[width:] == marked[:len(marked) - width])
+        return at, (self.sums[at + width] - self.sums[at]) * self.back[at]
+
+
 def tiles(item: list[int], text: list[int], least: int = SEED_WORDS) -> list[tuple[int, int, int]]:
-    """Greedy string tiling: (place in item, place in text, length), longest first, none overlapping."""
-    free_item, free_text, made = [True] * len(item), [True] * len(text), []
-    length = min(len(item), len(text))
-    while length >= least:
-        where: dict[int, list[int]] = {}
-        for i, key in enumerate(rolling(np.array(item), length).tolist()):
-            if all(free_item[i:i + length]):
-                where.setdefault(key, []).append(i)
-        for j, key in enumerate(rolling(np.array(text), length).tolist()):
-            for i in where.get(key, ()):
-                if (all(free_item[i:i + length]) and all(free_text[j:j + length])
-                        and item[i:i + length] == text[j:j + length]):
-                    made.append((i, j, length))
-                    free_item[i:i + length] = free_text[j:j + length] = [False] * length
-                    break
-        length -= 1
+    """Greedy string tiling: (place in item, place in text, length), longest first, none overlapping.
+
+    Matches of equal length go in text order, each to the first place left in
+    the item. If unmarked words share a passage, they share all shorter ones, so
+    halving finds the greatest shared length; only lengths that occur are
+    worked through, and their sum is at most the item's length.
+    """
+    ours, theirs, made = _Windows(np.array(item, np.int64)), _Windows(np.array(text, np.int64)), []
+    most = min(len(item), len(text))
+    while most >= least:
+        low, high = least - 1, most
+        while low < high:
+            middle = (low + high + 1) // 2
+            if np.isin(theirs.of(middle)[1], ours.of(middle)[1]).any():
+                low = middle
+            else:
+                high = middle - 1
+        if low < least:
+            break
+        where: dict[int, deque[int]] = defaultdict(deque)
+        for i, key in zip(*(x.tolist() for x in ours.of(low))):
+            where[key].append(i)
+        for j, key in zip(*(x.tolist() for x in theirs.of(low))):
+            places = where.get(key)
+            # Passages marked at this length are no shorter than a window, so they cover one of its ends.
+            while places and not (ours.free[places[0]] and ours.free[places[0] + low - 1]):
+                places.popleft()
+            if places and theirs.free[j] and theirs.free[j + low - 1]:
+                i = places[0]
+                if np.array_equal(ours.codes[i:i + low], theirs.codes[j:j + low]):
+                    made.append((i, j, low))
+                    ours.free[i:i + low] = theirs.free[j:j + low] = False
+        most = low - 1
     return made
 
 
