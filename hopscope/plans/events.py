@@ -17,6 +17,7 @@ from pyspark.sql.window import Window
 from hopscope.functions.time import hour_start, micros_between, plus_hours
 from hopscope.operators.search import hop_distances
 from hopscope.plans.hops import follower_hops
+from hopscope.session import scratch_path
 from hopscope.sources.tables import read_table
 
 FOLLOW = "follow"
@@ -206,6 +207,32 @@ def orphan_unfollows(spark: SparkSession, data_dir: str) -> DataFrame:
     return orphan_unfollows_of(read_table(spark, data_dir, "follows"), _events(spark, data_dir))
 
 
+def follow_periods(follows: DataFrame, events: DataFrame) -> DataFrame:
+    """Who followed whom from when to when: ``src``, ``dst``, ``period``, ``valid_from``, ``valid_to``.
+
+    ``events`` are clean events. Pairs of the snapshot start present, since their
+    least known time. Only events that change a pair begin or end a period, so
+    what is left of a pair alternates. Both windows share one shuffle and one
+    sort by pair; a pair's steps are read in order and may spill.
+    """
+    snapshot = follows.where("dst IS NOT NULL").groupBy("src", "dst").agg(F.min("since").alias("event_time")).select(
+        "src", "dst", F.lit(0).alias("later"), "event_time", F.lit(None).cast("bigint").alias("event_id"),
+        F.lit(FOLLOW).alias("action"))
+    steps = snapshot.unionByName(events.select("src", "dst", F.lit(1).alias("later"), "event_time", "event_id", "action"))
+    in_order = Window.partitionBy("src", "dst").orderBy("later", "event_time", "event_id")
+    changes = steps.withColumn("before", F.lag("action", 1, UNFOLLOW).over(in_order)).where("action <> before")
+    return (changes.select("src", "dst", "action", F.ceil(F.row_number().over(in_order) / 2).cast("int").alias("period"),
+                           F.col("event_time").alias("valid_from"), F.lead("event_time").over(in_order).alias("valid_to"))
+            .where(F.col("action") == FOLLOW).drop("action"))
+
+
+def follow_history(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
+    """Write the periods of all follows as a table (by default a new one in the scratch folder) and read it."""
+    path = out_path or scratch_path(spark, "follow-history")
+    follow_periods(read_table(spark, data_dir, "follows"), _events(spark, data_dir)).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def distances_after_events(follows: DataFrame, events: DataFrame, source=1) -> DataFrame:
     """``id, dist`` from ``source`` over the graph with the events applied."""
     graph = apply_events(follows, events)
@@ -276,3 +303,12 @@ ORPHAN_UNFOLLOWS_SQL = (
     "SELECT event_id, src, dst, event_time FROM o WHERE action = 'unfollow' AND "
     "NOT (CASE WHEN prev IS NULL THEN EXISTS (SELECT 1 FROM snap WHERE snap.src = o.src AND "
     "snap.dst = o.dst) ELSE prev = 'follow' END)")
+
+FOLLOW_HISTORY_SQL = (
+    "WITH steps AS (SELECT src, dst, 0 AS later, min(since) AS t, NULL::BIGINT AS event_id, 'follow' AS action "
+    "FROM follows WHERE dst IS NOT NULL GROUP BY src, dst "
+    "UNION ALL SELECT src, dst, 1, event_time, event_id, action FROM (" + CLEAN_EVENTS_SQL + ")), "
+    "changes AS (SELECT * FROM steps WINDOW w AS (PARTITION BY src, dst ORDER BY later, t, event_id) "
+    "QUALIFY action <> coalesce(lag(action) OVER w, 'unfollow')) "
+    "SELECT src, dst, ((row_number() OVER w + 1) // 2)::INT AS period, t AS valid_from, lead(t) OVER w AS valid_to "
+    "FROM changes WINDOW w AS (PARTITION BY src, dst ORDER BY later, t, event_id) QUALIFY action = 'follow'")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 
 from hopscope.plans import events as ev
@@ -16,6 +18,7 @@ from tests.oracle import assert_same_rows
     ("late_follow_events", ev.LATE_EVENTS_SQL),
     ("top_gainers_daily", ev.TOP_GAINERS_SQL),
     ("orphan_unfollows", ev.ORPHAN_UNFOLLOWS_SQL),
+    ("follow_history", ev.FOLLOW_HISTORY_SQL),
 ])
 def test_events_match_sql(spark, small_dir, name, sql):
     assert_same_rows(getattr(ev, name)(spark, small_dir), small_dir, sql)
@@ -30,8 +33,6 @@ def test_upsert_is_idempotent(spark, tiny_dir, scratch_dir):
 
 
 def test_previous_action_spans_days(spark):
-    import datetime as dt
-
     # Made-up events of one pair over three days, and one of another pair.
     t = dt.datetime(2026, 9, 1, 23, 0)
     rows = [(1, 1, 2, "follow", t), (2, 1, 2, "unfollow", t + dt.timedelta(minutes=30)),
@@ -44,3 +45,21 @@ def test_previous_action_spans_days(spark):
     follows = spark.createDataFrame([(3, 4, None)], "src bigint, dst bigint, since timestamp_ntz")
     orphans = sorted(r.event_id for r in ev.orphan_unfollows_of(follows, events).collect())
     assert orphans == [3]
+
+
+def test_open_periods_are_the_current_follows(spark, tiny_dir):
+    periods = ev.follow_history(spark, tiny_dir)
+    now = ev.apply_follow_events(spark, tiny_dir).select("src", "dst")
+    still_open = periods.where("valid_to IS NULL").select("src", "dst")
+    assert sorted(still_open.collect()) == sorted(now.collect())
+
+
+def test_periods_of_one_pair(spark):
+    # Made-up events: repeated follows and unfollows change nothing; equal times go by event id.
+    t = [dt.datetime(2026, 9, day) for day in range(1, 9)]
+    rows = [(1, 1, 2, "follow", t[0]), (2, 1, 2, "unfollow", t[1]), (3, 1, 2, "unfollow", t[2]), (5, 1, 2, "unfollow", t[3]),
+            (4, 1, 2, "follow", t[3]), (6, 1, 2, "follow", t[5]), (7, 3, 3, "unfollow", t[0]), (8, 3, 3, "follow", t[1])]
+    events = spark.createDataFrame(rows, "event_id bigint, src bigint, dst bigint, action string, event_time timestamp_ntz")
+    follows = spark.createDataFrame([(1, 2, None), (1, 2, t[7]), (4, None, t[0])], "src bigint, dst bigint, since timestamp_ntz")
+    found = sorted(ev.follow_periods(follows, events).collect(), key=lambda r: (r.src, r.period))
+    assert [tuple(r) for r in found] == [(1, 2, 1, t[7], t[1]), (1, 2, 2, t[3], t[3]), (1, 2, 3, t[5], None), (3, 3, 1, t[1], None)]
