@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections import defaultdict, deque
 
 import pytest
 
 from hopscope.plans import events as ev
-from tests.oracle import assert_same_rows
+from tests.oracle import assert_same_rows, duck
 
 
 @pytest.mark.parametrize("name,sql", [
@@ -63,3 +64,24 @@ def test_periods_of_one_pair(spark):
     follows = spark.createDataFrame([(1, 2, None), (1, 2, t[7]), (4, None, t[0])], "src bigint, dst bigint, since timestamp_ntz")
     found = sorted(ev.follow_periods(follows, events).collect(), key=lambda r: (r.src, r.period))
     assert [tuple(r) for r in found] == [(1, 2, 1, t[7], t[1]), (1, 2, 2, t[3], t[3]), (1, 2, 3, t[5], None), (3, 3, 1, t[1], None)]
+
+
+def test_changed_distances(spark, tiny_dir):
+    def hops(sql):
+        followers, dist, queue = defaultdict(list), {}, deque()
+        for a, b in duck(tiny_dir).execute(sql).fetchall():
+            followers[a].append(b)
+        if 1 in followers:
+            dist, queue = {1: 0}, deque([1])
+        while queue:
+            a = queue.popleft()
+            for b in followers.get(a, ()):
+                if b is not None and b not in dist:
+                    dist[b] = dist[a] + 1
+                    queue.append(b)
+        return dist
+
+    before, after = hops("SELECT src, dst FROM follows"), hops("SELECT src, dst FROM (" + ev.APPLY_EVENTS_SQL + ")")
+    want = {(i, before.get(i), after.get(i)) for i in before.keys() | after.keys() if before.get(i) != after.get(i)}
+    rows = ev.reach_change_since_snapshot(spark, tiny_dir).collect()
+    assert want and len(rows) == len(want) and {tuple(r) for r in rows} == want
