@@ -1,25 +1,29 @@
 """Language-model scores by logistic mixing of hashed-context bit predictors.
 
-A word known from training text is predicted from its count and from the one and
-two words before it (``word_contexts``). An unseen word is spelled: its bytes and
-a blank, a bit at a time. Several contexts, from the byte's place alone to the
-whole word so far, hash into tables that count zeros and ones over all distinct
-training words. Each table predicts the next bit, a weight set chosen by how much
-the contexts have seen mixes the predictions in the logistic domain, and a last
-table corrects the mix by what came of such predictions before. The weights and
-corrections of spellings are learnt online, from draws out of at most
-``SAMPLE_WORDS`` words, each predicted as if it had not been counted.
-
-The result is a probability of the text: words and ends of documents
-have codes of which none starts another.
+A text is a row of symbols. A word that training text holds at least twice is one
+symbol; any other word is spelled, one symbol for each byte and one for its end,
+and so is the end of the text. Every symbol is predicted bit by bit from how
+often it followed the symbols before it (``symbol_mixing``). The spelling of new
+words is learnt from the words that training text holds once.
+
+All steps are shared out by Spark: words are counted and numbered in groups of a
+hash, and symbols are scored in groups of their contexts. Where one symbol comes
+before a large share of the text, the one before it also takes part in the hash,
+so its context is split into several. Only the counts of ``N_CELLS`` cells of
+symbols reach the driver, whatever the size of the corpus.
+
+Training documents are scored without the occurrence at hand in the counts, so
+their scores compare with those of held-out documents, except that their other
+words and their copies stay in.
 
 Defined cases: NULL and empty texts hold only the end of the document; without
-training text every bit has probability one half.
+training text all words are spelled, with all bytes equally likely. Repeated rows
+give a row each.
 """
 
 from __future__ import annotations
 
-import uuid
+import hashlib
 import zlib
 
 import numpy as np
@@ -27,214 +31,107 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from hopscope.llm import word_contexts, word_table
+from hopscope.llm import word_table
+from hopscope.llm.symbol_mixing import N_CELLS, Mixer, cells, score_symbols
+from hopscope.llm.word_table import column, pack, unpack
 from hopscope.session import scratch_path
 from hopscope.sources.tables import read_table
 
-SAMPLE_WORDS = 60_000
-SEGMENT = 64  # bytes of a word after which contexts start anew
-TABLE_BITS = np.array([14, 17, 18, 18, 18, 22])  # place, last 1, 2, 3, 4 bytes, whole word
-OFFSETS = np.concatenate([[0], np.cumsum(1 << TABLE_BITS)])
-WHOLE = len(TABLE_BITS) - 1
-END = "\n"
+END, BLANK, FIRST_WORD = 10, 32, 256  # symbols: end of a text, end of a spelled word, first number of a whole word
+GROUP_SYMBOLS = 2_000_000  # about so many symbols are scored together
+PARTS = 256  # contexts that hold a larger share of all symbols than one in so many are split
 _MIX = np.uint64(0x9E3779B97F4A7C15)
-_PIECE = 1 << 16  # slots of the tables that travel in one row
-_BATCH = 1024
-_LEARN = 0.002
-_SURE = 6  # confidence classes of a context
-
-
-def code_bytes(words: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Segments of the words' codes as a padded matrix, their sizes and the word of each."""
-    parts = [(w[i:i + SEGMENT], k) for k, word in enumerate(words) for w in (word + b" ",)
-             for i in range(0, len(w), SEGMENT)]
-    sizes = np.array([len(p) for p, _ in parts], np.int64)
-    data = np.zeros((len(parts), int(sizes.max(initial=0))), np.uint8)
-    data[np.arange(data.shape[1]) < sizes[:, None]] = np.frombuffer(b"".join(p for p, _ in parts), np.uint8)
-    return data, sizes, np.array([k for _, k in parts], np.int64)
-
-
-def bit_steps(data: np.ndarray, sizes: np.ndarray):
-    """For each bit place: the rows that have it, their table slots (a row per context) and the bits."""
-    whole = np.zeros(len(data), np.uint64)
-    for place in range(data.shape[1]):
-        rows = np.flatnonzero(sizes > place)
-        past = [data[rows, place - k].astype(np.uint64) if place >= k else np.zeros(len(rows), np.uint64)
-                for k in range(1, 5)]
-        last = past[0]
-        bases = [np.full(len(rows), min(place, 31), np.uint64), last]
-        for more in past[1:]:
-            last = last << np.uint64(8) | more
-            bases.append(last)
-        bases = np.stack([*bases, whole[rows]]) * np.uint64(256)
-        byte, seen = data[rows, place].astype(np.int64), np.ones(len(rows), np.uint64)
-        for bit in range(7, -1, -1):
-            one = byte >> bit & 1
-            mixed = (bases + seen) * _MIX
-            mixed = (mixed ^ mixed >> np.uint64(31)) * _MIX
-            slots = (mixed >> (64 - TABLE_BITS).astype(np.uint64)[:, None]).astype(np.int64) + OFFSETS[:-1, None]
-            yield rows, slots, one
-            seen = seen << np.uint64(1) | one.astype(np.uint64)
-        whole[rows] = (whole[rows] + byte.astype(np.uint64) + np.uint64(1)) * _MIX
-
-
-def count_bits(words: list[bytes]) -> np.ndarray:
-    """Zeros and ones per slot over distinct words."""
-    table = np.zeros((2, int(OFFSETS[-1])), np.float32)
-    for start in range(0, len(words), 20_000):
-        data, sizes, _ = code_bytes(words[start:start + 20_000])
-        for _, slots, one in bit_steps(data, sizes):
-            np.add.at(table, (np.broadcast_to(one, slots.shape), slots), np.float32(1))
-    return table
-
-
-def _inputs(zeros: np.ndarray, ones: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each context's prediction in the logistic domain, and the weight set that confidence chooses."""
-    total = zeros + ones
-    stretched = np.log((ones + 0.02) / (zeros + 0.02))
-    sure = np.minimum(np.log2(total[[3, WHOLE]] + 1) / np.array([[3], [2]]), _SURE - 1).astype(np.int64)
-    return np.vstack([stretched, stretched * (total > 2), np.ones((1, zeros.shape[1]), stretched.dtype)]), (
-        sure[0] * _SURE + sure[1])
-
-
-class Mixer:
-    """Gated weights and the correction table; ``learn`` is online, ``predict`` leaves them as they are."""
-
-    def __init__(self):
-        # At first the last bytes decide; what the whole word so far adds is learnt.
-        self.weights = np.zeros((_SURE**2, 2 * len(TABLE_BITS) + 1))
-        self.weights[:, 2:5] = 0.33
-        grid = 1 / (1 + np.exp(-np.linspace(-8, 8, 33)))
-        self.refined = np.tile(grid, (_SURE**2, 1))
-        self.tried = np.full((_SURE**2, 33), 20.0)
-
-    def _mix(self, inputs: np.ndarray, gate: np.ndarray):
-        dot = np.clip(np.einsum("kn,nk->n", inputs, self.weights[gate]), -12, 12)
-        cell = np.rint((np.clip(dot, -8, 8) + 8) * 2).astype(np.int64)
-        return 1 / (1 + np.exp(-dot)), cell
-
-    def predict(self, zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
-        """The probability of a one."""
-        inputs, gate = _inputs(zeros, ones)
-        mixed, cell = self._mix(inputs, gate)
-        # The correction table is too coarse for near-certain bits.
-        share = np.where(np.abs(mixed - 0.5) < 0.49, 0.5, 0.0)
-        return np.clip((1 - share) * mixed + share * self.refined[gate, cell], 1e-6, 1 - 1e-6)
-
-    def learn(self, zeros: np.ndarray, ones: np.ndarray, one: np.ndarray) -> None:
-        inputs, gate = _inputs(zeros, ones)
-        mixed, cell = self._mix(inputs, gate)
-        step = np.zeros_like(self.weights)
-        np.add.at(step, gate, ((one - mixed) * inputs).T)
-        seen = np.bincount(gate, minlength=len(step))[:, None]
-        self.weights += _LEARN * step / np.maximum(seen, 1)
-        np.add.at(self.tried, (gate, cell), 1)
-        np.add.at(self.refined, (gate, cell), (one - self.refined[gate, cell]) / self.tried[gate, cell])
-
-
-def spelling_scores(words: list[bytes], table: np.ndarray, mixer: Mixer, left_out: int = 0) -> np.ndarray:
-    """The log10 probability of each word's spelling, after taking ``left_out`` copies of it out of the counts."""
-    found = np.zeros(len(words))
-    for start in range(0, len(words), 20_000):
-        data, sizes, word = code_bytes(words[start:start + 20_000])
-        total = np.zeros(len(data))
-        for rows, slots, one in bit_steps(data, sizes):
-            chance = mixer.predict(*_seen(table, slots, one, left_out))
-            total[rows] += np.log10(np.where(one == 1, chance, 1 - chance))
-        found[start:start + 20_000] = np.bincount(word, total, len(words[start:start + 20_000]))
-    return found
-
-
-def _seen(table: np.ndarray, slots: np.ndarray, one: np.ndarray, left_out: int) -> tuple[np.ndarray, np.ndarray]:
-    return np.maximum(table[0][slots] - left_out * (1 - one), 0), np.maximum(table[1][slots] - left_out * one, 0)
-
-
-def unseen_share(counts: np.ndarray) -> float:
-    """The chance of a word that training text lacks: the share of tokens that nothing else there repeats."""
-    n = int(counts.sum())
-    return float(np.clip((counts == 1).sum() / n, 1 / (n + 2), 1 - 1 / (n + 2))) if n else 1.0
-
-
-def train(words: list[bytes], counts: np.ndarray, weights: np.ndarray, table: np.ndarray) -> Mixer:
-    """Learn the mixer of spellings from distinct words.
-
-    ``weights`` says how many training tokens each sampled word stands for.
+
+# What a group of contexts adds to a text; its first six columns come from one group only.
+ROW = pa.schema([("doc_id", pa.int64()), ("held_out", pa.bool_()), ("n_tokens", pa.int64()), ("n_known", pa.int64()),
+                 ("size", pa.int64()), ("base_score", pa.float64()), ("slice", pa.int64()), ("place", pa.int32()),
+                 ("score", pa.float32())])
+
+
+def number_symbols(split: DataFrame, buckets: int) -> DataFrame:
+    """Number each distinct word once; one row per block and bucket with the block's answers.
+
+    An answer holds the word's count in training text (``n``), its ``size`` in bytes
+    with a blank, and its ``symbol``, or its ``spelling`` if it has none. Frequent
+    words have low numbers. A bucket's first row also holds the counts of its symbols
+    by cell, of its words and of its tokens.
     """
-    mixer = Mixer()
-    if not len(words):
-        return mixer
-    kinds = weights / counts
-    drawn = np.random.default_rng(7).choice(len(words), SAMPLE_WORDS, p=kinds / kinds.sum())
-    for start in range(0, len(drawn), _BATCH):
-        data, sizes, _ = code_bytes([words[k] for k in drawn[start:start + _BATCH]])
-        for _, slots, one in bit_steps(data, sizes):
-            mixer.learn(*_seen(table, slots, one, 1), one)
-    return mixer
-
-
-def _bit_table(vocabulary: DataFrame, n_docs: int) -> np.ndarray:
-    """Add up the bit counts of all training words; the result has the tables' fixed size."""
-
-    def count(batches):
-        table = np.zeros((2, int(OFFSETS[-1])), np.float32)
-        for batch in batches:
-            for payload in batch["payload"]:
-                part = word_table.unpack(payload.as_py())
-                table += count_bits(part["word"].cast(pa.binary()).to_pylist())
-        flat = table.ravel()
-        pieces = [(k, word_table.pack(pa.table({"n": flat[k * _PIECE:(k + 1) * _PIECE]})))
-                  for k in range(-(-len(flat) // _PIECE)) if flat[k * _PIECE:(k + 1) * _PIECE].any()]
-        yield pa.RecordBatch.from_arrays([pa.array([k for k, _ in pieces], pa.int32()),
-                                          pa.array([p for _, p in pieces], pa.binary())], ["piece", "counts"])
-
-    def add(group: pa.Table) -> pa.Table:
-        total = sum(word_table.unpack(p)["n"].to_numpy() for p in group["counts"].to_pylist())
-        return pa.table({"piece": group["piece"][:1], "counts": [word_table.pack(pa.table({"n": total}))]},
-                        schema=pa.schema([("piece", pa.int32()), ("counts", pa.binary())]))
-
-    spark = vocabulary.sparkSession
-    table = count_bits([END.encode()] if n_docs else []).ravel()
-    sums = (vocabulary.select("payload").coalesce(spark.sparkContext.defaultParallelism)
-            .mapInArrow(count, "piece int, counts binary").groupBy("piece").applyInArrow(add, "piece int, counts binary"))
-    for row in sums.toLocalIterator():
-        table[row.piece * _PIECE:(row.piece + 1) * _PIECE] += word_table.unpack(row.counts)["n"].to_numpy()
-    return table.reshape(2, -1)
-
-
-def _sample(vocabulary: DataFrame) -> tuple[list[bytes], np.ndarray, np.ndarray]:
-    """Up to ``SAMPLE_WORDS`` words by priority sampling, their counts and sampling weights."""
-
-    def draw(batches):
-        for batch in batches:
-            for payload in batch["payload"]:
-                part = word_table.unpack(payload.as_py())
-                words, counts = part["word"].cast(pa.binary()).to_pylist(), part["n"].to_numpy()
-                chance = (np.array([zlib.crc32(w, 5) for w in words]) + 1) / 2**32
-                order = np.argsort(-counts / chance)[:SAMPLE_WORDS + 1]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([words[k] for k in order], pa.binary()), pa.array(counts[order], pa.int64()),
-                     pa.array((counts / chance)[order], pa.float64())], ["word", "n", "priority"])
-
-    rows = (vocabulary.select("payload").mapInArrow(draw, "word binary, n long, priority double")
-            .orderBy(F.desc("priority"), "word").limit(SAMPLE_WORDS + 1).collect())
-    least = rows.pop().priority if len(rows) > SAMPLE_WORDS else 0.0
-    counts = np.array([r.n for r in rows], np.int64)
-    return [bytes(r.word) for r in rows], counts, np.maximum(counts, least).astype(float)
-
-
-def _sorted_counts(vocabulary: DataFrame) -> dict[int, np.ndarray]:
-    """The counts of each bucket's words, in the order of the words."""
-
-    def read(batches):
-        for batch in batches:
-            parts = [word_table.unpack(p.as_py()) for p in batch["payload"]]
-            yield pa.RecordBatch.from_arrays([batch["bucket"], pa.array([word_table.pack(
-                p.select(["n"]).take(pc.sort_indices(word_table.column(p, "word")))) for p in parts], pa.binary())],
-                ["bucket", "counts"])
 
-    rows = vocabulary.select("bucket", "payload").mapInArrow(read, "bucket int, counts binary").toLocalIterator()
-    return {r.bucket: word_table.unpack(r.counts)["n"].to_numpy() for r in rows}
+    def answer(group: pa.Table) -> pa.Table:
+        parts = [unpack(p) for p in group["payload"].to_pylist()]
+        coded = pa.chunked_array([column(p, "word") for p in parts]).combine_chunks().dictionary_encode()
+        words, where = coded.dictionary, coded.indices.to_numpy()
+        counts = np.bincount(where, np.concatenate([p["n"].to_numpy() for p in parts]), len(words)).astype(np.int64)
+        size = pc.binary_length(words).to_numpy()
+        counts[size == 0] = 0
+        order = pc.sort_indices(pa.table({"n": counts, "word": words}), [("n", "descending"), ("word", "ascending")])
+        rank = np.empty(len(words), np.int64)
+        rank[order.to_numpy()] = np.arange(len(words))
+        whole = counts > 1
+        symbol = np.where(whole, FIRST_WORD + rank * buckets + group["bucket"][0].as_py(), 0)
+        found = pa.table({"n": counts, "size": size + (size > 0), "symbol": symbol,
+                          "spelling": pc.if_else(pa.array(whole), "", words)})
+        once = "".join(words.filter(pa.array(counts == 1)).to_pylist()).encode()
+        letters = np.bincount(np.frombuffer(once, np.uint8), minlength=256)
+        letters[BLANK] += (counts == 1).sum()
+        by_cell = (np.bincount(cells(symbol[whole]), counts[whole], N_CELLS)
+                   + np.bincount(cells(np.arange(256)), letters, N_CELLS)).astype(np.int64)
+        filled, ends = np.flatnonzero(by_cell), np.cumsum([len(p) for p in parts])
+        none = [None] * (len(parts) - 1)
+        return pa.table({
+            "block": group["block"], "bucket": group["bucket"],
+            "answers": pa.array([pack(found.take(pa.array(where[end - len(p):end]))) for p, end in zip(parts, ends)], pa.binary()),
+            "cells": pa.array([filled, *none], pa.list_(pa.int64())),
+            "counts": pa.array([by_cell[filled], *none], pa.list_(pa.int64())),
+            "n_words": pa.array([int((counts > 0).sum()), *none], pa.int64()),
+            "n_tokens": pa.array([int(counts.sum()), *none], pa.int64())})
+
+    path = scratch_path(split.sparkSession, "symbols")
+    (split.where("kind = 'words'").select("bucket", "block", "payload").groupBy("bucket")
+     .applyInArrow(answer, "block long, bucket int, answers binary, cells array<long>, counts array<long>, "
+                           "n_words long, n_tokens long").write.parquet(path))
+    return split.sparkSession.read.parquet(path)
+
+
+def symbol_stream(n_words: np.ndarray, codes: np.ndarray, answers: pa.Table) -> tuple[np.ndarray, ...]:
+    """The symbols of texts in order, their contexts and longer contexts, and how many each text has.
+
+    Whole words and first letters follow the two symbols before them, later letters
+    the two and four letters before them.
+    """
+    known, spelling = answers["symbol"].to_numpy(), column(answers, "spelling")
+    letters = pc.binary_length(spelling).to_numpy().astype(np.int64)
+    sizes = np.append(np.where(known > 0, 1, letters + (letters > 0)), 1)
+    starts = np.cumsum(sizes) - sizes
+    every = np.full(sizes.sum(), BLANK, np.int64)
+    every[starts[:-1][known > 0]] = known[known > 0]
+    every[-1] = END
+    inner = np.repeat(starts[:-1] - (np.cumsum(letters) - letters), letters) + np.arange(letters.sum())
+    every[inner] = np.frombuffer("".join(spelling.to_pylist()).encode(), np.uint8)
+
+    codes = np.insert(codes, np.cumsum(n_words), len(known))
+    size = sizes[codes]
+    first = np.cumsum(size) - size
+    letter = np.arange(size.sum()) - np.repeat(first, size)
+    symbols = every[np.repeat(starts[codes], size) + letter]
+    per_text = np.diff(np.append(0, (first + size)[np.cumsum(n_words + 1) - 1]))
+    past = [np.concatenate([np.full(k, END), symbols[:-k]])[:len(symbols)] for k in range(1, 5)]
+    past[1][np.cumsum(per_text) - per_text] = END
+    spelled = [np.where(letter >= k, p, 0) for k, p in enumerate(past, 1)]
+    inside = letter > 0
+    context = np.where(inside, 2 * (spelled[0] + 256 * spelled[1]) + 1, 2 * past[0])
+    return symbols, context, np.where(inside, spelled[2] + 256 * spelled[3], past[1]), per_text
+
+
+def split_contexts(context: np.ndarray, longer: np.ndarray, below: np.ndarray) -> np.ndarray:
+    """Contexts as integers, those after very frequent symbols told apart by some bits of the longer context."""
+    share = np.diff(below) * PARTS / below[-1]
+    bits = np.ceil(np.log2(np.maximum(share, 1))).astype(np.uint64)[cells(context >> 1)]
+    bits[context & 1 == 1] = 0
+    mixed = (longer.astype(np.uint64) + np.uint64(1)) * _MIX >> np.uint64(40)
+    return context << 8 | (mixed & (np.uint64(1) << bits) - np.uint64(1)).astype(np.int64)
 
 
 def score_documents(docs: DataFrame, held_out) -> DataFrame:
@@ -243,16 +140,11 @@ def score_documents(docs: DataFrame, held_out) -> DataFrame:
     Columns: ``doc_id``; ``held_out``; ``n_tokens``, words and the document's
     end; ``n_known``, those in training text; ``train_tokens``; ``base_score``,
     the log10 probability by single-token counts with one added; ``score``, by
-    the mixing model; ``bits_per_byte`` of the text under it. Training documents
-    are counted in the model that scores them, so compare them only with each other.
+    the mixing model; ``bits_per_byte`` of the text under it.
     """
     spark = docs.sparkSession
     split = word_table.split_corpus(docs, lambda texts: word_table.plain_words(pc.ascii_lower(texts)),
                                     counted=lambda ids: ~held_out(ids))
-    path = scratch_path(spark, "vocabulary")
-    word_table.vocabulary(split).write.parquet(path)
-    vocabulary = spark.read.parquet(path)
-    totals = vocabulary.agg(F.sum("n_words").alias("v"), F.sum("n_tokens").alias("n")).first()
 
     def pick(batches):
         for batch in batches:
@@ -260,75 +152,83 @@ def score_documents(docs: DataFrame, held_out) -> DataFrame:
             yield pa.RecordBatch.from_arrays([pa.array([int((~out).sum())], pa.int64())], ["n"])
 
     n_docs = docs.select("doc_id").mapInArrow(pick, "n long").agg(F.sum("n")).first()[0] or 0
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    answers = number_symbols(split, 2 * partitions)
+    totals = answers.agg(F.sum("n_words").alias("v"), F.sum("n_tokens").alias("n")).first()
     n, v = (totals.n or 0) + n_docs, (totals.v or 0) + (n_docs > 0)
-    table = _bit_table(vocabulary, n_docs)
-    mixer = train(*_sample(vocabulary), table)
-    # Known words are numbered by bucket and order; 0 is the end of a document and the last number any unseen word.
-    counts, starts, unseen = [np.array([n_docs])], {}, 1
-    for bucket, found in _sorted_counts(vocabulary).items():
-        starts[bucket], unseen = unseen, unseen + len(found)
-        counts.append(found)
-    counts = np.concatenate(counts)
-    share, bits = unseen_share(counts), unseen.bit_length()
-    buckets = 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    shared = spark.sparkContext.broadcast((table, mixer))
-    below = spark.sparkContext.broadcast(np.concatenate([[0], np.cumsum(counts)]))
-    end_score = 0.0 if n_docs else float(spelling_scores([END.encode()], table, mixer)[0])
-
-    def describe(found: pa.Array, own: np.ndarray) -> pa.Table:
-        plain = found.cast(pa.binary()).to_pylist()
-        size = np.array([len(w) + (len(w) > 0) for w in plain])
-        order = pc.sort_indices(found).to_numpy()
-        known, new = order[((own > 0) & (size > 0))[order]], np.flatnonzero((own == 0) & (size > 0))
-        number, score = np.full(len(plain), unseen), np.zeros(len(plain))
-        if len(known):
-            number[known] = starts[zlib.crc32(plain[known[0]]) % buckets] + np.arange(len(known))
-        score[new] = spelling_scores([plain[k] for k in new], *shared.value) + np.log10(share)
-        return pa.table({"n": own, "size": size, "number": number, "score": score})
-
-    def follow(rows: pa.Table, codes: np.ndarray, answers: pa.Table | None) -> pa.Table:
-        if answers is None:
-            answers = pa.table({c: np.zeros(0, np.int64) for c in ("n", "size", "number", "score")})
-        own, size, number, score = (answers[c].to_numpy() for c in ("n", "size", "number", "score"))
-        base = np.where(size > 0, np.log10((own + 1) / (n + v + 1)), 0.0)
+    by_cell = np.bincount(cells(np.arange(256)), minlength=N_CELLS)
+    by_cell[cells(np.array([END]))] += n_docs
+    for row in (answers.where("cells is not null").select(F.explode(F.arrays_zip("cells", "counts")).alias("c"))
+                .groupBy("c.cells").agg(F.sum("c.counts").alias("n")).collect()):
+        by_cell[row.cells] += row.n
+    groups = max(partitions, -(-int(by_cell.sum()) // GROUP_SYMBOLS))
+    shared = spark.sparkContext.broadcast(np.concatenate([[0], np.cumsum(by_cell)]))
+
+    def follow(rows: pa.Table, codes: np.ndarray, found: pa.Table | None) -> pa.Table:
+        if found is None:
+            found = pa.table({"n": np.zeros(0, np.int64), "size": np.zeros(0, np.int64), "symbol": np.zeros(0, np.int64),
+                              "spelling": pa.array([], pa.string())})
+        own, size = found["n"].to_numpy(), found["size"].to_numpy()
         add = lambda values: word_table.sums_by_document(rows, values[codes])
-        n_words = add((size > 0).astype(np.int64))
-        ends = np.cumsum(n_words + 1) - 1
-        word, inside = np.zeros(ends[-1] + 1, np.int64), np.ones(ends[-1] + 1, bool)
-        inside[ends] = False
-        word[inside] = number[codes[size[codes] > 0]]
-        last, before = np.append(0, word[:-1]), np.append([0, 0], word[:-2])[:len(word)]
-        before[ends - n_words] = 0
-        known = (word != unseen) & (n_docs > 0)
-        out = np.repeat(held_out(rows["doc_id"].to_numpy()), n_words + 1)
-        n_known = np.diff(np.append(0, np.cumsum(known)[ends]))
-        docs = pa.table({
-            "doc_id": rows["doc_id"], "n_words": n_known, "n_tokens": n_words + 1, "size": add(size.astype(np.int64)) + 1,
-            "base": add(base) + np.log10((n_docs + 1) / (n + v + 1)),
-            "score": add(score.astype(float)) + end_score + n_known * np.log10(1 - share if n_docs else 1)})
-        return word_contexts.split_rows(uuid.uuid4().int >> 65, docs, word_contexts.context_keys(before, last, word, bits)[known],
-                                        ~out[known], bits, buckets)
-
-    contexts = word_table.write_split(word_table.join_by_position(
-        split, word_table.describe_words(split, describe), follow, word_table.SPLIT_SCHEMA))
-    weights = word_contexts.learn_everywhere(contexts, bits, below)
-
-    def describe_contexts(keys: pa.Array, own: np.ndarray) -> pa.Table:
-        return pa.table({"score": word_contexts.score(keys.to_numpy(), own, bits, below.value, weights).astype(np.float32)})
-
-    def finish(rows: pa.Table, codes: np.ndarray, answers: pa.Table | None) -> pa.Table:
-        score = answers["score"].to_numpy().astype(float) if answers is not None else np.zeros(0)
-        total = rows["score"].to_numpy() + word_table.sums_by_document(rows, score[codes])
-        return pa.table({
-            "doc_id": rows["doc_id"], "held_out": held_out(rows["doc_id"].to_numpy()), "n_tokens": rows["n_tokens"],
-            "n_known": rows["n_words"], "train_tokens": np.full(len(rows), n, np.int64),
-            "base_score": rows["base"], "score": total,
-            "bits_per_byte": -total / np.log10(2) / rows["size"].to_numpy()})
-
-    return word_table.join_by_position(
-        contexts, word_table.describe_words(contexts, describe_contexts), finish,
-        "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, "
-        "score double, bits_per_byte double")
+        ids, n_words = rows["doc_id"].to_numpy(), rows["n_words"].to_numpy().astype(np.int64)
+        base = np.where(size > 0, np.log10((own + 1) / (n + v + 1)), 0.0)
+        texts = pa.table({
+            "doc_id": rows["doc_id"], "n_tokens": add((size > 0).astype(np.int64)) + 1,
+            "n_known": add((own > 0).astype(np.int64)) + (n_docs > 0), "size": add(size.astype(np.int64)) + 1,
+            "base_score": add(base) + np.log10((n_docs + 1) / (n + v + 1))})
+        symbols, context, longer, per_text = symbol_stream(n_words, codes, found)
+        hashed = split_contexts(context, longer, shared.value).astype(np.uint64) + np.uint64(1)
+        group = ((hashed * _MIX >> np.uint64(33)) % np.uint64(groups)).astype(np.int32)
+        order = np.argsort(group, kind="stable")
+        ends = np.searchsorted(group[order], np.arange(groups + 1))
+        place, training = np.repeat(np.arange(len(rows)), per_text), (~held_out(ids)).astype(np.int64)
+        # The same in every attempt of a task, unlike a random number.
+        name = int.from_bytes(hashlib.blake2b(ids.tobytes() + codes.tobytes(), digest_size=8).digest()) >> 1
+        made = [(name % groups, name, pack(texts), None)]
+        for g in np.flatnonzero(np.diff(ends)):
+            at = order[ends[g]:ends[g + 1]]
+            inside, new = place[at], np.flatnonzero(np.diff(place[at], prepend=-1))
+            runs = pa.table({"place": inside[new], "n": np.diff(np.append(new, len(at))),
+                             "training": training[inside[new]]})
+            made.append((int(g), name, pack(runs), pack(pa.table({
+                "symbol": symbols[at], "context": context[at], "longer": longer[at]}))))
+        return pa.table([pa.array(c, t) for c, t in zip(zip(*made), (pa.int32(), pa.int64(), pa.binary(), pa.binary()))],
+                        names=["part", "slice", "texts", "symbols"])
+
+    def score(group: pa.Table) -> pa.Table:
+        made, names, runs, parts = [], [], [], []
+        for row in group.select(["slice", "texts", "symbols"]).to_pylist():
+            if row["symbols"] is None:
+                texts = unpack(row["texts"])
+                made.append(texts.append_column("held_out", pa.array(held_out(texts["doc_id"].to_numpy())))
+                            .append_column("slice", pa.array([row["slice"]] * len(texts), pa.int64()))
+                            .append_column("place", pa.array(np.arange(len(texts)), pa.int32()))
+                            .append_column("score", pa.array(np.zeros(len(texts)), pa.float32())))
+            else:
+                runs.append(unpack(row["texts"]))
+                parts.append(unpack(row["symbols"]))
+                names.append(np.full(len(runs[-1]), row["slice"]))
+        if parts:
+            symbol, context, longer = (np.concatenate([p[c].to_numpy() for p in parts]).astype(np.int64)
+                                       for c in ("symbol", "context", "longer"))
+            place, size, training = (np.concatenate([r[c].to_numpy() for r in runs]).astype(np.int64)
+                                     for c in ("place", "n", "training"))
+            del parts, runs
+            found = score_symbols(split_contexts(context, longer, shared.value), longer, symbol,
+                                  np.repeat(training, size), shared.value, Mixer())
+            made.append(pa.table({"slice": np.concatenate(names), "place": place.astype(np.int32),
+                                  "score": np.add.reduceat(found, np.cumsum(size) - size).astype(np.float32)}))
+        pa.default_memory_pool().release_unused()
+        return pa.concat_tables([ROW.empty_table(), *made], promote_options="default")
+
+    scored = (word_table.join_by_position(split, answers.select("block", "bucket", "answers"), follow,
+                                          "part int, slice long, texts binary, symbols binary")
+              .groupBy("part").applyInArrow(score, from_arrow_schema(ROW)))
+    whole = scored.groupBy("slice", "place").agg(
+        *(F.max(c).alias(c) for c in ("doc_id", "held_out", "n_tokens", "n_known", "size", "base_score")),
+        F.sum("score").alias("score"))
+    return whole.select("doc_id", "held_out", "n_tokens", "n_known", F.lit(n).cast("long").alias("train_tokens"), "base_score",
+                        "score", (-F.col("score") / float(np.log10(2)) / F.col("size")).alias("bits_per_byte"))
 
 
 def every_seventh(ids: np.ndarray) -> np.ndarray:

@@ -1,4 +1,4 @@
-"""Base scores equal plain counting; on held-out text the model beats them once unseen words are spelled."""
+"""Base scores equal plain counting; the model equals a slow version and heeds the order of words."""
 
 from __future__ import annotations
 
@@ -8,8 +8,9 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 
-from hopscope.llm import mixing_lm, word_contexts
+from hopscope.llm import mixing_lm, symbol_mixing
 
 
 def corpus():
@@ -40,29 +41,92 @@ def test_scores(spark):
     assert sum(r.score for r in held) > sum(r.base_score for r in held) - spelled
 
 
-def test_chances_of_spellings_add_up():
-    words, counts = [b"ab", b"ac", b"a"], np.array([5, 2, 1])
-    table = mixing_lm.count_bits(words)
-    mixer = mixing_lm.train(words, counts, counts.astype(float), table)
-    firsts = [bytes([b]) for b in range(256) if b != 32]
-    assert 0 < (10 ** mixing_lm.spelling_scores(firsts, table, mixer)).sum() <= 1
-    assert 0 < mixing_lm.unseen_share(counts) < 1
+def bits_of(symbol):
+    """The code of a symbol: six bits for its length, then the bits below its leading one."""
+    plain = bin(symbol + 1)[3:]
+    return f"{len(plain):06b}{plain}"
+
+
+def slow_score(texts, training, k, place, prior):
+    """The log10 chance of one symbol of text k, by counting every bit anew, with weights as they start."""
+    def contexts(t, i):
+        return (texts[t][i - 1] if i else 0, texts[t][i - 2] if i > 1 else 0)
+
+    last, before = contexts(k, place)
+    others = [(bits_of(s), contexts(t, i)) for t, text in enumerate(texts) for i, s in enumerate(text)
+              if training[t] and (t, i) != (k, place)]
+    code, total = bits_of(texts[k][place]), 0.0
+    for i, bit in enumerate(code):
+        here, taken = (sum(n for s, n in prior.items() if bits_of(s).startswith(code[:j])) for j in (i, i + 1))
+        if taken == here:
+            continue
+        one = [s for s, c in others if c[0] == last and s.startswith(code[:i])]
+        if not one:
+            return total + math.log10(prior[texts[k][place]] / here)
+        two = [s for s, c in others if c == (last, before) and s.startswith(code[:i])]
+        chance = taken / here
+        dot = 0.0
+        for seen, weight in ((one, 0.3), (two, 0.7)):
+            chance = (sum(s[i] == bit for s in seen) + chance) / (len(seen) + 1)
+            dot += weight * math.log(chance / (1 - chance))
+        mixed = 1 / (1 + math.exp(-dot))
+        if abs(dot) < 5:
+            cell = math.floor(abs(dot) * 2)
+            favoured = 1 / (1 + math.exp(-cell / 2 - 0.25))
+            mixed = (mixed + (favoured if dot >= 0 else 1 - favoured)) / 2
+        total += math.log10(mixed)
+    return total
+
+
+def fast_scores(texts, training, prior):
+    flat = lambda rows: np.array([x for row in rows for x in row], np.int64)
+    below = np.zeros(symbol_mixing.N_CELLS, np.int64)
+    np.add.at(below, symbol_mixing.cells(np.array(list(prior))), list(prior.values()))
+    return symbol_mixing.score_symbols(
+        flat([0, *t[:-1]] for t in texts), flat([0, 0, *t[:-2]][:len(t)] for t in texts), flat(texts),
+        flat([int(n)] * len(t) for t, n in zip(texts, training)), np.concatenate([[0], np.cumsum(below)]),
+        symbol_mixing.Mixer(rate=0))
+
+
+def test_symbols_equal_counting_every_bit():
+    rng = random.Random(4)
+    texts = [[min(int(rng.expovariate(0.3)), 30) for _ in range(rng.randint(1, 25))] for _ in range(12)]
+    training = [k % 4 > 0 for k in range(12)]
+    prior = Counter(s for t in texts for s in t)
+    slow = [slow_score(texts, training, k, i, prior) for k, t in enumerate(texts) for i in range(len(t))]
+    assert np.allclose(fast_scores(texts, training, prior), slow, atol=1e-4)
 
 
 def test_chances_after_a_context_add_up():
-    rng = np.random.default_rng(2)
-    word = rng.integers(0, 11, 400) * rng.integers(0, 2, 400)
-    keys, counts = np.unique(word_contexts.context_keys(word[:-2], word[1:-1], word[2:], 4), return_counts=True)
-    below = np.concatenate([[0], np.cumsum(np.bincount(word, minlength=11) + 1)])
-    weights, _ = word_contexts.learn(keys, counts, 4, below)
-    every = np.arange(11)
-    for before, last in ((word[0], word[1]), (3, 4), (11, 11)):
-        asked = word_contexts.context_keys(np.full(11, before), np.full(11, last), every, 4)
-        both = np.union1d(keys, asked)
-        own = np.zeros(len(both), np.int64)
-        own[np.searchsorted(both, keys)] = counts
-        found = word_contexts.score(both, own, 4, below, weights)[np.searchsorted(both, asked)]
-        assert math.isclose((10**found).sum(), 1, rel_tol=1e-9)
+    training = [[3, 5, 3, 5, 9, 3, 5, 3, 700, 3, 5, 9]] * 3
+    prior = Counter(training[0])
+    asked = [[3, 5, s] for s in prior]
+    found = fast_scores(training + asked, [True] * 3 + [False] * len(asked), prior)[36:].reshape(-1, 3)[:, 2]
+    assert math.isclose((10**found).sum(), 1, rel_tol=1e-4)
+
+
+def test_symbol_stream():
+    answers = pa.table({"symbol": [300, 0, 0], "spelling": ["", "cat", ""]})
+    symbols, context, longer, sizes = mixing_lm.symbol_stream(np.array([3, 0]), np.array([0, 1, 2]), answers)
+    assert symbols.tolist() == [300, *b"cat ", 10, 10]
+    assert sizes.tolist() == [6, 1]
+    assert context.tolist() == [20, 600, 2 * 99 + 1, 2 * (97 + 256 * 99) + 1, 2 * (116 + 256 * 97) + 1, 64, 20]
+    assert longer[:2].tolist() == [10, 10] and longer[-1] == 10
+
+
+def test_contexts_after_a_frequent_symbol_are_split():
+    below = np.zeros(symbol_mixing.N_CELLS, np.int64)
+    below[symbol_mixing.cells(np.array([300, 400]))] = [100_000, 1]
+    below = np.concatenate([[0], np.cumsum(below)])
+    longer = np.arange(5000)
+    assert len(np.unique(mixing_lm.split_contexts(np.full(5000, 600), longer, below))) == mixing_lm.PARTS
+    assert len(np.unique(mixing_lm.split_contexts(np.full(5000, 800), longer, below))) == 1
+
+
+def test_repeated_rows_stay_apart(spark):
+    docs = spark.createDataFrame([(1, "a b a b"), (1, "a b a b"), (2, None)], "doc_id long, text string")
+    rows = mixing_lm.score_documents(docs.coalesce(1), lambda ids: ids == 2).collect()
+    assert sorted((r.doc_id, r.n_tokens) for r in rows) == [(1, 5), (1, 5), (2, 1)]
 
 
 def test_word_order_counts(spark):
