@@ -40,7 +40,7 @@ from hopscope.session import scratch_path
 from hopscope.sources.tables import read_table
 
 END, BLANK, FIRST_WORD = 10, 32, 256  # symbols: end of a text, end of a spelled word, first number of a whole word
-GROUP_SYMBOLS = 2_000_000  # about so many symbols are scored together
+GROUP_SYMBOLS = 1_000_000  # about so many symbols are scored together
 PARTS = 256  # contexts that hold a larger share of all symbols than one in so many are split
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
@@ -125,13 +125,23 @@ def symbol_stream(n_words: np.ndarray, codes: np.ndarray, answers: pa.Table) ->
     return symbols, context, np.where(inside, spelled[2] + 256 * spelled[3], past[1]), per_text
 
 
-def split_contexts(context: np.ndarray, longer: np.ndarray, below: np.ndarray) -> np.ndarray:
-    """Contexts as integers, those after very frequent symbols told apart by some bits of the longer context."""
+def context_parts(below: np.ndarray, buckets: int) -> np.ndarray:
+    """For the lowest symbols, into how many parts the context after each is split, as a power of two.
+
+    Of a bucket's words only the first ``PARTS`` can be frequent enough, so higher symbols are never split.
+    """
     share = np.diff(below) * PARTS / below[-1]
-    bits = np.ceil(np.log2(np.maximum(share, 1))).astype(np.uint64)[cells(context >> 1)]
-    bits[context & 1 == 1] = 0
-    mixed = (longer.astype(np.uint64) + np.uint64(1)) * _MIX >> np.uint64(40)
-    return context << 8 | (mixed & (np.uint64(1) << bits) - np.uint64(1)).astype(np.int64)
+    return np.ceil(np.log2(np.maximum(share, 1))).astype(np.uint8)[cells(np.arange(FIRST_WORD + (PARTS + 1) * buckets))]
+
+
+def split_contexts(context: np.ndarray, longer: np.ndarray, parts: np.ndarray) -> np.ndarray:
+    """Contexts as integers, those after very frequent symbols told apart by some bits of the longer context."""
+    found, symbol = context << 8, context >> 1
+    hot = np.flatnonzero((symbol < len(parts)) & (context & 1 == 0))
+    hot = hot[parts[symbol[hot]] > 0]
+    mixed = ((longer[hot].astype(np.uint64) + np.uint64(1)) * _MIX >> np.uint64(40)).astype(np.int64)
+    found[hot] |= mixed & (1 << parts[symbol[hot]].astype(np.int64)) - 1
+    return found
 
 
 def score_documents(docs: DataFrame, held_out) -> DataFrame:
@@ -162,7 +172,8 @@ def score_documents(docs: DataFrame, held_out) -> DataFrame:
                 .groupBy("c.cells").agg(F.sum("c.counts").alias("n")).collect()):
         by_cell[row.cells] += row.n
     groups = max(partitions, -(-int(by_cell.sum()) // GROUP_SYMBOLS))
-    shared = spark.sparkContext.broadcast(np.concatenate([[0], np.cumsum(by_cell)]))
+    below = np.concatenate([[0], np.cumsum(by_cell)])
+    shared = spark.sparkContext.broadcast((below, context_parts(below, 2 * partitions)))
 
     def follow(rows: pa.Table, codes: np.ndarray, found: pa.Table | None) -> pa.Table:
         if found is None:
@@ -177,8 +188,8 @@ def score_documents(docs: DataFrame, held_out) -> DataFrame:
             "n_known": add((own > 0).astype(np.int64)) + (n_docs > 0), "size": add(size.astype(np.int64)) + 1,
             "base_score": add(base) + np.log10((n_docs + 1) / (n + v + 1))})
         symbols, context, longer, per_text = symbol_stream(n_words, codes, found)
-        hashed = split_contexts(context, longer, shared.value).astype(np.uint64) + np.uint64(1)
-        group = ((hashed * _MIX >> np.uint64(33)) % np.uint64(groups)).astype(np.int32)
+        hashed = split_contexts(context, longer, shared.value[1]).astype(np.uint64) + np.uint64(1)
+        group = ((hashed * _MIX >> np.uint64(33)) % np.uint64(groups)).astype(np.min_scalar_type(groups))
         order = np.argsort(group, kind="stable")
         ends = np.searchsorted(group[order], np.arange(groups + 1))
         place, training = np.repeat(np.arange(len(rows)), per_text), (~held_out(ids)).astype(np.int64)
@@ -191,7 +202,7 @@ def score_documents(docs: DataFrame, held_out) -> DataFrame:
             runs = pa.table({"place": inside[new], "n": np.diff(np.append(new, len(at))),
                              "training": training[inside[new]]})
             made.append((int(g), name, pack(runs), pack(pa.table({
-                "symbol": symbols[at], "context": context[at], "longer": longer[at]}))))
+                "symbol": symbols[at], "context": context[at], "longer": longer[at]}), 1)))
         return pa.table([pa.array(c, t) for c, t in zip(zip(*made), (pa.int32(), pa.int64(), pa.binary(), pa.binary()))],
                         names=["part", "slice", "texts", "symbols"])
 
@@ -214,8 +225,8 @@ def score_documents(docs: DataFrame, held_out) -> DataFrame:
             place, size, training = (np.concatenate([r[c].to_numpy() for r in runs]).astype(np.int64)
                                      for c in ("place", "n", "training"))
             del parts, runs
-            found = score_symbols(split_contexts(context, longer, shared.value), longer, symbol,
-                                  np.repeat(training, size), shared.value, Mixer())
+            found = score_symbols(split_contexts(context, longer, shared.value[1]), longer, symbol,
+                                  np.repeat(training, size), shared.value[0], Mixer())
             made.append(pa.table({"slice": np.concatenate(names), "place": place.astype(np.int32),
                                   "score": np.add.reduceat(found, np.cumsum(size) - size).astype(np.float32)}))
         pa.default_memory_pool().release_unused()

@@ -20,6 +20,7 @@ N_CELLS = 64 << CELL_BITS
 _SURE = 6  # confidence classes of a context
 _CELLS = 16  # of the correction table, for each bit favoured
 _BATCH = 1 << 14
+_SURE_CLASS = np.minimum(np.log2(np.arange(32) + 1), _SURE - 1).astype(np.int32)  # by how often it was seen
 _LEARN = 0.1
 
 
@@ -93,39 +94,52 @@ def score_symbols(context: np.ndarray, longer: np.ndarray, symbols: np.ndarray,
     bits = 6 + most
     code = length << most | low << most - length
     one = np.unique(context, return_inverse=True)[1]
-    two, where = np.unique(one * (int(longer.max()) + 1) + longer, return_inverse=True)
+    span = int(longer.max()) + 1
+    two, where = np.unique(one * span + longer, return_inverse=True)
     keys, place = np.unique(where << bits + 1 | code << 1 | training, return_inverse=True)
-    own = keys & 1
-    counts = np.bincount(place, minlength=len(keys)) * own
-    weight = counts.astype(np.float32)
-    row_one = (two // (int(longer.max()) + 1))[keys >> bits + 1]
-    code = keys >> 1 & (1 << bits) - 1
-    length = code >> most
-    pairs, pair = np.unique(row_one << bits | code, return_inverse=True)
-    pair_counts = np.bincount(pair, counts, len(pairs)).astype(np.int64)
-    cell = code >> most - CELL_BITS
-    cell_log = np.log(np.maximum(below[cell + 1] - below[cell], 1e-9))
-
-    total, rows = np.zeros(len(keys)), np.arange(len(keys))
+    del length, low, one, where, code
+    own = (keys & 1).astype(np.int32)
+    counts = np.bincount(place, minlength=len(keys)).astype(np.int32) * own
+    place = place.astype(np.int32)
+    pairs, pair = np.unique((two // span)[keys >> bits + 1] << bits | keys >> 1 & (1 << bits) - 1, return_inverse=True)
+    pair_counts = np.bincount(pair, counts, len(pairs)).astype(np.int32)
+    others = np.bincount(pair, 1 - own, len(pairs)).astype(np.int32)
+    pair, total, rows = pair.astype(np.int32), np.zeros(len(keys)), np.arange(len(keys), dtype=np.int32)
+    length = (keys >> most + 1 & 63).astype(np.int32)
+    cell = (keys >> most - CELL_BITS + 1 & N_CELLS - 1).astype(np.int32)
     seen_one, seen_two = _node_counts(pairs, pair_counts, bits), _node_counts(keys, counts, bits + 1)
+    live = rows
     for depth in range(bits):
         cell_shift = 6 + CELL_BITS - depth  # cells under this node, as a power of two
-        rows = rows[length[rows] + 6 > depth]
-        n_one = seen_one[pair[rows]] - own[rows]
-        ended = rows[n_one <= 0]
-        rows, n_one = rows[n_one > 0], n_one[n_one > 0]
+        nodes = np.diff(below[::1 << max(cell_shift, 0)])
+        live = live[length[live] + 6 > depth]
+        n_one = seen_one[pair[live]] - own[live]
+        alone = n_one <= 0
+        ended, live, n_one = live[alone], live[~alone], n_one[~alone].astype(np.float32)
         if cell_shift > 0:
-            nodes = np.diff(below[::1 << cell_shift])
-            halves = np.diff(below[::1 << cell_shift - 1])
-            total[ended] += (cell_log[ended] - np.log(nodes[cell[ended] >> cell_shift])
-                             - np.log(2) * np.maximum(length[ended] - CELL_BITS, 0))
-            plain = (halves / np.maximum(np.repeat(nodes, 2), 1))[cell[rows] >> cell_shift - 1]
+            total[rows[ended]] += (np.log((below[cell[ended] + 1] - below[cell[ended]]) / nodes[cell[ended] >> cell_shift])
+                                   - np.log(2) * np.maximum(length[ended] - CELL_BITS, 0))
         else:
-            total[ended] -= np.log(2) * (length[ended] + 6 - depth)
-            plain = np.full(len(rows), 0.5)
+            total[rows[ended]] -= np.log(2) * (length[ended] + 6 - depth)
+        if depth > 5 and depth % 3 == 0:
+            # Drop the nodes where no bit is left to predict, or none from this context.
+            kept = (seen_one > (_node_counts(pairs, others, bits - depth) == 0)) & ((pairs >> most & 63) + 6 > depth)
+            stays = kept[pair]
+            live = (np.cumsum(stays, dtype=np.int32) - 1)[live]
+            pair = (np.cumsum(kept, dtype=np.int32) - 1)[pair[stays]]
+            pairs, pair_counts, others, seen_one = (x[kept] for x in (pairs, pair_counts, others, seen_one))
+            keys, counts, own, rows, cell, length, seen_two = (
+                x[stays] for x in (keys, counts, own, rows, cell, length, seen_two))
+        if not len(live):
+            break
         next_one, next_two = _node_counts(pairs, pair_counts, bits - depth - 1), _node_counts(keys, counts, bits - depth)
-        open_ = plain < 1  # else no symbol has the other bit
-        at, chance, other, n_one = rows[open_], *(np.float32([plain, 1 - plain])[:, open_]), n_one[open_].astype(np.float32)
+        if cell_shift > 0:
+            halves = np.diff(below[::1 << cell_shift - 1]).reshape(-1, 2) / np.maximum(nodes, 1)[:, None]
+            both = np.float32([halves.ravel(), halves[:, ::-1].ravel()])[:, cell[live] >> cell_shift - 1]
+            open_ = both[1] > 0  # else no symbol has the other bit
+            at, n_one, (chance, other) = live[open_], n_one[open_], both[:, open_]
+        else:
+            at, chance, other = live, np.float32(0.5), np.float32(0.5)
         mine = own[at]
         n_two = (seen_two[at] - mine).astype(np.float32)
         inputs = np.empty((3, len(at)), np.float32)
@@ -134,8 +148,7 @@ def score_symbols(context: np.ndarray, longer: np.ndarray, symbols: np.ndarray,
             taken = (taken - mine).astype(np.float32)
             chance, other = (taken + chance) / (n + 1), (n - taken + other) / (n + 1)
             inputs[k] = chance / other
-        inputs = np.log(inputs, out=inputs)
-        gate = sum(scale * np.minimum(np.log2(n + 1), _SURE - 1).astype(np.int32) for scale, n in ((_SURE, n_one), (1, n_two)))
-        total[at] += mixer.log_chances(inputs, gate, weight[at])
+        gate = _SURE_CLASS[np.minimum(n_one, 31).astype(np.int32)] * _SURE + _SURE_CLASS[np.minimum(n_two, 31).astype(np.int32)]
+        total[rows[at]] += mixer.log_chances(np.log(inputs, out=inputs), gate, counts[at].astype(np.float32))
         seen_one, seen_two = next_one, next_two
     return (total / np.log(10))[place]

@@ -117,10 +117,10 @@ def test_symbol_stream():
 def test_contexts_after_a_frequent_symbol_are_split():
     below = np.zeros(symbol_mixing.N_CELLS, np.int64)
     below[symbol_mixing.cells(np.array([300, 400]))] = [100_000, 1]
-    below = np.concatenate([[0], np.cumsum(below)])
+    parts = mixing_lm.context_parts(np.concatenate([[0], np.cumsum(below)]), 4)
     longer = np.arange(5000)
-    assert len(np.unique(mixing_lm.split_contexts(np.full(5000, 600), longer, below))) == mixing_lm.PARTS
-    assert len(np.unique(mixing_lm.split_contexts(np.full(5000, 800), longer, below))) == 1
+    assert len(np.unique(mixing_lm.split_contexts(np.full(5000, 600), longer, parts))) == mixing_lm.PARTS
+    assert len(np.unique(mixing_lm.split_contexts(np.full(5000, 800), longer, parts))) == 1
 
 
 def test_repeated_rows_stay_apart(spark):
