@@ -117,12 +117,15 @@ def symbol_stream(n_words: np.ndarray, codes: np.ndarray, answers: pa.Table) ->
     letter = np.arange(size.sum()) - np.repeat(first, size)
     symbols = every[np.repeat(starts[codes], size) + letter]
     per_text = np.diff(np.append(0, (first + size)[np.cumsum(n_words + 1) - 1]))
-    past = [np.concatenate([np.full(k, END), symbols[:-k]])[:len(symbols)] for k in range(1, 5)]
-    past[1][np.cumsum(per_text) - per_text] = END
-    spelled = [np.where(letter >= k, p, 0) for k, p in enumerate(past, 1)]
-    inside = letter > 0
-    context = np.where(inside, 2 * (spelled[0] + 256 * spelled[1]) + 1, 2 * past[0])
-    return symbols, context, np.where(inside, spelled[2] + 256 * spelled[3], past[1]), per_text
+    context, longer = np.full(len(symbols), 2 * END), np.full(len(symbols), END)
+    context[1:] = 2 * symbols[:-1]
+    longer[2:] = symbols[:-2]
+    longer[np.cumsum(per_text) - per_text] = END
+    inside = np.flatnonzero(letter)
+    past = [np.where(letter[inside] >= k, symbols[np.maximum(inside - k, 0)], 0) for k in range(1, 5)]
+    context[inside] = 2 * (past[0] + 256 * past[1]) + 1
+    longer[inside] = past[2] + 256 * past[3]
+    return symbols, context, longer, per_text
 
 
 def context_parts(below: np.ndarray, buckets: int) -> np.ndarray:

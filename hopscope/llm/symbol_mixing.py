@@ -37,6 +37,11 @@ def _parts(symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return length, number - (1 << length)
 
 
+def _hashed(values: np.ndarray) -> np.ndarray:
+    """Integers as 31 bits; a group holds so few contexts that two of them hardly ever meet."""
+    return ((values.astype(np.uint64) + np.uint64(1)) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(33)).astype(np.int64)
+
+
 class Mixer:
     """Gated weights and the correction table of one group of contexts."""
 
@@ -55,7 +60,7 @@ class Mixer:
         found = np.empty(len(gate), np.float32)
         for start in range(0, len(gate), _BATCH):
             x, g, n = (part[..., start:start + _BATCH] for part in (inputs, gate, counts))
-            dot = np.clip((x * self.weights[:, g]).sum(0), -7.99, 7.99)
+            dot = np.clip(sum(v * w.take(g) for v, w in zip(x, self.weights)), -7.99, 7.99)
             mixed = 1 / (1 + np.exp(-dot))
             cell = g * (2 * _CELLS) + np.floor(dot * 2).astype(np.int32) + _CELLS
             favoured = (self.right / self.tried).astype(np.float32)
@@ -93,15 +98,14 @@ def score_symbols(context: np.ndarray, longer: np.ndarray, symbols: np.ndarray,
     most = max(int(length.max()), CELL_BITS)
     bits = 6 + most
     code = length << most | low << most - length
-    one = np.unique(context, return_inverse=True)[1]
-    span = int(longer.max()) + 1
-    two, where = np.unique(one * span + longer, return_inverse=True)
+    two, where = np.unique(_hashed(context) << 31 | _hashed(longer), return_inverse=True)
+    one = np.cumsum(np.diff(two >> 31, prepend=-1) != 0)
     keys, place = np.unique(where << bits + 1 | code << 1 | training, return_inverse=True)
-    del length, low, one, where, code
+    del length, low, two, where, code
     own = (keys & 1).astype(np.int32)
     counts = np.bincount(place, minlength=len(keys)).astype(np.int32) * own
     place = place.astype(np.int32)
-    pairs, pair = np.unique((two // span)[keys >> bits + 1] << bits | keys >> 1 & (1 << bits) - 1, return_inverse=True)
+    pairs, pair = np.unique(one[keys >> bits + 1] << bits | keys >> 1 & (1 << bits) - 1, return_inverse=True)
     pair_counts = np.bincount(pair, counts, len(pairs)).astype(np.int32)
     others = np.bincount(pair, 1 - own, len(pairs)).astype(np.int32)
     pair, total, rows = pair.astype(np.int32), np.zeros(len(keys)), np.arange(len(keys), dtype=np.int32)
@@ -113,7 +117,7 @@ def score_symbols(context: np.ndarray, longer: np.ndarray, symbols: np.ndarray,
         cell_shift = 6 + CELL_BITS - depth  # cells under this node, as a power of two
         nodes = np.diff(below[::1 << max(cell_shift, 0)])
         live = live[length[live] + 6 > depth]
-        n_one = seen_one[pair[live]] - own[live]
+        n_one = seen_one.take(pair.take(live)) - own.take(live)
         alone = n_one <= 0
         ended, live, n_one = live[alone], live[~alone], n_one[~alone].astype(np.float32)
         if cell_shift > 0:
@@ -135,20 +139,22 @@ def score_symbols(context: np.ndarray, longer: np.ndarray, symbols: np.ndarray,
         next_one, next_two = _node_counts(pairs, pair_counts, bits - depth - 1), _node_counts(keys, counts, bits - depth)
         if cell_shift > 0:
             halves = np.diff(below[::1 << cell_shift - 1]).reshape(-1, 2) / np.maximum(nodes, 1)[:, None]
-            both = np.float32([halves.ravel(), halves[:, ::-1].ravel()])[:, cell[live] >> cell_shift - 1]
-            open_ = both[1] > 0  # else no symbol has the other bit
-            at, n_one, (chance, other) = live[open_], n_one[open_], both[:, open_]
+            half = cell.take(live) >> cell_shift - 1
+            chance, other = (x.astype(np.float32).ravel().take(half) for x in (halves, halves[:, ::-1]))
+            at, open_ = live, other > 0  # else no symbol has the other bit
+            if not open_.all():
+                at, n_one, chance, other = (x[open_] for x in (live, n_one, chance, other))
         else:
             at, chance, other = live, np.float32(0.5), np.float32(0.5)
-        mine = own[at]
-        n_two = (seen_two[at] - mine).astype(np.float32)
+        mine = own.take(at)
+        n_two = (seen_two.take(at) - mine).astype(np.float32)
         inputs = np.empty((3, len(at)), np.float32)
         inputs[0] = chance / other
-        for k, n, taken in ((1, n_one, next_one[pair[at]]), (2, n_two, next_two[at])):
+        for k, n, taken in ((1, n_one, next_one.take(pair.take(at))), (2, n_two, next_two.take(at))):
             taken = (taken - mine).astype(np.float32)
             chance, other = (taken + chance) / (n + 1), (n - taken + other) / (n + 1)
             inputs[k] = chance / other
         gate = _SURE_CLASS[np.minimum(n_one, 31).astype(np.int32)] * _SURE + _SURE_CLASS[np.minimum(n_two, 31).astype(np.int32)]
-        total[rows[at]] += mixer.log_chances(np.log(inputs, out=inputs), gate, counts[at].astype(np.float32))
+        total[rows[at]] += mixer.log_chances(np.log(inputs, out=inputs), gate, counts.take(at).astype(np.float32))
         seen_one, seen_two = next_one, next_two
     return (total / np.log(10))[place]
