@@ -31,7 +31,6 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 
 from hopscope.llm import word_table
 from hopscope.llm.symbol_mixing import N_CELLS, Mixer, cells, score_symbols
@@ -44,11 +43,6 @@ GROUP_SYMBOLS = 1_000_000  # about so many symbols are scored together
 PARTS = 256  # contexts that hold a larger share of all symbols than one in so many are split
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
-# What a group of contexts adds to a text; its first six columns come from one group only.
-ROW = pa.schema([("doc_id", pa.int64()), ("held_out", pa.bool_()), ("n_tokens", pa.int64()), ("n_known", pa.int64()),
-                 ("size", pa.int64()), ("base_score", pa.float64()), ("slice", pa.int64()), ("place", pa.int32()),
-                 ("score", pa.float32())])
-
 
 def number_symbols(split: DataFrame, buckets: int) -> DataFrame:
     """Number each distinct word once; one row per block and bucket with the block's answers.
@@ -210,39 +204,50 @@ def score_documents(docs: DataFrame, held_out) -> DataFrame:
                         names=["part", "slice", "texts", "symbols"])
 
     def score(group: pa.Table) -> pa.Table:
-        made, names, runs, parts = [], [], [], []
-        for row in group.select(["slice", "texts", "symbols"]).to_pylist():
-            if row["symbols"] is None:
-                texts = unpack(row["texts"])
-                made.append(texts.append_column("held_out", pa.array(held_out(texts["doc_id"].to_numpy())))
-                            .append_column("slice", pa.array([row["slice"]] * len(texts), pa.int64()))
-                            .append_column("place", pa.array(np.arange(len(texts)), pa.int32()))
-                            .append_column("score", pa.array(np.zeros(len(texts)), pa.float32())))
-            else:
-                runs.append(unpack(row["texts"]))
-                parts.append(unpack(row["symbols"]))
-                names.append(np.full(len(runs[-1]), row["slice"]))
-        if parts:
-            symbol, context, longer = (np.concatenate([p[c].to_numpy() for p in parts]).astype(np.int64)
-                                       for c in ("symbol", "context", "longer"))
-            place, size, training = (np.concatenate([r[c].to_numpy() for r in runs]).astype(np.int64)
-                                     for c in ("place", "n", "training"))
-            del parts, runs
-            found = score_symbols(split_contexts(context, longer, shared.value[1]), longer, symbol,
-                                  np.repeat(training, size), shared.value[0], Mixer())
-            made.append(pa.table({"slice": np.concatenate(names), "place": place.astype(np.int32),
-                                  "score": np.add.reduceat(found, np.cumsum(size) - size).astype(np.float32)}))
+        rows = group.filter(pc.is_valid(group["symbols"]))
+        if not len(rows):
+            return group.select(["slice", "texts"]).append_column("places", pa.nulls(len(group), pa.list_(pa.int32()))).append_column(
+                "scores", pa.nulls(len(group), pa.list_(pa.float32())))
+        runs, parts = ([unpack(p) for p in rows[c].to_pylist()] for c in ("texts", "symbols"))
+        symbol, context, longer = (np.concatenate([p[c].to_numpy() for p in parts]).astype(np.int64)
+                                   for c in ("symbol", "context", "longer"))
+        place, size, training = (np.concatenate([r[c].to_numpy() for r in runs]).astype(np.int64)
+                                 for c in ("place", "n", "training"))
+        del parts
+        found = score_symbols(split_contexts(context, longer, shared.value[1]), longer, symbol,
+                              np.repeat(training, size), shared.value[0], Mixer())
+        sums = np.add.reduceat(found, np.cumsum(size) - size).astype(np.float32)
+        ends = pa.array(np.cumsum([0, *(len(r) for r in runs)]), pa.int32())
+        texts = group.filter(pc.is_null(group["symbols"]))
         pa.default_memory_pool().release_unused()
-        return pa.concat_tables([ROW.empty_table(), *made], promote_options="default")
-
-    scored = (word_table.join_by_position(split, answers.select("block", "bucket", "answers"), follow,
-                                          "part int, slice long, texts binary, symbols binary")
-              .groupBy("part").applyInArrow(score, from_arrow_schema(ROW)))
-    whole = scored.groupBy("slice", "place").agg(
-        *(F.max(c).alias(c) for c in ("doc_id", "held_out", "n_tokens", "n_known", "size", "base_score")),
-        F.sum("score").alias("score"))
-    return whole.select("doc_id", "held_out", "n_tokens", "n_known", F.lit(n).cast("long").alias("train_tokens"), "base_score",
-                        "score", (-F.col("score") / float(np.log10(2)) / F.col("size")).alias("bits_per_byte"))
+        return pa.table({
+            "slice": pa.concat_arrays([column(rows, "slice"), column(texts, "slice")]),
+            "texts": pa.concat_arrays([pa.nulls(len(rows), pa.binary()), column(texts, "texts")]),
+            "places": pa.concat_arrays([pa.ListArray.from_arrays(ends, pa.array(place, pa.int32())),
+                                        pa.nulls(len(texts), pa.list_(pa.int32()))]),
+            "scores": pa.concat_arrays([pa.ListArray.from_arrays(ends, pa.array(sums)),
+                                        pa.nulls(len(texts), pa.list_(pa.float32()))])})
+
+    def add_up(group: pa.Table) -> pa.Table:
+        # Equal slices of a table that holds its rows twice meet here and share their scores.
+        same = [unpack(p) for p in group["texts"].to_pylist() if p is not None]
+        total = np.zeros(len(same[0]))
+        for places, scores in zip(group["places"], group["scores"]):
+            if places.is_valid:
+                total[places.values.to_numpy()] += scores.values.to_numpy()
+        total /= len(same)
+        texts = same[0]
+        found = pa.table({
+            "doc_id": texts["doc_id"], "held_out": held_out(texts["doc_id"].to_numpy()), "n_tokens": texts["n_tokens"],
+            "n_known": texts["n_known"], "train_tokens": np.full(len(texts), n, np.int64), "base_score": texts["base_score"],
+            "score": total, "bits_per_byte": -total / np.log10(2) / texts["size"].to_numpy()})
+        return pa.concat_tables([found] * len(same))
+
+    return (word_table.join_by_position(split, answers.select("block", "bucket", "answers"), follow,
+                                        "part int, slice long, texts binary, symbols binary")
+            .groupBy("part").applyInArrow(score, "slice long, texts binary, places array<int>, scores array<float>")
+            .groupBy("slice").applyInArrow(add_up, "doc_id long, held_out boolean, n_tokens long, n_known long, "
+                                                   "train_tokens long, base_score double, score double, bits_per_byte double"))
 
 
 def every_seventh(ids: np.ndarray) -> np.ndarray:
