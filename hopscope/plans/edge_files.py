@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from hopscope.functions.colors import INFINITY_32
 from hopscope.operators.state import init_state
 from hopscope.operators.adjacency import build_adjacency
-from hopscope.operators.search import hop_distances
+from hopscope.operators.shared_search import reach_by_distance
 from hopscope.plans.hops import hop_state, result_lines, search_from
 from hopscope.plans.saved_searches import final_states, run_rounds
 from hopscope.session import scratch_path
@@ -133,8 +133,8 @@ def rounds_by_source(edges: DataFrame, sources: DataFrame) -> DataFrame:
     """``source, rounds``: how many rounds a search from each distinct ``source`` runs, the empty last one included."""
     sources = sources.distinct()
     users = edges.select(F.col("src").alias("source")).distinct()
-    seeds = sources.join(users, "source", "left_semi").select("source", F.col("source").alias("id"), F.lit(0).cast("bigint").alias("dist"))
-    depth = hop_distances(edges.select("src", "dst"), seeds, keys=["source"]).distances.groupBy("source").agg(F.max("dist").alias("depth"))
+    depth = (reach_by_distance(edges.select("src", "dst"), sources.join(users, "source", "left_semi"))
+             .groupBy("source").agg(F.max("dist").alias("depth")))
     return sources.join(depth, "source", "left").select("source", (F.coalesce("depth", F.lit(0)) + 1).cast("int").alias("rounds"))
 
 
