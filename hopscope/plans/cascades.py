@@ -62,42 +62,32 @@ def select_accounts(follows: DataFrame, picks: int = 10, at_first: int = 100) ->
     """Pick accounts one by one, each adding the most users that earlier picks do not cover.
 
     Returns ``(rank, id, new_users, covered)`` of at most ``picks`` accounts;
-    ties go to the smaller id. What an account adds never grows, so its last count
-    is a bound. Each pick recounts the ``at_first`` accounts with the highest
-    bounds, and then every other account whose bound could still win. So no
-    account is passed over, and most are never recounted.
+    ties go to the smaller id. What an account adds is at most its number of
+    followers, so picks are made among the accounts with the most followers,
+    about ``at_first`` of them, as long as a pick adds more than any other
+    account could. Then accounts with fewer followers join in. Users who follow the same of
+    these accounts are counted as one row, so a pick does not go through all follows.
     """
     pairs = _written(follows.where(F.col("src") != F.col("dst")).select("src", "dst").distinct(), "account-followers")
-    bounds = _written(pairs.groupBy("src").agg(F.count(F.lit(1)).alias("bound")), "account-bounds")
-    covered = pairs.select("dst").limit(0)
+    sizes = _written(pairs.groupBy("src").agg(F.count(F.lit(1)).alias("followers")), "account-sizes")
+    least = sizes.orderBy(F.desc("followers")).limit(at_first).agg(F.min("followers")).first()[0]
     chosen: list[tuple[int, int, int, int]] = []
     total = 0
-    by_gain = [F.desc("bound"), "src"]
-
-    def recounted(accounts: DataFrame) -> DataFrame:
-        fresh = pairs.join(accounts.select("src"), "src", "left_semi").join(covered, "dst", "left_anti")
-        added = fresh.groupBy("src").agg(F.count(F.lit(1)).alias("added"))
-        return accounts.select("src").join(added, "src", "left").select("src", F.coalesce("added", F.lit(0)).alias("bound"))
-
-    while len(chosen) < picks:
-        first = _written(recounted(bounds.orderBy(*by_gain).limit(at_first)) if chosen else bounds.orderBy(*by_gain).limit(at_first),
-                         "account-bounds")
-        best = first.orderBy(*by_gain).first()
-        if best is None:
-            break
-        rest = bounds.join(first, "src", "left_anti")
-        if chosen:
-            could_win = (F.col("bound") > best["bound"]) | ((F.col("bound") == best["bound"]) & (F.col("src") < best["src"]))
-            again = recounted(rest.where(could_win & (F.col("bound") > 0)))
-            rest = rest.where(~(could_win & (F.col("bound") > 0))).unionByName(again)
-        bounds = _written(first.unionByName(rest), "account-bounds")
-        best = bounds.orderBy(*by_gain).first()
-        if best["bound"] == 0:
-            break
-        total += best["bound"]
-        chosen.append((len(chosen) + 1, best["src"], best["bound"], total))
-        bounds = bounds.where(F.col("src") != best["src"])
-        covered = _written(pairs.where(F.col("src").isin([c[1] for c in chosen])).select("dst").distinct(), "covered-users")
+    while least and len(chosen) < picks:
+        accounts = sizes.where(F.col("followers") >= least).select("src")
+        alike = _written(pairs.join(accounts, "src", "left_semi").groupBy("dst").agg(F.sort_array(F.collect_list("src")).alias("accounts"))
+                         .groupBy("accounts").agg(F.count(F.lit(1)).alias("users")), "users-by-accounts")
+        while len(chosen) < picks:
+            left = alike
+            if chosen:
+                left = alike.where(~F.arrays_overlap("accounts", F.array(*[F.lit(c[1]) for c in chosen])))
+            best = (left.select(F.explode("accounts").alias("src"), "users").groupBy("src").agg(F.sum("users").alias("added"))
+                    .orderBy(F.desc("added"), "src").first())
+            if best is None or best["added"] < least:
+                break
+            total += best["added"]
+            chosen.append((len(chosen) + 1, best["src"], best["added"], total))
+        least = 0 if least == 1 else max(1, least // 4)
     return chosen
 
 
