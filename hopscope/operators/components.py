@@ -3,8 +3,9 @@
 Each round hangs every vertex's neighbours under the smallest vertex next to
 it, first for larger neighbours, then for smaller ones, until only stars are
 left. Edges never outgrow the input, no vertex needs all its neighbours in one
-task (minima are pre-aggregated, hot vertices are split by AQE), and the
-number of rounds grows with the logarithm of the longest chain.
+task (minima are pre-aggregated, and the edges of a vertex with very many are
+dealt over all tasks), and the number of rounds grows with the logarithm of the
+longest chain.
 """
 
 from __future__ import annotations
@@ -14,6 +15,26 @@ from pyspark.sql import functions as F
 
 from hopscope.session import scratch_path
 
+# Rows with one key that a single task may get. The list of keys with more is broadcast: at most one per so many rows.
+ROWS_PER_KEY = 100_000
+_SLICES = 1024
+
+
+def with_values(rows: DataFrame, values: DataFrame, key: str, spread: str, most: int = ROWS_PER_KEY) -> DataFrame:
+    """``rows`` with the ``value`` of their ``key``, dealt over all tasks even if most of them share one key.
+
+    ``values`` has one row per key: ``key``, ``value`` and ``n``, which is no less
+    than the number of rows with that key. Values of keys with more than ``most``
+    rows are broadcast, and their rows are dealt by the column ``spread``.
+    """
+    frequent = F.col("n") > most
+    known = values.where(frequent).select(key, F.col("value").alias("_known"))
+    piece = F.when(F.col("_known").isNull(), 0).otherwise(F.pmod(F.hash(spread), F.lit(_SLICES)) + 1)
+    rest = values.select(key, "value", F.when(frequent, -1).otherwise(0).alias("_slice"))
+    return (rows.join(F.broadcast(known), key, "left").withColumn("_slice", piece)
+            .join(rest, [key, "_slice"], "left")
+            .select(*rows.columns, F.coalesce("_known", "value").alias("value")))
+
 
 def _written(edges: DataFrame) -> tuple[DataFrame, tuple]:
     """Write a round's edges, which cuts their lineage, and digest them."""
@@ -35,12 +56,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
         F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
     while True:
         both = stars.unionByName(stars.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        least = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
-        large = (both.where("b > a").join(least, "a")
-                 .select(F.col("b").alias("a"), F.col("m").alias("b")).distinct())
-        least = large.groupBy("a").agg(F.min("b").alias("m"))
-        small = (large.join(least, "a").where("b <> m").select(F.col("b").alias("a"), F.col("m").alias("b"))
-                 .unionByName(least.select("a", F.col("m").alias("b"))).distinct())
+        least = both.groupBy("a").agg(F.least("a", F.min("b")).alias("value"), F.count(F.lit(1)).alias("n"))
+        large = (with_values(both.where("b > a"), least, "a", "b")
+                 .select(F.col("b").alias("a"), F.col("value").alias("b")).distinct())
+        least = large.groupBy("a").agg(F.min("b").alias("value"), F.count(F.lit(1)).alias("n"))
+        small = (with_values(large, least, "a", "b").where("b <> value")
+                 .select(F.col("b").alias("a"), F.col("value").alias("b"))
+                 .unionByName(least.select("a", F.col("value").alias("b"))).distinct())
         stars, now = _written(small)
         if now == digest:
             break

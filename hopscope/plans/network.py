@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hopscope.operators.components import connected_components
+from hopscope.operators.components import connected_components, with_values
 from hopscope.operators.search import hop_distances
 from hopscope.operators.shared_search import reach_by_distance
 from hopscope.sources.tables import read_table
@@ -262,8 +262,8 @@ def islands_of(follows: DataFrame) -> DataFrame:
     users = follows.select(F.col("src").alias("id")).unionByName(pairs.select(F.col("b").alias("id"))).distinct()
     islands = users.join(connected_components(pairs), "id", "left").select(
         "id", F.coalesce("component", "id").alias("island"))
-    return islands.join(islands.groupBy("island").agg(F.count(F.lit(1)).alias("size")), "island").select(
-        "id", "island", "size")
+    sizes = islands.groupBy("island").agg(F.count(F.lit(1)).alias("n")).select("island", F.col("n").alias("value"), "n")
+    return with_values(islands, sizes, "island", "id").select("id", "island", F.col("value").alias("size"))
 
 
 def network_islands(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
-from hopscope.operators.components import connected_components
+from hopscope.operators import components
+from hopscope.operators.components import connected_components, with_values
 from hopscope.plans.network import islands_of
 
 
@@ -44,6 +47,27 @@ def test_components(spark, name):
     assert {r.id: r.component for r in rows} == union_find(CASES[name])
 
 
+@pytest.mark.parametrize("name", ["hub", "random"])
+def test_components_with_few_rows_per_key(spark, monkeypatch, name):
+    monkeypatch.setattr(components.with_values, "__defaults__", (3,))
+    rows = connected_components(spark.createDataFrame(CASES[name], "a long, b long")).collect()
+    assert {r.id: r.component for r in rows} == union_find(CASES[name])
+    assert len(rows) == len(union_find(CASES[name]))
+
+
+def test_rows_of_one_key_are_dealt_over_tasks(spark):
+    rows = spark.range(2000).selectExpr("IF(id < 1900, 7, id) AS a", "id AS b")
+    values = rows.groupBy("a").agg(F.max("b").alias("value"), F.count(F.lit(1)).alias("n"))
+    found = with_values(rows, values.hint("merge"), "a", "b", most=100).withColumn("task", F.spark_partition_id())
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        got = found.collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert sorted((r.a, r.b, r.value) for r in got) == sorted((7, b, 1899) if b < 1900 else (b, b, b) for b in range(2000))
+    assert max(Counter(r.task for r in got).values()) < 1000
+
+
 def test_islands(spark):
     # Made-up follows: a chain, a repeat, a self-loop and a user without followers.
     rows = [(1, 2), (3, 2), (3, 2), (7, 7), (8, None), (9, 10)]
