@@ -8,12 +8,13 @@ aggregate before any shuffle on ``src``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from hopscope.operators.components import connected_components, with_values
-from hopscope.operators.search import hop_distances
+from hopscope.operators.search import broadcast_bytes, hop_distances
 from hopscope.operators.shared_search import reach_by_distance
+from hopscope.session import scratch_path
 from hopscope.sources.tables import read_table
 
 CELEBRITIES = range(1, 17)
@@ -144,6 +145,8 @@ def mutual_follows(spark: SparkSession, data_dir: str) -> DataFrame:
 # Middle vertices with more followers than this are hubs: two-hop paths through
 # them are counted from follower-set summaries instead of being listed.
 HUB_FOLLOWERS = 1000
+# Numbers that a row with a hub set takes in a broadcast besides the set.
+HUB_SET_NUMBERS = 6
 
 
 def two_hop_counts(follows: DataFrame, hub_followers: int = HUB_FOLLOWERS) -> DataFrame:
@@ -158,6 +161,10 @@ def two_hop_counts(follows: DataFrame, hub_followers: int = HUB_FOLLOWERS) -> Da
     hub part ``B(u)`` of ``u``'s audience exactly when ``H(u)`` and ``M(v)``
     overlap. ``|B(u)|`` depends only on ``H(u)``, so it is computed once per
     distinct hub set, from the counts of vertices per distinct ``M``.
+
+    Listed paths are shuffled once, by ``v``: there they meet ``M(v)`` and lose
+    their repeats. Only hubs' own followings give ``H``, so it is short and is
+    broadcast to the paths if it fits the session's threshold.
     """
     e = distinct_edges(follows, self_loops=False)
     out_deg = e.groupBy(F.col("src").alias("w")).agg(F.count(F.lit(1)).alias("deg"))
@@ -168,17 +175,22 @@ def two_hop_counts(follows: DataFrame, hub_followers: int = HUB_FOLLOWERS) -> Da
                     .select(F.col("src").alias("w"), F.col("dst").alias("v")))
     light_paths = (first.join(second_light, "w").where(F.col("u") != F.col("v"))
                    .select("u", "v"))
-    listed = e.select(F.col("src").alias("u"), F.col("dst").alias("v")).unionByName(light_paths).distinct()
-
-    hub_sets = (first.join(hubs, "w", "left_semi").groupBy("u")
-                .agg(F.sort_array(F.collect_set("w")).alias("H")))
+    listed = e.select(F.col("src").alias("u"), F.col("dst").alias("v")).unionByName(light_paths)
+
+    spark, path, seen = follows.sparkSession, scratch_path(follows.sparkSession, "hub-sets"), Observation()
+    (first.join(hubs, "w", "left_semi").groupBy("u").agg(F.sort_array(F.collect_set("w")).alias("H"))
+     .observe(seen, F.sum(F.size("H") + HUB_SET_NUMBERS).alias("numbers")).write.parquet(path))
+    hub_sets = spark.read.schema(f"u {follows.schema['src'].dataType.simpleString()}, "
+                                 f"H array<{follows.schema['dst'].dataType.simpleString()}>").parquet(path)
+    short = 8 * (seen.get["numbers"] or 0) <= broadcast_bytes(spark)
     follows_hubs = (e.join(hubs, e["src"] == hubs["w"], "left_semi")
                     .groupBy(F.col("dst").alias("v"))
                     .agg(F.sort_array(F.collect_set("src")).alias("M")))
 
     in_b = F.coalesce(F.arrays_overlap("H", "M"), F.lit(False))
-    outside = (listed.join(hub_sets, "u", "left").join(follows_hubs, "v", "left")
-               .where(~in_b).groupBy("u").agg(F.count(F.lit(1)).alias("outside")))
+    outside = (listed.join(follows_hubs.hint("merge"), "v", "left")
+               .join(F.broadcast(hub_sets) if short else hub_sets, "u", "left")
+               .where(~in_b).select("u", "v").distinct().groupBy("u").agg(F.count(F.lit(1)).alias("outside")))
 
     classes = follows_hubs.groupBy("M").agg(F.count(F.lit(1)).alias("cnt"))
     distinct_h = hub_sets.select("H").distinct()

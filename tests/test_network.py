@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from hopscope.plans import network as nw
@@ -29,3 +31,12 @@ def test_network_matches_sql(spark, small_dir, name, sql):
 def test_two_hop_audience_any_hub_threshold(spark, small_dir, hub_followers):
     follows = spark.read.parquet(f"{small_dir}/follows.parquet")
     assert_same_rows(nw.two_hop_counts(follows, hub_followers), small_dir, nw.TWO_HOP_SQL)
+
+
+def test_two_hop_paths_are_shuffled_once(spark):
+    rows = [(1, i) for i in range(2, 30)] + [(i, i + 1) for i in range(2, 30)]
+    counts = nw.two_hop_counts(spark.createDataFrame(rows, "src long, dst long"), 5)
+    plan = counts._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(v#" in plan
+    assert not re.search(r"hashpartitioning\(u#\d+L?, v#", plan)
+    assert {r.id: r.within_2 for r in counts.collect()}[2] == 2
