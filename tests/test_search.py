@@ -58,3 +58,17 @@ def test_wide_and_broadcast_rounds_agree(spark):
 def test_row_size_counts_text(spark):
     df = spark.createDataFrame([("x" * 4000, 1), (None, 1)], "id string, dist long")
     assert [r[0] for r in df.select(row_bytes(df)).collect()] == [4032, 32]
+
+
+def test_search_from_few_ids_needs_no_join_in_its_rounds(spark, monkeypatch):
+    def joined(*_):
+        raise AssertionError("a round scanned all edges row by row")
+
+    edges = spark.createDataFrame([(1, 2), (2, 3), (3, 3), (3, 1), (5, 1), (6, None), (3, 4)], "src long, dst long")
+    seeds = spark.createDataFrame([(1, 3), (9, 3)], "id long, dist long")
+    want = [hop_distances(edges, seeds, max_dist=most, broadcast_rows=1000) for most in (None, 4)]
+    monkeypatch.setattr("hopscope.operators.search.FrontierJoin.joined", joined)
+    for most, other in zip((None, 4), want, strict=True):
+        found = hop_distances(edges, seeds, max_dist=most)
+        assert sorted(map(tuple, found.distances.collect())) == sorted(map(tuple, other.distances.collect()))
+        assert (found.level_sizes, found.first_level, found.rounds) == (other.level_sizes, other.first_level, other.rounds)
